@@ -27,7 +27,7 @@ def norm(v, digits: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        r = round(v, digits)
+        r = float(f"{round(v, digits):.12g}")
         return 0.0 if r == 0 else r
     if isinstance(v, Decimal):
         return v.normalize() if v != 0 else Decimal(0)

@@ -46,16 +46,15 @@ def budget_bounds(monthly: DataFrame, ledger_months: DataFrame, year: int = 2025
     """
     lo, hi = year * 100 + 1, year * 100 + 12
     in_year = F.col("month").between(lo, hi)
-    n_months = (ledger_months.where(in_year).agg(F.count_distinct("month").alias("_months")))
+    n_months = ledger_months.where(in_year).agg(F.count_distinct("month")).first()[0]
     spend = (monthly.where(in_year & (F.col("total") < 0))
              .withColumn("spend", (-F.col("total")).cast(MONEY))
              .groupBy("label", "currency")
              .agg(F.sum("spend").alias("_sum"), F.max("spend").cast(MONEY).alias("max_spend"),
                   F.count(F.lit(1)).alias("n_months")))
-    return (spend.crossJoin(F.broadcast(n_months))
-            .select("label", "currency",
-                    F.round(F.col("_sum") / F.col("_months"), 2).cast(MONEY).alias("avg_spend"),
-                    "max_spend", "n_months"))
+    return spend.select("label", "currency",
+                        F.round(F.try_divide(F.col("_sum"), F.lit(n_months)), 2).cast(MONEY).alias("avg_spend"),
+                        "max_spend", "n_months")
 
 
 def monthly_trend(monthly: DataFrame, currency: str = "CHF", categories=TREND_CATEGORIES) -> DataFrame:

@@ -24,12 +24,17 @@ CROSS_BINS = 5000
 OOV_SLOTS = {"type": 2, "currency": 1}   # ids reserved for unseen values
 
 
-def cyclical_features(df: DataFrame, periods: dict[str, tuple[int, int]] = CYCLICAL) -> DataFrame:
+def cyclical_columns(periods: dict[str, tuple[int, int]] = CYCLICAL) -> list[Column]:
+    """sin and cos of ``2*pi*(x - offset)/period`` for each calendar column; NULL stays NULL."""
     cols = []
     for name, (period, offset) in periods.items():
         angle = (F.col(name).cast("double") - offset) * (2 * math.pi / period)
         cols += [F.sin(angle).alias(f"{name}_sin"), F.cos(angle).alias(f"{name}_cos")]
-    return df.select("tid", *cols)
+    return cols
+
+
+def cyclical_features(df: DataFrame, periods: dict[str, tuple[int, int]] = CYCLICAL) -> DataFrame:
+    return df.select("tid", *cyclical_columns(periods))
 
 
 def amount_features(df: DataFrame, col: str = "amount") -> DataFrame:

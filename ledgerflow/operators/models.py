@@ -29,8 +29,27 @@ from ledgerflow.functions.text import ngram_terms, word_tokens
 from ledgerflow.operators import features as feats
 from ledgerflow.operators.text import without_stopwords
 
-HASH_SPACE = 1 << 16          # width of the hashed text feature space (model size: width x classes)
+HASH_SPACE = 1 << 18          # widest hashed text feature space (model size: width x classes)
+MIN_HASH_SPACE = 1 << 10
 MAX_ITER = 1000
+TOL = 1e-4                    # convergence tolerance of the fitted logistic models
+ROWS_PER_TRAIN_PARTITION = 100_000   # each optimiser step aggregates one gradient per partition
+
+
+def hash_space_for(vocabulary_size: int, cap: int = HASH_SPACE) -> int:
+    """Smallest power of two at least four times the vocabulary (few collisions), within bounds.
+
+    The optimiser ships a gradient of width x classes from every partition on every step, so
+    the width follows the fitted vocabulary instead of a fixed large constant.
+    """
+    size = MIN_HASH_SPACE
+    while size < 4 * vocabulary_size and size < cap:
+        size *= 2
+    return size
+
+
+def training_partitions(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_TRAIN_PARTITION))
 
 
 @F.udf(returnType=VectorUDT())
@@ -66,6 +85,7 @@ class TextVectorizer:
         self.n_train = train.count()
         dfs = terms.groupBy("term").agg(F.sum("rows").alias("df"))
         self.idf = dfs.select("term", (F.log((1.0 + F.lit(self.n_train)) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+        self.size = hash_space_for(self.idf.count(), self.size)
         return self
 
     def transform(self, docs: DataFrame, text: str = "description") -> DataFrame:
@@ -142,13 +162,15 @@ class TextClassifier:
         train = training.where(F.col("split_set") == "train")
         vectorizer.fit(train, text)
         n = train.count()
-        rows = train.join(vectorizer.transform(train, text), text).select(
-            "features", F.col("label_id").cast("double").alias("label"))
+        rows = (train.join(vectorizer.transform(train, text), text)
+                .select("features", F.col("label_id").cast("double").alias("label"))
+                .repartition(training_partitions(n)))
         # L2 penalty equal to the unit-weight penalty on the summed loss: regParam = 1 / rows
         lr = LogisticRegression(maxIter=max_iter, regParam=1.0 / max(n, 1), elasticNetParam=0.0,
-                                standardization=False)
+                                standardization=False, tol=TOL)
         if one_vs_rest:
-            model = OneVsRest(classifier=lr.setFamily("binomial").setMaxIter(min(max_iter, 200))).fit(rows)
+            model = OneVsRest(classifier=lr.setFamily("binomial").setMaxIter(min(max_iter, 200)),
+                              parallelism=4).fit(rows)
         else:
             model = lr.setFamily("multinomial").fit(rows)
         labels = train.select("label_id", "label").distinct()

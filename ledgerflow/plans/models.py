@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,8 @@ def train_text_classifier(spark: SparkSession, d: str, featurizers=("tfidf", "co
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
+    out = out.checkpoint()
+    training.unpersist()
     return out
 
 
@@ -61,8 +64,10 @@ def train_one_vs_rest(spark: SparkSession, d: str, root: str | None = None) -> D
     model = mdl.TextClassifier.fit(training, mdl.TextVectorizer("tfidf", stopwords=stopword_list(spark)),
                                    one_vs_rest=True)
     model.save(root)
-    return mdl.accuracy_and_macro_f1(_split_scores(model, training), ["split_set"]).select(
-        "split_set", "accuracy", "macro_f1")
+    out = mdl.accuracy_and_macro_f1(_split_scores(model, training), ["split_set"]).select(
+        "split_set", "accuracy", "macro_f1").checkpoint()
+    training.unpersist()
+    return out
 
 
 def train_mlp(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
@@ -74,12 +79,13 @@ def train_mlp(spark: SparkSession, d: str, root: str | None = None) -> DataFrame
     model.write().overwrite().save(root)
     scored = model.transform(data).select("split_set", "label_id", F.col("prediction").cast("bigint").alias("pred_id"),
                                           F.col("probability"))
-    from pyspark.ml.functions import vector_to_array
     p_true = F.try_element_at(vector_to_array("probability"), (F.col("label_id") + 1).cast("int"))
     clipped = F.least(F.greatest(p_true, F.lit(1e-15)), F.lit(1 - 1e-15))
-    return scored.groupBy("split_set").agg(
+    out = scored.groupBy("split_set").agg(
         F.avg((F.col("pred_id") == F.col("label_id")).cast("double")).alias("accuracy"),
-        F.avg(-F.log(clipped)).alias("log_loss"))
+        F.avg(-F.log(clipped)).alias("log_loss")).checkpoint()
+    training.unpersist()
+    return out
 
 
 # ---------------------------------------------------------------- registry and promotion

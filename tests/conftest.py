@@ -23,11 +23,9 @@ def spark():
     session = build_session(master="local[4]", app_name="ledgerflow-tests",
                             conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.default.parallelism": "8",
-                                  "spark.driver.memory": "4g"})
+                                  "spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="ledgerflow-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -77,3 +77,81 @@ def distinct_descriptions(ledger: DataFrame) -> DataFrame:
     """Distinct non-NULL descriptions with their row counts."""
     return (ledger.where(F.col("description").isNotNull())
             .groupBy("description").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+# ---------------------------------------------------------------- review sheets and predictions
+
+def latest_run_per_tid(predictions: DataFrame) -> DataFrame:
+    """Per tid, the prediction of the greatest run id (a grouped max, partially aggregated)."""
+    best = predictions.groupBy("tid").agg(
+        F.max(F.struct("run_id", "pred_id", "msp", "margin", "entropy")).alias("b"))
+    return best.select("tid", "b.run_id", "b.pred_id", "b.msp", "b.margin", "b.entropy")
+
+
+def review_sheet(ledger_month: DataFrame, predictions: DataFrame, labels: DataFrame) -> DataFrame:
+    """A month's ledger with the latest predicted category and confidences rounded to 2 places.
+
+    Every ledger row stays (unscored rows get NULLs). ``tid`` is written as decimal text, the fee
+    with the sign of money out. ``labels`` is the ``(id, name)`` category dictionary, a fixed
+    small table, broadcast to the lookup.
+    """
+    latest = latest_run_per_tid(predictions)
+    names = F.broadcast(labels.select(F.col("id").alias("pred_id"), F.col("name").alias("pred_label")))
+    scored = latest.join(names, "pred_id", "left")
+    sheet = ledger_month.join(scored, "tid", "left")
+    return sheet.select(
+        F.col("tid").cast("decimal(20,0)").cast("string").alias("tid"), "type", "started", "description",
+        "amount", (-F.col("fee")).cast(MONEY).alias("fee"), "currency", "month", "account", "first_started",
+        "pred_label", F.round("msp", 2).alias("c_msp"), F.round("margin", 2).alias("c_margin"),
+        F.round("entropy", 2).alias("c_entropy"), F.col("tid").alias("_tid_order"))
+
+
+def attach_description_predictions(ledger: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Ledger rows joined to per-description predictions on (description, month); misses drop.
+
+    ``predictions`` holds one row per distinct description of a month, so it is at most the
+    month's vocabulary of descriptions; it is broadcast only when a count proves it small.
+    """
+    from ledgerflow.sources.tables import sized_broadcast
+    preds = sized_broadcast(predictions.select("description", "month", "pred_label"))
+    return ledger.join(preds, ["description", "month"]).select("tid", "description", "amount", "month",
+                                                               "pred_label")
+
+
+# ---------------------------------------------------------------- shared-cost flows
+
+SHARED_COMMENT = "Anteil Partner"      # flow-sheet comment marking a cost shared with the partner
+DEFAULT_SHARES = {SHARED_COMMENT: {"own": 0.5, "partner": 0.5}}
+
+
+def allocate_flows(flows: DataFrame, shares: DataFrame | None = None) -> DataFrame:
+    """Split each month's flow costs between payers and add one balancing row per payer.
+
+    ``flows`` has ``month_date, description, amount, new_label, comment``. A row whose trimmed
+    comment appears in ``shares`` (``comment, payer, weight``) is split by weight, each payer's
+    part truncated toward zero to whole units; every other row is paid wholly by ``own``, also in
+    whole units. Output rows per (month, payer, category) carry the summed parts; the row of
+    category ``remainder`` brings the payer's month total to zero (the income a payer needs to
+    cover the costs). Rows without an amount are left out.
+    """
+    spark = flows.sparkSession
+    if shares is None:
+        shares = spark.createDataFrame(
+            [(c, p, float(w)) for c, parts in DEFAULT_SHARES.items() for p, w in parts.items()],
+            "comment string, payer string, weight double")
+    costs = flows.where(F.col("amount").isNotNull()).select(
+        "month_date", F.coalesce("new_label", F.lit("unlabelled")).alias("category"),
+        F.col("amount").cast(MONEY).alias("amount"), F.trim("comment").alias("comment"))
+    shared = costs.join(F.broadcast(shares), "comment", "left")
+    part = F.when(F.col("payer").isNull(), F.col("amount")).otherwise(F.col("amount") * F.col("weight"))
+    parts = shared.select("month_date", F.coalesce("payer", F.lit("own")).alias("payer"), "category",
+                          part.cast("decimal(38,6)").alias("_p"))
+    whole = parts.select("month_date", "payer", "category",
+                         F.when(F.col("_p") >= 0, F.floor("_p")).otherwise(F.ceil("_p")).cast("decimal(18,0)")
+                         .alias("amount"))
+    per_category = whole.groupBy("month_date", "payer", "category").agg(
+        F.sum("amount").cast("decimal(18,0)").alias("amount"), F.count(F.lit(1)).alias("n_rows"))
+    remainder = per_category.groupBy("month_date", "payer").agg(
+        (-F.sum("amount")).cast("decimal(18,0)").alias("amount"), F.sum("n_rows").alias("n_rows"))
+    remainder = remainder.select("month_date", "payer", F.lit("remainder").alias("category"), "amount", "n_rows")
+    return per_category.unionByName(remainder)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators import labeling, ledger, reports, training
 from ledgerflow.session import apply_job_conf, work_dir
 from ledgerflow.sources.sinks import publish_clustered_ledger as publish
+from ledgerflow.sources.sheets import union_flow_months
+from ledgerflow.sources.sinks import export_csv
 from ledgerflow.sources.tables import read_table
 
 DEFAULT_MONTH = 202603     # the latest statement month of the default reports
@@ -29,6 +31,26 @@ def wallet_ledger(spark: SparkSession, d: str) -> DataFrame:
     return ledger.wallet_ledger(_wallet_raw(spark, d))
 
 
+def allocate_flows(spark: SparkSession, d: str, since: int = 202504) -> DataFrame:
+    """Shared costs of the monthly flow sheets split between payers, with balancing remainders."""
+    apply_job_conf(spark)
+    flows = union_flow_months(read_table(spark, d, "sheet_rows"), read_table(spark, d, "sheet_index"), since=since)
+    return reports.allocate_flows(flows)
+
+
+def export_review_sheet(ledger_month: DataFrame, predictions: DataFrame, labels: DataFrame,
+                        target: str) -> DataFrame:
+    """Build a month's review sheet, write it as CSV with a header, return it in sheet order.
+
+    ``ledger_month`` is the month's wallet ledger, ``predictions`` the stored scores
+    (``tid, run_id, pred_id, msp, margin, entropy``) and ``labels`` the category dictionary.
+    """
+    sheet = reports.review_sheet(ledger_month, predictions, labels).orderBy("started", "_tid_order")
+    out = sheet.drop("_tid_order")
+    export_csv(out, target)
+    return out
+
+
 def description_first_seen(spark: SparkSession, d: str) -> DataFrame:
     """First sighting and row count of every normalised description (one small table)."""
     return ledger.description_first_seen(_wallet_raw(spark, d))

@@ -88,6 +88,36 @@ def train_mlp(spark: SparkSession, d: str, root: str | None = None) -> DataFrame
     return out
 
 
+def compare_featurizers(spark: SparkSession, d: str, vectors: DataFrame,
+                        featurizers=("counts", "tfidf", "embedding")) -> DataFrame:
+    """Report and ROC areas side by side for one classifier over several text featurisers.
+
+    ``vectors`` (``token, vector``) feeds the mean-word-vector featuriser. Each featuriser's model
+    scores the 'test' split; the scored sets are unioned and every metric is grouped by
+    featuriser, so all reports come from one pass per metric.
+    """
+    apply_job_conf(spark)
+    training = training_data.build_training_set(spark, d).persist()
+    test = training.where(F.col("split_set") == "test")
+    scored = None
+    for name in featurizers:
+        vec = mdl.EmbeddingVectorizer(vectors) if name == "embedding" else mdl.TextVectorizer(name)
+        model = mdl.TextClassifier.fit(training, vec)
+        part = (model.score(test).where(F.col("logits").isNotNull())
+                .select(F.lit(name).alias("run_id"), F.lit("candidate").alias("model_role"),
+                        F.col("label_id").alias("true_id"), "pred_id", "probas", "msp"))
+        part = part.checkpoint()
+        scored = part if scored is None else scored.unionByName(part)
+    report = mdl.accuracy_and_macro_f1(scored, ["run_id"], true="true_id")
+    micro = ev.roc_auc(scored).where(F.col("class_id") == -1).select("run_id", F.col("auc").alias("micro_auc"))
+    macro = ev.macro_roc(scored).select("run_id", "macro_auc")
+    out = (report.join(micro, "run_id", "left").join(macro, "run_id", "left")
+           .select(F.col("run_id").alias("featurizer"), "accuracy", "macro_f1", "weighted_f1", "micro_auc",
+                   "macro_auc")).checkpoint()
+    training.unpersist()
+    return out
+
+
 # ---------------------------------------------------------------- registry and promotion
 
 def _version(now: dt.datetime | None = None) -> str:

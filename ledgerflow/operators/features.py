@@ -77,7 +77,11 @@ def category_vocabulary(df: DataFrame, col: str, slots: int) -> DataFrame:
 
 def index_category(df: DataFrame, col: str, slots: int, out: str) -> DataFrame:
     """Integer id per value: a seen value gets its vocabulary id; unseen or NULL hash into the slots."""
-    vocab = category_vocabulary(df, col, slots)
+    return apply_vocabulary(df, category_vocabulary(df, col, slots), col, slots, out)
+
+
+def apply_vocabulary(df: DataFrame, vocab: DataFrame, col: str, slots: int, out: str) -> DataFrame:
+    """Look ``col`` up in a fitted ``(_value, _id)`` vocabulary; misses hash into the reserved slots."""
     joined = df.join(vocab, df[col].eqNullSafe(vocab["_value"]), "left")
     miss = F.when(F.col(col).isNull(), F.lit(0)).otherwise(bucket_hash(F.col(col), slots)).cast("bigint")
     return joined.withColumn(out, F.coalesce(F.col("_id"), miss)).drop("_value", "_id")

@@ -158,9 +158,23 @@ def ngram_ids(train: DataFrame, docs: DataFrame, text: str = "description", size
     The vocabulary holds the ``max_tokens - 2`` most frequent training terms (ids from 2; 0 pads,
     1 is unknown). It is bounded by ``max_tokens``, so it is broadcast to the lookup.
     """
-    terms_of = lambda c: ngram_terms(standardized_tokens(c), tuple(sizes))
-    top = top_terms(train, text, k=max_tokens - 2, terms=terms_of(F.col(text)))
-    vocab = F.broadcast(top.select("term", (F.col("rank") + 1).cast("bigint").alias("id")))
+    return apply_ngram_ids(docs, ngram_vocabulary(train, text, sizes, max_tokens), text, sizes)
+
+
+def _ngram_terms_of(c: Column, sizes) -> Column:
+    return ngram_terms(standardized_tokens(c), tuple(sizes))
+
+
+def ngram_vocabulary(train: DataFrame, text: str = "description", sizes=(1, 3), max_tokens: int = 5000) -> DataFrame:
+    """``(term, id)`` for the ``max_tokens - 2`` most frequent training terms, ids from 2."""
+    top = top_terms(train, text, k=max_tokens - 2, terms=_ngram_terms_of(F.col(text), sizes))
+    return top.select("term", (F.col("rank") + 1).cast("bigint").alias("id"))
+
+
+def apply_ngram_ids(docs: DataFrame, vocabulary: DataFrame, text: str = "description", sizes=(1, 3)) -> DataFrame:
+    """Id sequence per distinct text from a fitted vocabulary (bounded by its size, so broadcast)."""
+    terms_of = lambda c: _ngram_terms_of(c, sizes)
+    vocab = F.broadcast(vocabulary.select("term", "id"))
     distinct_docs = docs.select(text).distinct().where(F.col(text).isNotNull())
     pos = distinct_docs.select(text, F.posexplode(terms_of(F.col(text))).alias("pos", "term"))
     ids = pos.join(vocab, "term", "left").select(text, "pos", F.coalesce("id", F.lit(1)).cast("bigint").alias("id"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.scores import with_confidence
-from ledgerflow.operators import drift, evaluation as ev, models as mdl
+from ledgerflow.operators import drift, evaluation as ev, models as mdl, wide_deep as wd
 from ledgerflow.plans import ledgers, training_data
 from ledgerflow.plans.evaluation import append_predictions
 from ledgerflow.plans.text_features import stopword_list
@@ -118,6 +118,47 @@ def compare_featurizers(spark: SparkSession, d: str, vectors: DataFrame,
     return out
 
 
+def fit_wide_deep(spark: SparkSession, d: str, root: str, params: wd.Params | None = None):
+    """Train the wide-and-deep model on the training set, save it and its epoch history under ``root``."""
+    training = training_data.build_training_set(spark, d)
+    labels = training.select("label_id", "label").distinct().checkpoint()
+    k = max(labels.agg(F.max("label_id")).first()[0] + 1, (params or wd.Params()).classes)
+    params = params or wd.Params(classes=k)
+    params.classes = max(params.classes, k)
+    space = wd.FeatureSpace.fit(training, params.cross_bins)
+    inputs = space.inputs(training).checkpoint()
+    weights, history = wd.train(inputs, space.sizes, params)
+    model = wd.WideDeepModel(space, weights, labels, params)
+    model.save(root)
+    hist = spark.createDataFrame(history, "epoch int, loss double, accuracy double, val_loss double, "
+                                          "val_accuracy double, best boolean")
+    hist.write.mode("overwrite").parquet(f"{root}/history")
+    return model, inputs
+
+
+def train_wide_deep(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Train the joint wide-and-deep classifier with early stopping; one row per epoch run."""
+    apply_job_conf(spark)
+    root = root or work_dir(spark, "wide_deep")
+    fit_wide_deep(spark, d, root)
+    return spark.read.parquet(f"{root}/history")
+
+
+def assemble_features(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
+    """The 55 deep-model inputs per training row, with the learned vectors of a wide-and-deep model.
+
+    Without ``model_path`` a model is trained first, so the category and n-gram vectors are the
+    learned ones.
+    """
+    apply_job_conf(spark)
+    if model_path is None:
+        model_path = work_dir(spark, "wide_deep")
+        fit_wide_deep(spark, d, model_path)
+    model = wd.WideDeepModel.load(spark, model_path)
+    training = training_data.build_training_set(spark, d)
+    return wd.assemble(model.space.inputs(training), model.weights)
+
+
 # ---------------------------------------------------------------- registry and promotion
 
 def _version(now: dt.datetime | None = None) -> str:

@@ -90,3 +90,54 @@ def test_train_and_promote_then_score_month(spark, sf0001, model_root):
     for r in scored:
         assert math.isclose(sum(r["probas"]), 1.0, rel_tol=1e-9)
     assert spark.read.parquet(f"{root}/drift/month-run").count() > 0
+
+
+def test_wide_deep_history_and_inputs(spark, sf0001, model_root):
+    from ledgerflow.operators import wide_deep as wd
+    root = f"{model_root}/wide_deep"
+    history = M.train_wide_deep(spark, sf0001, root=root).orderBy("epoch").collect()
+    assert [r["epoch"] for r in history] == list(range(1, len(history) + 1))
+    assert sum(r["best"] for r in history) == 1
+    best = min(history, key=lambda r: r["val_loss"])
+    assert best["best"]
+    assert len(history) == 100 or len(history) - best["epoch"] == 3
+
+    assembled = M.assemble_features(spark, sf0001, model_path=root).collect()
+    assert assembled and all(len(r["features"]) == 55 for r in assembled)
+
+    model = wd.WideDeepModel.load(spark, root)
+    rows = training_data.build_training_set(spark, sf0001)
+    first = {r["tid"]: r["logits"] for r in model.logits(rows).collect()}
+    again = {r["tid"]: r["logits"] for r in model.logits(rows.repartition(5)).collect()}
+    assert first.keys() == again.keys()
+    assert all(first[t] == pytest.approx(again[t]) for t in first)
+
+
+def test_wide_deep_gradients_match_finite_differences():
+    import numpy as np
+    import pandas as pd
+    from ledgerflow.operators import wide_deep as wd
+    sizes = {"text": 20, "type": 4, "currency": 2, "cross": 11}
+    w = wd.init_weights(sizes, 5, seed=1)
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame({"num": [rng.normal(size=16) for _ in range(6)],
+                        "ids": [[2, 3, 0], [4], [], [1, 5, 5], [6, 7], [0]],
+                        "type_id": [0, 1, 2, 3, 1, 0], "currency_id": [0, 1, 0, 1, 1, 0],
+                        "cross_bin": [0, 3, 5, 10, 3, 7], "label_id": [0, 1, 2, 3, 4, 1]})
+    batch = wd._batch_arrays(pdf)
+    y = pdf["label_id"].to_numpy()
+
+    class NoDrop:
+        def random(self, shape):
+            return np.ones(shape)
+
+    _, grads = wd.loss_and_grads(w, batch, y, NoDrop())
+    eps = 1e-6
+    for name in ["W1", "W3", "E_text", "E_type", "W_wide"]:
+        idx = tuple(np.argwhere(np.abs(grads[name]) > 0)[0])
+        plus, minus = {k: v.copy() for k, v in w.items()}, {k: v.copy() for k, v in w.items()}
+        plus[name][idx] += eps
+        minus[name][idx] -= eps
+        lp, _ = wd.loss_and_grads(plus, batch, y, NoDrop())
+        lm, _ = wd.loss_and_grads(minus, batch, y, NoDrop())
+        assert grads[name][idx] == pytest.approx((lp - lm) / (2 * eps), rel=1e-4, abs=1e-8)

@@ -128,9 +128,12 @@ def score_points(scored: DataFrame, keys: list[str] = MODEL_KEYS) -> DataFrame:
     pairs = pairs.withColumn("pos", (F.col("true_id") == F.col("class_id")).cast("long"))
     per_class = pairs.groupBy(*keys, F.col("class_id").cast("bigint").alias("class_id"), "score").agg(
         F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))
-    pooled = pairs.groupBy(*keys, F.lit(-1).cast("bigint").alias("class_id"), "score").agg(
-        F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))
-    pts = per_class.unionByName(pooled)
+    pooled = per_class.groupBy(*keys, F.lit(-1).cast("bigint").alias("class_id"), "score").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    # The counts feed the running sums, the totals and the bucket offsets. Writing them once to
+    # the checkpoint folder keeps those branches from each rescanning and re-scoring the input,
+    # and a lost executor recomputes from the written counts.
+    pts = per_class.unionByName(pooled).checkpoint()
     cum = prefix_sums(pts, [*keys, "class_id"], "score", ["pos", "neg"])
     totals = pts.groupBy(*keys, "class_id").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return cum.join(totals, [*keys, "class_id"])

@@ -23,7 +23,7 @@ def spark():
     session = build_session(master="local[4]", app_name="ledgerflow-tests",
                             conf={"spark.sql.shuffle.partitions": "8",
                                   "spark.default.parallelism": "8",
-                                  "spark.driver.memory": "8g"})
+                                  "spark.driver.memory": "12g"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-test-"))
     session.sparkContext.setLogLevel("ERROR")

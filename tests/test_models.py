@@ -13,7 +13,8 @@ from ledgerflow.plans import ledgers, models as M, training_data
 
 
 @pytest.fixture(scope="module")
-def model_root():
+def model_root(spark):
+    spark.catalog.clearCache()
     return tempfile.mkdtemp(prefix="ledgerflow-models-")
 
 

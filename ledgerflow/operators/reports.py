@@ -155,3 +155,28 @@ def allocate_flows(flows: DataFrame, shares: DataFrame | None = None) -> DataFra
         (-F.sum("amount")).cast("decimal(18,0)").alias("amount"), F.sum("n_rows").alias("n_rows"))
     remainder = remainder.select("month_date", "payer", F.lit("remainder").alias("category"), "amount", "n_rows")
     return per_category.unionByName(remainder)
+
+
+# ---------------------------------------------------------------- shaping helpers
+
+def conform_columns(df: DataFrame, rename: dict[str, str] | None = None, drop: list[str] | None = None,
+                    casts: dict[str, str] | None = None, fill: dict[str, int] | None = None) -> DataFrame:
+    """Rename, drop, cast and zero-fill columns in one projection (missing fill columns are added)."""
+    out = df.withColumnsRenamed(rename or {}).drop(*(drop or []))
+    if casts:
+        out = out.withColumns({c: F.col(c).cast(t) for c, t in casts.items()})
+    if fill:
+        out = out.withColumns({c: (F.coalesce(F.col(c), F.lit(v)) if c in out.columns else F.lit(v))
+                               for c, v in fill.items()})
+    return out
+
+
+def head_tail(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first and the last ``n`` rows by ``order`` (ties broken by all columns), tagged by end.
+
+    Each end is a distributed top-n (per-task candidates, one merge); nothing else is sorted.
+    """
+    rest = [c for c in df.columns if c not in order]
+    head = df.orderBy(*[F.asc_nulls_first(c) for c in order + rest]).limit(n).withColumn("end", F.lit("head"))
+    tail = df.orderBy(*[F.desc_nulls_last(c) for c in order + rest]).limit(n).withColumn("end", F.lit("tail"))
+    return head.unionByName(tail)

@@ -40,3 +40,16 @@ def test_publish_round_trip(spark, sf001):
     assert_same(stored, sf001, L.PUBLISH_CLUSTERED_LEDGER_SQL)
     month = spark.sql("SELECT * FROM wallet_ledger WHERE month = 202603")
     assert "PartitionFilters: [isnotnull(month" in month._jdf.queryExecution().executedPlan().toString()
+
+
+def test_conform_columns_and_head_tail(spark):
+    from ledgerflow.operators import reports
+    # made-up rows for the test
+    df = spark.createDataFrame([(1, "a", None), (2, "b", 5), (3, "c", None), (4, "d", 7)],
+                               "k int, name string, n int")
+    out = reports.conform_columns(df, rename={"name": "label"}, drop=["k"], casts={"n": "bigint"},
+                                  fill={"n": 0, "extra": 0})
+    assert out.columns == ["label", "n", "extra"]
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 0, 0), ("b", 5, 0), ("c", 0, 0), ("d", 7, 0)]
+    ends = reports.head_tail(df, ["k"], n=1).collect()
+    assert {(r["end"], r["k"]) for r in ends} == {("head", 1), ("tail", 4)}

@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+SPREAD = 8     # tasks that share the rows of one output partition
+
+
 def write_partitions(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
-                     sort_within: list[str] | None = None, **options) -> None:
+                     sort_within: list[str] | None = None, spread: int = SPREAD, **options) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions present in ``df``.
 
-    Rows are first hash-partitioned on the keys so that each output partition is written by one
-    task into few files, then optionally sorted within the task for data skipping.
+    Rows are hash-partitioned on the keys plus a salt of ``spread`` values, so every output
+    partition is written by at most ``spread`` tasks into few files, and a key holding a large
+    share of all rows (one month, the train split) is still split over several tasks. The salt is
+    a hash of the row itself, so a recomputed task writes the same rows. Rows are optionally
+    sorted within each task for data skipping.
     """
-    out = df.repartition(*keys)
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
+    out = df.repartition(*keys, salt) if spread > 1 else df.repartition(*keys)
     if sort_within:
         out = out.sortWithinPartitions(*keys, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from ledgerflow.session import work_dir
 
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def byte_strings(column: pa.ChunkedArray | pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
@@ -46,10 +49,18 @@ def fold_of(doc_id: Column, folds: int) -> Column:
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to a fresh shared folder and read it back: later steps survive lost executors."""
-    path = work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a fresh shared folder and read it back: later steps survive lost executors.
+
+    Spark drops the shuffle files of the write as soon as it is done, instead of when memory runs low.
+    """
+    spark = df.sparkSession
+    path, before = work_dir(spark, job), spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:

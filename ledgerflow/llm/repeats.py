@@ -16,6 +16,7 @@ from ledgerflow.sources.tables import read_table
 
 LEAST = 200             # bytes of a repeated string
 ANCHOR = 32             # bytes whose hash anchors a string
+SECTIONS = 2            # of the places that an anchor can have in a string
 TASK_BYTES = 2 << 20    # text of one transform
 SCAN_BYTES = 1 << 20    # text searched for anchors at once
 OFFSET_BITS = 23        # of an anchor's sort key
@@ -52,31 +53,40 @@ def passages(texts: list[bytes], least: int) -> Iterator[tuple[int, int, int, in
     """``(text, start, end, anchor, content)`` of the passages that the strings of ``least`` bytes fall into.
 
     Each string is anchored at the ``ANCHOR`` bytes in it with the smallest hash, so equal strings have equal
-    anchors wherever they occur. A passage spans the neighbouring strings with one anchor; every string
-    lies in exactly one passage. ``anchor`` and ``content`` are hashes of the anchor and of the passage.
+    anchors wherever they occur. A passage spans the neighbouring strings that have the same anchor in the same
+    section of their length; every string lies in exactly one passage. ``anchor`` is a hash of the bytes that all
+    strings with that anchor in that section share, well over half of them, and ``content`` one of the passage.
     """
-    ends = np.cumsum([len(t) for t in texts])
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    ends = np.cumsum(sizes)
+    begins = ends - sizes
     whole = b"".join(texts)
+    view = memoryview(whole)
     step = 1 << (OFFSET_BITS - 1)
+    width = -(-(least - ANCHOR + 1) // SECTIONS)
+    digest = xxhash.xxh3_64_intdigest
     for base in range(0, max(0, len(whole) - least + 1), step):
         data = np.frombuffer(whole, np.uint8, min(len(whole) - base, step + least - 1), base)
         anchors = hashes(data, ANCHOR)
         offset = np.arange(len(anchors), dtype=np.uint64)
         low = np.uint64((1 << OFFSET_BITS) - 1)
-        chosen = smallest(anchors & ~low | offset, least - ANCHOR + 1) & low
-        start = np.arange(len(chosen)) + base
-        owner = np.searchsorted(ends, start, "right")
-        sound = np.flatnonzero(start + least <= ends[owner])
+        chosen = (smallest(anchors & ~low | offset, least - ANCHOR + 1) & low).astype(np.int64)
+        start = np.arange(len(chosen))
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.clip(np.concatenate([[0], ends - base]), 0, len(chosen))))
+        sound = np.flatnonzero(start[:len(owner)] + base + least <= ends[owner])
         if not len(sound):
             continue
-        fresh = np.flatnonzero((np.diff(chosen[sound]) != 0) | (np.diff(sound) != 1) | (np.diff(owner[sound]) != 0)) + 1
+        section = (chosen - start) // width
+        fresh = np.flatnonzero((np.diff(chosen[sound]) != 0) | (np.diff(section[sound]) != 0)
+                               | (np.diff(sound) != 1) | (np.diff(owner[sound]) != 0)) + 1
         first, last = sound[np.concatenate([[0], fresh])], sound[np.concatenate([fresh, [len(sound)]]) - 1]
-        begins = ends - np.fromiter(map(len, texts), np.int64, len(texts))
+        at, part = chosen[first] + base, section[first]
+        left, right = at - part * width, at + least - np.minimum((part + 1) * width - 1, least - ANCHOR)
         own = owner[first]
-        for text, a, b, begin, anchor in zip(own.tolist(), (first + base).tolist(), (last + base + least).tolist(),
-                                             begins[own].tolist(), anchors[chosen[first]].view(np.int64).tolist()):
-            content = xxhash.xxh3_64_intdigest(memoryview(whole)[a:b])
-            yield text, a - begin, b - begin, anchor, content - (content >> 63 << 64)
+        for text, a, b, begin, x, y, seed in zip(own.tolist(), (first + base).tolist(), (last + base + least).tolist(),
+                                                 begins[own].tolist(), left.tolist(), right.tolist(), part.tolist()):
+            anchor, content = digest(view[x:y], seed), digest(view[a:b])
+            yield text, a - begin, b - begin, anchor - (anchor >> 63 << 64), content - (content >> 63 << 64)
 
 
 def suffix_order(text: np.ndarray, least: int) -> np.ndarray:
@@ -87,7 +97,7 @@ def suffix_order(text: np.ndarray, least: int) -> np.ndarray:
         keys = keys << np.uint64(8) | wide[i:i + len(text)]
     width = 8
     while True:
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         ahead = keys[order]
         fresh = np.concatenate([[0], ahead[1:] != ahead[:-1]]).astype(np.int64)
         if width >= least or fresh.sum() == len(text) - 1:
@@ -132,7 +142,7 @@ def repeated_starts(text: np.ndarray, least: int) -> np.ndarray:
         inside = starts + np.arange(len(starts)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         first = inside[earlier[inside] < starts]                # first in the interval with its preceding byte
         new = moved[first]
-        new = np.unique(new[~border[new]])
+        new = new[~border[new]]
         border[new] = True
     found = np.zeros(n, bool)
     shared = ~border[:n]
@@ -142,16 +152,15 @@ def repeated_starts(text: np.ndarray, least: int) -> np.ndarray:
 
 
 def covered(contents: list[bytes], copies: list[int], least: int) -> list[list[tuple[int, int]]]:
-    """For each passage, the ranges covered by strings that also start in another passage or copy.
+    """For each distinct passage, the ranges covered by strings that also start in another passage or copy.
 
-    A passage that occurs more than once takes part twice.
+    A passage counts with its number of copies: if there are several, every string in it starts again elsewhere.
     """
-    own = contents + [c for c, n in zip(contents, copies) if n > 1]
-    text = np.frombuffer(bytes([GAP]).join(own) + bytes([GAP]), np.uint8)
+    text = np.frombuffer(bytes([GAP]).join(contents) + bytes([GAP]), np.uint8)
     found = repeated_starts(text, least)
     out, at = [], 0
-    for content in contents:
-        starts = np.flatnonzero(found[at:at + len(content) - least + 1])
+    for content, number in zip(contents, copies):
+        starts = np.flatnonzero(found[at:at + len(content) - least + 1] | (number > 1))
         breaks = np.flatnonzero(np.diff(starts) > least) + 1
         out.append([(int(part[0]), int(part[-1]) + least) for part in np.split(starts, breaks) if len(part)])
         at += len(content) + 1
@@ -198,6 +207,7 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     hits = (texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
             .applyInArrow(compared, "anchor bigint, content bigint, ranges array<struct<a:bigint,b:bigint>>"))
+    hits = stored(hits, "repeated-ranges")
     return (found.join(hits, ["anchor", "content"])
             .select("doc", "sign", F.transform("ranges", lambda r: F.struct(
                 (r["a"] + F.col("start")).alias("a"), (r["b"] + F.col("start")).alias("b"))).alias("ranges"))

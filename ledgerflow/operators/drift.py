@@ -111,7 +111,7 @@ def report_entries(body: Column) -> Column:
     skew = F.flatten(F.transform(
         F.coalesce(parsed["driftSkewInfo"], _empty(SKEW_LIST)),
         lambda i: F.transform(F.coalesce(i["driftMeasurements"], _empty(MEASUREMENT_LIST)),
-                              lambda m: F.struct(F.element_at(i["path"]["step"], -1).alias("feature"),
+                              lambda m: F.struct(F.try_element_at(i["path"]["step"], F.lit(-1)).alias("feature"),
                                                  m["value"].alias("value"), m["threshold"].alias("threshold")))))
     entries = F.concat(anomalies.cast(ENTRY_LIST), skew.cast(ENTRY_LIST))
     return F.filter(entries, lambda e: e["value"].isNotNull() & e["threshold"].isNotNull())

@@ -145,7 +145,7 @@ def roc_auc(scored: DataFrame, keys: list[str] = MODEL_KEYS) -> DataFrame:
     area = pts.groupBy(*keys, "class_id").agg(
         F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos")) / 2.0).alias("_a"),
         F.first("P").alias("P"), F.first("N").alias("N"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_a") / (F.col("P") * F.col("N")))
+    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_a") / (F.col("P").cast("double") * F.col("N")))
     return area.select(*keys, "class_id", auc.alias("auc"))
 
 

@@ -71,6 +71,12 @@ def attach_first_seen(ledger: DataFrame, first_seen: DataFrame) -> DataFrame:
     return joined.drop("_fs_description")
 
 
+def wallet_rows(raw: DataFrame) -> DataFrame:
+    """Normalised wallet rows with their id, for reports that need no first sightings."""
+    return normalize_wallet_codes(raw).withColumn("tid", wallet_transaction_id()).select(
+        *[c for c in WALLET_LEDGER_COLUMNS if c != "first_started"])
+
+
 def wallet_ledger(raw: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """The normalised wallet ledger.
 
@@ -80,8 +86,7 @@ def wallet_ledger(raw: DataFrame, history: DataFrame | None = None) -> DataFrame
     via :func:`attach_first_seen` to avoid rescanning history.
     """
     history = raw if history is None else history
-    ledger = normalize_wallet_codes(raw).withColumn("tid", wallet_transaction_id())
-    ledger = attach_first_seen(ledger, description_first_seen(history))
+    ledger = attach_first_seen(wallet_rows(raw), description_first_seen(history))
     return ledger.select(*WALLET_LEDGER_COLUMNS)
 
 
@@ -100,6 +105,22 @@ def wallet_month_slice(raw: DataFrame, month: int | None = None, before: int | N
     return wallet_ledger(part, history=raw)
 
 
+def wallet_double_entries(raw: DataFrame) -> DataFrame:
+    """Transactions that the wallet ledger holds more than once, and what each adds to plain sums.
+
+    Exports that overlap or come in another language repeat a transaction with other codes; its times, money,
+    currency and account stay. Missing values count as in the transaction id. ``excess`` is the amount counted
+    too much. The partial aggregate sends one row per transaction and task, however often it was loaded.
+    """
+    money = {c: F.coalesce(c, F.lit(0)).cast("decimal(18,2)").alias(c) for c in ("amount", "fee", "balance")}
+    completed = F.coalesce("completed", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("completed")
+    keys = ["started", "completed", "amount", "fee", "currency", "balance", "account"]
+    own = {**money, "completed": completed}
+    return (wallet_rows(raw).select(*[own.get(c, F.col(c)) for c in keys], "month").groupBy(*keys)
+            .agg(F.count("*").alias("n_rows"), F.count_distinct("month").alias("n_months")).where("n_rows > 1")
+            .withColumn("excess", (F.col("amount") * (F.col("n_rows") - 1)).cast("decimal(18,2)")))
+
+
 def previous_month(as_of: str) -> int:
     """The calendar month before a date, as YYYYMM ('2026-03-31' and '2026-03-01' give 202602)."""
     year, month = int(as_of[0:4]), int(as_of[5:7])

@@ -20,34 +20,19 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.hashing import bucket_hash
 from ledgerflow.functions.scores import with_confidence
 from ledgerflow.functions.text import ngram_terms, word_tokens
 from ledgerflow.operators import features as feats
 from ledgerflow.operators.text import without_stopwords
 
-HASH_SPACE = 1 << 18          # widest hashed text feature space (model size: width x classes)
-MIN_HASH_SPACE = 1 << 10
 MAX_ITER = 1000
 TOL = 1e-4                    # convergence tolerance of the fitted logistic models
 ROWS_PER_TRAIN_PARTITION = 100_000   # each optimiser step aggregates one gradient per partition
 
 
-def hash_space_for(vocabulary_size: int, cap: int = HASH_SPACE) -> int:
-    """Smallest power of two at least four times the vocabulary (few collisions), within bounds.
-
-    The optimiser ships a gradient of width x classes from every partition on every step, so
-    the width follows the fitted vocabulary instead of a fixed large constant.
-    """
-    size = MIN_HASH_SPACE
-    while size < 4 * vocabulary_size and size < cap:
-        size *= 2
-    return size
-
-
 def training_partitions(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_TRAIN_PARTITION))
 
@@ -69,11 +54,15 @@ def to_sparse_vectors(long: DataFrame, key: str, index: Column, value: Column, s
 # ---------------------------------------------------------------- text vectorisers
 
 class TextVectorizer:
-    """Sublinear TF-IDF or raw counts of hashed word n-grams, fitted on training texts."""
+    """Sublinear TF-IDF of words and word pairs, or counts of words, fitted on training texts.
+
+    Every term of the training texts has a feature of its own, numbered in the order of the terms.
+    """
 
-    def __init__(self, kind: str = "tfidf", sizes=(1, 2), stopwords: list[str] | None = None,
-                 size: int = HASH_SPACE, idf: DataFrame | None = None, n_train: int | None = None):
-        self.kind, self.sizes, self.stopwords, self.size = kind, tuple(sizes), stopwords, size
+    def __init__(self, kind: str = "tfidf", sizes=None, stopwords: list[str] | None = None,
+                 size: int = 1, idf: DataFrame | None = None, n_train: int | None = None):
+        self.kind, self.stopwords, self.size = kind, stopwords, size
+        self.sizes = tuple(sizes or ((1,) if kind == "counts" else (1, 2)))
         self.idf, self.n_train = idf, n_train
 
     def terms(self, text: Column) -> Column:
@@ -84,8 +73,12 @@ class TextVectorizer:
         terms = per_text.select("rows", F.explode(F.array_distinct(self.terms(F.col(text)))).alias("term"))
         self.n_train = train.count()
         dfs = terms.groupBy("term").agg(F.sum("rows").alias("df"))
-        self.idf = dfs.select("term", (F.log((1.0 + F.lit(self.n_train)) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
-        self.size = hash_space_for(self.idf.count(), self.size)
+        # The fitted model holds a weight per term and class on one machine, so numbering the terms there is no
+        # tighter bound.
+        number = F.row_number().over(Window.orderBy("term")) - 1
+        self.idf = dfs.select("term", (F.log((1.0 + F.lit(self.n_train)) / (1.0 + F.col("df"))) + 1.0).alias("idf"),
+                              number.alias("index")).checkpoint()
+        self.size = max(1, self.idf.count())
         return self
 
     def transform(self, docs: DataFrame, text: str = "description") -> DataFrame:
@@ -95,12 +88,12 @@ class TextVectorizer:
                   .groupBy(text, "term").agg(F.count(F.lit(1)).alias("c")))
         known = counts.join(self.idf, "term")
         if self.kind == "counts":
-            weighted = known.select(text, "term", F.col("c").cast("double").alias("w"))
+            weighted = known.select(text, "index", F.col("c").cast("double").alias("w"))
         else:
-            raw = known.select(text, "term", ((1.0 + F.log("c")) * F.col("idf")).alias("w"))
+            raw = known.select(text, "index", ((1.0 + F.log("c")) * F.col("idf")).alias("w"))
             norms = raw.groupBy(text).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("n"))
-            weighted = raw.join(norms, text).select(text, "term", (F.col("w") / F.col("n")).alias("w"))
-        vecs = to_sparse_vectors(weighted, text, bucket_hash(F.col("term"), self.size), F.col("w"), self.size)
+            weighted = raw.join(norms, text).select(text, "index", (F.col("w") / F.col("n")).alias("w"))
+        vecs = to_sparse_vectors(weighted, text, F.col("index"), F.col("w"), self.size)
         empty = (distinct_docs.join(vecs, text, "left_anti")
                  .select(text, _sparse(F.lit(self.size), F.array().cast("array<int>"),
                                        F.array().cast("array<double>")).alias("features")))
@@ -169,7 +162,7 @@ class TextClassifier:
         lr = LogisticRegression(maxIter=max_iter, regParam=1.0 / max(n, 1), elasticNetParam=0.0,
                                 standardization=False, tol=TOL)
         if one_vs_rest:
-            model = OneVsRest(classifier=lr.setFamily("binomial").setMaxIter(min(max_iter, 200)),
+            model = OneVsRest(classifier=lr.setFamily("binomial"),
                               parallelism=4).fit(rows)
         else:
             model = lr.setFamily("multinomial").fit(rows)
@@ -185,9 +178,10 @@ class TextClassifier:
         return scored.select(text, vector_to_array("rawPrediction").alias("logits"))
 
     def score(self, docs: DataFrame, text: str = "description") -> DataFrame:
-        """Rows of ``docs`` with logits and confidences; each distinct text is scored once."""
-        per_text = with_confidence(self.logits(docs, text))
-        return docs.join(per_text, text, "left")
+        """Rows of ``docs`` with logits and confidences; each distinct text is scored once, no text as an empty one."""
+        named = docs.withColumn("_text", F.coalesce(F.col(text), F.lit("")))
+        per_text = with_confidence(self.logits(named, "_text"))
+        return named.join(per_text, "_text", "left").drop("_text")
 
     def save(self, path: str) -> None:
         spark = self.labels.sparkSession

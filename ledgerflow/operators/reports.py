@@ -6,7 +6,7 @@ one row per task in the shuffle. Money stays decimal; currencies are never added
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.sources.tables import sized_broadcast
@@ -130,8 +130,8 @@ def allocate_flows(flows: DataFrame, shares: DataFrame | None = None) -> DataFra
 
     ``flows`` has ``month_date, description, amount, new_label, comment``. A row whose trimmed
     comment appears in ``shares`` (``comment, payer, weight``) is split by weight, each payer's
-    part truncated toward zero to whole units; every other row is paid wholly by ``own``, also in
-    whole units. Output rows per (month, payer, category) carry the summed parts; the row of
+    part truncated toward zero to whole units, and ``own`` also pays what truncation leaves; every other row is
+    paid wholly by ``own``, cents included. Output rows per (month, payer, category) carry the summed parts; the row of
     category ``remainder`` brings the payer's month total to zero (the income a payer needs to
     cover the costs). Rows without an amount are left out.
     """
@@ -140,20 +140,26 @@ def allocate_flows(flows: DataFrame, shares: DataFrame | None = None) -> DataFra
         shares = spark.createDataFrame(
             [(c, p, float(w)) for c, parts in DEFAULT_SHARES.items() for p, w in parts.items()],
             "comment string, payer string, weight double")
+    split = shares.groupBy("comment").agg(F.collect_list(F.struct("payer", "weight")).alias("shares"))
     costs = flows.where(F.col("amount").isNotNull()).select(
         "month_date", F.coalesce("new_label", F.lit("unlabelled")).alias("category"),
         F.col("amount").cast(MONEY).alias("amount"), F.trim("comment").alias("comment"))
-    shared = costs.join(F.broadcast(shares), "comment", "left")
-    part = F.when(F.col("payer").isNull(), F.col("amount")).otherwise(F.col("amount") * F.col("weight"))
-    parts = shared.select("month_date", F.coalesce("payer", F.lit("own")).alias("payer"), "category",
-                          part.cast("decimal(38,6)").alias("_p"))
-    whole = parts.select("month_date", "payer", "category",
-                         F.when(F.col("_p") >= 0, F.floor("_p")).otherwise(F.ceil("_p")).cast("decimal(18,0)")
-                         .alias("amount"))
-    per_category = whole.groupBy("month_date", "payer", "category").agg(
-        F.sum("amount").cast("decimal(18,0)").alias("amount"), F.count(F.lit(1)).alias("n_rows"))
+
+    def whole(share: Column) -> Column:
+        part = (F.col("amount") * share["weight"]).cast("decimal(38,6)")
+        return F.when(part >= 0, F.floor(part)).otherwise(F.ceil(part)).cast(MONEY)
+
+    parts = F.transform(F.coalesce("shares", F.array().cast("array<struct<payer:string,weight:double>>")),
+                        lambda s: F.struct(s["payer"].alias("payer"), whole(s).alias("amount")))
+    left = F.col("amount") - F.aggregate("parts", F.lit(0).cast("decimal(38,2)"),
+                                         lambda total, p: (total + p["amount"]).cast("decimal(38,2)"))
+    paid = (costs.join(sized_broadcast(split), "comment", "left").withColumn("parts", parts)
+            .withColumn("parts", F.concat("parts", F.array(F.struct(F.lit("own").alias("payer"), left.cast(MONEY).alias("amount")))))
+            .select("month_date", "category", F.explode("parts").alias("part")))
+    per_category = paid.groupBy("month_date", "part.payer", "category").agg(
+        F.sum("part.amount").cast(MONEY).alias("amount"), F.count(F.lit(1)).alias("n_rows"))
     remainder = per_category.groupBy("month_date", "payer").agg(
-        (-F.sum("amount")).cast("decimal(18,0)").alias("amount"), F.sum("n_rows").alias("n_rows"))
+        (-F.sum("amount")).cast(MONEY).alias("amount"), F.sum("n_rows").alias("n_rows"))
     remainder = remainder.select("month_date", "payer", F.lit("remainder").alias("category"), "amount", "n_rows")
     return per_category.unionByName(remainder)
 

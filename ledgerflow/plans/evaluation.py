@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from ledgerflow.functions.scores import with_confidence
 from ledgerflow.operators import drift, evaluation as ev
 from ledgerflow.session import apply_job_conf, work_dir
+from ledgerflow.sources.sinks import write_partitions
 from ledgerflow.sources.tables import read_table, sized_broadcast
 
 
@@ -139,8 +140,7 @@ PREDICTION_STORE_COLUMNS = ["run_id", "model_role", "tid", "month", "pred_id", "
 
 def append_predictions(scored: DataFrame, target: str) -> None:
     """Append scored rows partitioned by run id; storing a run again replaces only that run."""
-    (scored.select(*PREDICTION_STORE_COLUMNS).repartition("run_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(target))
+    write_partitions(scored.select(*PREDICTION_STORE_COLUMNS), target, ["run_id"])
 
 
 def latest_predictions(store: DataFrame) -> DataFrame:
@@ -169,11 +169,11 @@ PREDICTION_LINE_SCHEMA = StructType([
 ])
 
 
-def write_prediction_lines(scored: DataFrame, path: str, shards: int = 4) -> None:
-    """One ``{instance, prediction}`` JSON object per line, in several shard files."""
+def write_prediction_lines(scored: DataFrame, path: str) -> None:
+    """One ``{instance, prediction}`` JSON object per line, one file per task."""
     lines = scored.select(F.struct("tid", "month", "true_label_id").alias("instance"),
                           F.col("logits").alias("prediction"))
-    lines.repartition(shards).write.mode("overwrite").json(path)
+    lines.write.mode("overwrite").json(path)
 
 
 def read_prediction_lines(spark: SparkSession, path: str) -> DataFrame:

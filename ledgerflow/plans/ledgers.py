@@ -51,6 +51,11 @@ def export_review_sheet(ledger_month: DataFrame, predictions: DataFrame, labels:
     return out
 
 
+def wallet_double_entries(spark: SparkSession, d: str) -> DataFrame:
+    """Wallet transactions loaded more than once, and how much they distort totals."""
+    return ledger.wallet_double_entries(_wallet_raw(spark, d))
+
+
 def description_first_seen(spark: SparkSession, d: str) -> DataFrame:
     """First sighting and row count of every normalised description (one small table)."""
     return ledger.description_first_seen(_wallet_raw(spark, d))
@@ -69,12 +74,12 @@ def ledger_month_slice(spark: SparkSession, d: str, month: int | None = None,
 def label_by_rules(spark: SparkSession, d: str, cutoff: int = labeling.RULE_CUTOFF) -> DataFrame:
     """Historic wallet rows (before the cutoff month) with rule-based budget labels."""
     raw = _wallet_raw(spark, d)
-    rows = ledger.wallet_month_slice(raw, before=cutoff)
+    rows = ledger.wallet_rows(raw.where(F.col("month") < cutoff))
     return labeling.label_by_rules(rows, read_table(spark, d, "category_rules"), cutoff=None)
 
 
 def _labelled_all(spark: SparkSession, d: str) -> DataFrame:
-    return labeling.label_by_rules(wallet_ledger(spark, d), read_table(spark, d, "category_rules"), cutoff=None)
+    return labeling.label_by_rules(ledger.wallet_rows(_wallet_raw(spark, d)), read_table(spark, d, "category_rules"), cutoff=None)
 
 
 def monthly_category_spend(spark: SparkSession, d: str) -> DataFrame:
@@ -115,7 +120,7 @@ def card_ledger(spark: SparkSession, d: str) -> DataFrame:
 
 def unified_ledger(spark: SparkSession, d: str) -> DataFrame:
     """Wallet, giro and card ledgers as one signed-amount ledger."""
-    return ledger.unified_ledger(wallet_ledger(spark, d), giro_ledger(spark, d), card_ledger(spark, d))
+    return ledger.unified_ledger(ledger.wallet_rows(_wallet_raw(spark, d)), giro_ledger(spark, d), card_ledger(spark, d))
 
 
 def annual_spend(spark: SparkSession, d: str) -> DataFrame:
@@ -125,7 +130,7 @@ def annual_spend(spark: SparkSession, d: str) -> DataFrame:
 
 def distinct_descriptions(spark: SparkSession, d: str, month: int = DEFAULT_MONTH) -> DataFrame:
     """A month's distinct descriptions, each to be scored once."""
-    return reports.distinct_descriptions(ledger.wallet_month_slice(_wallet_raw(spark, d), month=month))
+    return reports.distinct_descriptions(ledger.wallet_rows(_wallet_raw(spark, d).where(F.col("month") == month)))
 
 
 def join_category_mapping(spark: SparkSession, d: str) -> DataFrame:

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import features, text
+from ledgerflow.operators import features, ledger, text
 from ledgerflow.plans import ledgers, training_data
+from ledgerflow.sources.tables import read_table
 
 
 def _training(spark: SparkSession, d: str) -> DataFrame:
@@ -34,7 +35,7 @@ def word_frequency_cdf(spark: SparkSession, d: str) -> DataFrame:
 
 
 def token_length_summary(spark: SparkSession, d: str) -> DataFrame:
-    return text.token_length_summary(ledgers.wallet_ledger(spark, d))
+    return text.token_length_summary(ledger.wallet_rows(read_table(spark, d, "wallet_rows")))
 
 
 def top_terms(spark: SparkSession, d: str, k: int = 5000, min_df: float | None = None) -> DataFrame:

@@ -136,7 +136,7 @@ def label_set_report(labels: DataFrame, expected: DataFrame) -> DataFrame:
 
 def check_label_set(report: DataFrame) -> None:
     """Raise :class:`LabelSetError` when the report has any problem row."""
-    problems = report.where(F.col("problem").isNotNull()).limit(20).collect()
+    problems = report.where(F.col("problem").isNotNull()).collect()
     if problems:
         raise LabelSetError("label set problems: " + ", ".join(f"{r['label']!r}: {r['problem']}" for r in problems))
 

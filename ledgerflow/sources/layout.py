@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPREAD = 16     # tasks that share the rows of one output partition
-
+from ledgerflow.sources.sinks import write_partitions
 
 
 def read_partitioned(spark: SparkSession, root: str, outer: str, inner: str, fmt: str = "parquet") -> DataFrame:
@@ -31,10 +30,6 @@ def relayout_partitions(spark: SparkSession, source: str, target: str, outer: st
     types = types or {"month": "int", "account": "string"}
     rows = read_partitioned(spark, source, outer, inner)
     rows = rows.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in rows.columns})
-    # A hot partition may hold a large share of all rows: spread each one over SPREAD tasks by a
-    # hash of the row itself, which stays the same when a lost task is recomputed.
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))
-    (rows.repartition(inner, outer, salt).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(inner, outer).parquet(target))
+    write_partitions(rows, target, [inner, outer])
     back = spark.read.parquet(target)
     return back.withColumns({c: F.col(c).cast(t) for c, t in types.items() if c in back.columns})

@@ -10,21 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-SPREAD = 8     # tasks that share the rows of one output partition
-
-
 def write_partitions(df: DataFrame, path: str, keys: list[str], fmt: str = "parquet",
-                     sort_within: list[str] | None = None, spread: int = SPREAD, **options) -> None:
+                     sort_within: list[str] | None = None, **options) -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the partitions present in ``df``.
 
-    Rows are hash-partitioned on the keys plus a salt of ``spread`` values, so every output
-    partition is written by at most ``spread`` tasks into few files, and a key holding a large
-    share of all rows (one month, the train split) is still split over several tasks. The salt is
-    a hash of the row itself, so a recomputed task writes the same rows. Rows are optionally
-    sorted within each task for data skipping.
+    Adaptive execution gathers the rows of small output partitions and splits large ones by size, so the number of
+    tasks that write one month or one split follows its bytes. Rows are optionally sorted within each task for data
+    skipping.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(spread))
-    out = df.repartition(*keys, salt) if spread > 1 else df.repartition(*keys)
+    out = df.hint("rebalance", *keys)
     if sort_within:
         out = out.sortWithinPartitions(*keys, *sort_within)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -34,25 +28,19 @@ def write_partitions(df: DataFrame, path: str, keys: list[str], fmt: str = "parq
 def publish_clustered_ledger(ledger: DataFrame, target: str, view_name: str = "wallet_ledger") -> DataFrame:
     """Store the ledger partitioned by month and sorted by type and state within each file.
 
-    Partition pruning serves month queries; the sort makes Parquet min/max statistics skip row
+    The whole table is replaced, months that the ledger no longer has included. Partition pruning serves month queries; the sort makes Parquet min/max statistics skip row
     groups for type and state filters. The stored table is published as a temporary view and
     returned as read back, with an empty ``budget`` column.
     """
     table = ledger.withColumn("budget", F.lit(None).cast("string"))
-    (table.repartition("month").sortWithinPartitions("month", "type", "state")
-     .write.mode("overwrite").partitionBy("month").parquet(target))
+    (table.hint("rebalance", "month").sortWithinPartitions("month", "type", "state")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month").parquet(target))
     spark = ledger.sparkSession
     stored = spark.read.parquet(target).select(*table.columns)
     stored.createOrReplaceTempView(view_name)
     return stored
 
 
-def load_replace(df: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
-    """Replace a whole table and return it as read back."""
-    df.write.mode("overwrite").format(fmt).save(target)
-    return df.sparkSession.read.format(fmt).load(target)
-
-
 def snapshot(df: DataFrame, root: str, run_id: str) -> DataFrame:
     """Freeze ``df`` under ``root/run_id=<run_id>``, replacing only that run's snapshot."""
     (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")

@@ -42,6 +42,9 @@ def drop_stale_events(messages: DataFrame, max_age_s: float = MAX_AGE_S) -> Data
     return kept.select("message_id", "topic", "publish_ts", "received_ts", message_age_s().alias("age_s"))
 
 
+BLANKS = " \t\r\n"       # trimmed from both lines of a marker
+
+
 def parse_month_markers(messages: DataFrame, defaults: dict[str, str] = DEFAULT_SETTINGS) -> DataFrame:
     """Month line and optional scoring settings of month-completion markers.
 
@@ -52,8 +55,8 @@ def parse_month_markers(messages: DataFrame, defaults: dict[str, str] = DEFAULT_
     df = messages.withColumn("_text", text)
     has_second = F.instr(F.col("_text"), "\n") > 0
     df = df.withColumns({
-        "_first": F.trim(F.substring_index(F.col("_text"), "\n", 1)),
-        "_second": F.when(has_second, F.trim(F.substr(F.col("_text"), F.instr(F.col("_text"), "\n") + 1))),
+        "_first": F.trim(F.substring_index(F.col("_text"), "\n", 1), F.lit(BLANKS)),
+        "_second": F.when(has_second, F.trim(F.substr(F.col("_text"), F.instr(F.col("_text"), "\n") + 1), F.lit(BLANKS))),
     })
     pairs = F.split(F.col("_second"), ",")
     is_pairs = F.col("_second").contains("=")

@@ -24,12 +24,28 @@ def text_model(spark, sf0001, model_root):
     return f"{model_root}/text/tfidf", report
 
 
-def test_hash_space_follows_vocabulary():
-    assert mdl.hash_space_for(10) == mdl.MIN_HASH_SPACE
-    assert mdl.hash_space_for(1000) == 4096
-    assert mdl.hash_space_for(10 ** 9) == mdl.HASH_SPACE
-    assert mdl.training_partitions(1) == 1
-    assert mdl.training_partitions(mdl.ROWS_PER_TRAIN_PARTITION + 1) == 2
+def test_every_term_has_its_own_feature(spark):
+    texts = spark.createDataFrame([("coffee shop",), ("coffee bar",), ("bar",)], "description string")
+    for kind, terms in (("counts", 3), ("tfidf", 5)):
+        fitted = mdl.TextVectorizer(kind).fit(texts)
+        assert fitted.size == terms == fitted.idf.select("index").distinct().count()
+    counts = {r["description"]: r["features"].toArray().tolist()
+              for r in mdl.TextVectorizer("counts").fit(texts).transform(texts).collect()}
+    assert counts == {"coffee shop": [0.0, 1.0, 1.0], "coffee bar": [1.0, 1.0, 0.0], "bar": [1.0, 0.0, 0.0]}
+
+
+def test_model_learns_from_text_and_scores_rows_without_one(spark, tmp_path):
+    words = {0: "tram train bus", 1: "bread milk eggs"}
+    rows = [(i, f"{words[i % 2].split()[i % 3]} {i % 5}", i % 2, "ab"[i % 2], "train" if i % 4 < 2 else "test")
+            for i in range(120)] + [(999, None, 0, "a", "test")]
+    data = spark.createDataFrame(rows, "tid bigint, description string, label_id bigint, label string, split_set string")
+    model = mdl.TextClassifier.fit(data, mdl.TextVectorizer("tfidf"))
+    model.save(str(tmp_path / "m"))
+    scores = {r["tid"]: r for r in model.score(data).collect()}
+    assert all(scores[i]["pred_id"] == i % 2 for i in range(120))
+    assert len(scores[999]["logits"]) == 2
+    again = {r["tid"]: r["logits"] for r in mdl.TextClassifier.load(spark, str(tmp_path / "m")).score(data).collect()}
+    assert all(again[i] == pytest.approx(r["logits"]) for i, r in scores.items())
 
 
 def test_text_classifier_report(text_model):
@@ -59,7 +75,7 @@ def test_batch_score_independent_of_partitioning(spark, sf0001, text_model):
     parted = {(r["tid"], tuple(r["logits"] or ())) for r in model.score(rows).collect()}
     assert whole == parted
     k = model.labels.count()
-    assert all(len(logits) == k for _, logits in whole if logits)
+    assert all(len(logits) == k for _, logits in whole)
 
 
 def test_score_descriptions_once_each(spark, sf0001, text_model):

@@ -17,7 +17,7 @@ from ledgerflow.sources.tables import read_table
 LEAST = 200             # bytes of a repeated string
 ANCHOR = 32             # bytes whose hash anchors a string
 SECTIONS = 2            # of the places that an anchor can have in a string
-TASK_BYTES = 2 << 20    # text of one transform
+TASK_BYTES = 256 << 10  # text of one transform; its tables then fit a processor cache
 SCAN_BYTES = 1 << 20    # text searched for anchors at once
 OFFSET_BITS = 23        # of an anchor's sort key
 GAP = 0xFF              # a byte that UTF-8 doesn't have stands between passages

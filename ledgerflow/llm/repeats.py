@@ -18,6 +18,7 @@ LEAST = 200             # bytes of a repeated string
 ANCHOR = 32             # bytes whose hash anchors a string
 SECTIONS = 2            # of the places that an anchor can have in a string
 TASK_BYTES = 256 << 10  # text of one transform; its tables then fit a processor cache
+ANCHOR_BYTES = 1 << 20  # distinct text up to which one anchor's passages meet in one transform
 SCAN_BYTES = 1 << 20    # text searched for anchors at once
 OFFSET_BITS = 23        # of an anchor's sort key
 GAP = 0xFF              # a byte that UTF-8 doesn't have stands between passages
@@ -167,11 +168,39 @@ def covered(contents: list[bytes], copies: list[int], least: int) -> list[list[t
     return out
 
 
+def spread_ranges(texts: DataFrame, least: int) -> DataFrame:
+    """``anchor, content, ranges`` of passages too many for one transform: each string is counted by itself.
+
+    A string that thousands of passages share is counted before the shuffle, so no task meets all of them.
+    """
+
+    def strings(batches):
+        types = {"anchor": pa.int64(), "content": pa.int64(), "copies": pa.int64(), "start": pa.int64(),
+                 "string": pa.int64()}
+        for batch in batches:
+            rows = list(zip(*(batch[c].to_pylist() for c in ("anchor", "content", "copies", "passage"))))
+            for part in portions(rows, [len(row[-1]) for row in rows], TASK_BYTES):
+                keys = ((*row, i, xxhash.xxh3_64_intdigest(passage[i:i + least]))
+                        for *row, passage in part for i in range(len(passage) - least + 1))
+                yield record_batch([(*row, key - (key >> 63 << 64)) for *row, key in keys], types)
+
+    found = stored(texts.mapInArrow(strings, "anchor bigint, content bigint, copies bigint, start bigint, string bigint"),
+                   "spread-strings")
+    again = found.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    starts = F.array_sort(F.collect_set("start"))
+    ends = F.filter("starts", lambda x: ~F.array_contains("starts", x + 1))
+    runs = F.arrays_zip(F.filter("starts", lambda x: ~F.array_contains("starts", x - 1)),
+                        F.transform(ends, lambda x: x + least))
+    return (found.join(again, "string").groupBy("anchor", "content").agg(starts.alias("starts"))
+            .select("anchor", "content", runs.cast("array<struct<a:bigint,b:bigint>>").alias("ranges")))
+
+
 def repeated_ranges(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """``doc, sign, ranges``: per text, the byte ranges covered by repeated strings of ``least`` bytes.
 
     ``doc`` and ``sign`` identify a text: its id and the hash of its content. Only passages whose anchor occurs more
-    than once go on, and each distinct one only once. Those with one anchor meet in one transform.
+    than once go on, and each distinct one only once. A passage that is alone with its anchor is repeated as a whole;
+    others with one anchor meet in one transform, or are spread over tasks if they exceed ``ANCHOR_BYTES``.
     """
     keyed = keyed_texts(docs)
 
@@ -191,12 +220,18 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST) -> DataFrame:
     found = stored(found.join(again, "anchor"), "repeated-anchors")
     kinds = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(
         F.struct("doc", "sign", "start", "end")).alias("at")).select("anchor", "content", "copies", "at.*"), "distinct-passages")
-    total = kinds.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    size = F.col("end") - F.col("start")
+    mixed = stored(kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum(size).alias("bytes"))
+                   .where("kinds > 1").select("anchor", "bytes"), "mixed-anchors")
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("a"), size.alias("b")))
+    alone = kinds.join(mixed, "anchor", "left_anti").select("anchor", "content", whole.alias("ranges"))
+    texts = stored(kinds.join(mixed, "anchor").join(keyed, ["doc", "sign"])
+                   .select("anchor", "content", "copies", "bytes",
+                           F.substring(F.col("text").cast("binary"), F.col("start") + 1, size).alias("passage"))
+                   .dropDuplicates(["anchor", "content"]), "passage-texts")
+    light = F.col("bytes") <= ANCHOR_BYTES
+    total = mixed.where(light).agg(F.sum("bytes")).first()[0] or 0
     tasks = math.ceil(total / TASK_BYTES) or 1
-    texts = (kinds.join(keyed, ["doc", "sign"])
-             .select("anchor", "content", "copies", F.substring(F.col("text").cast("binary"), F.col("start") + 1,
-                                                                F.col("end") - F.col("start")).alias("passage"))
-             .dropDuplicates(["anchor", "content"]))
 
     def compared(rows):
         ranges = covered(rows["passage"].to_pylist(), rows["copies"].to_pylist(), least)
@@ -205,9 +240,9 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST) -> DataFrame:
                      {"anchor": pa.int64(), "content": pa.int64(),
                       "ranges": pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))})
 
-    hits = (texts.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
-            .applyInArrow(compared, "anchor bigint, content bigint, ranges array<struct<a:bigint,b:bigint>>"))
-    hits = stored(hits, "repeated-ranges")
+    met = (texts.where(light).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
+           .applyInArrow(compared, "anchor bigint, content bigint, ranges array<struct<a:bigint,b:bigint>>"))
+    hits = stored(alone.union(met).union(spread_ranges(texts.where(~light), least)), "repeated-ranges")
     return (found.join(hits, ["anchor", "content"])
             .select("doc", "sign", F.transform("ranges", lambda r: F.struct(
                 (r["a"] + F.col("start")).alias("a"), (r["b"] + F.col("start")).alias("b"))).alias("ranges"))

@@ -3,9 +3,10 @@
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
-from ledgerflow.llm import simhash
+from ledgerflow.llm import repeats, simhash
 from ledgerflow.llm.common import components
 from ledgerflow.llm.repeats import remove_repeats
 
@@ -66,7 +67,9 @@ def cut(texts, least):
                sum(q - 1 not in gone for q in gone))
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("anchor_bytes", [0, 500, repeats.ANCHOR_BYTES])
+def test_repeats_match_brute_force(spark, monkeypatch, anchor_bytes):
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", anchor_bytes)
     rng = np.random.default_rng(2)
     word = lambda n: "".join(rng.choice(list("abé "), n))
     shared = [word(90), word(150), word(60)]

@@ -186,7 +186,7 @@ def spread_ranges(texts: DataFrame, least: int) -> DataFrame:
 
     found = stored(texts.mapInArrow(strings, "anchor bigint, content bigint, copies bigint, start bigint, string bigint"),
                    "spread-strings")
-    again = found.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    again = stored(found.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string"), "spread-repeats")
     starts = F.array_sort(F.collect_set("start"))
     ends = F.filter("starts", lambda x: ~F.array_contains("starts", x + 1))
     runs = F.arrays_zip(F.filter("starts", lambda x: ~F.array_contains("starts", x - 1)),
@@ -216,7 +216,8 @@ def repeated_ranges(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     found = stored(keyed.mapInArrow(scanned, "doc bigint, sign bigint, start bigint, end bigint, anchor bigint, "
                                              "content bigint"), "passages")
-    again = found.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored, as adaptive execution splits a frequent key only in joins of plain tables.
+    again = stored(found.groupBy("anchor").count().where("count > 1").select("anchor"), "frequent-anchors")
     found = stored(found.join(again, "anchor"), "repeated-anchors")
     kinds = stored(found.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(
         F.struct("doc", "sign", "start", "end")).alias("at")).select("anchor", "content", "copies", "at.*"), "distinct-passages")

@@ -1,8 +1,6 @@
 """Category models trained with MLlib on Spark, saved and loaded by path.
 
-Text features are hashed into a fixed sparse space (feature hashing), so the vectoriser is the
-fitted IDF table plus a hash function: no vocabulary index is built on one task and the
-feature width does not grow with the corpus. Scoring is a per-row ``transform``; a row's scores
+Every term of the training texts has a feature of its own; the vectoriser is the stored table of these terms. Scoring is a per-row ``transform``; a row's scores
 never depend on other rows or on partitioning.
 """
 
@@ -173,8 +171,6 @@ class TextClassifier:
         """``(text, logits)`` per distinct text: class margins in label-id order."""
         vecs = self.vectorizer.transform(docs, text)
         scored = self.model.transform(vecs)
-        if isinstance(self.model, OneVsRestModel):
-            return scored.select(text, vector_to_array("rawPrediction").alias("logits"))
         return scored.select(text, vector_to_array("rawPrediction").alias("logits"))
 
     def score(self, docs: DataFrame, text: str = "description") -> DataFrame:
@@ -201,13 +197,28 @@ class TextClassifier:
         return cls(vectorizer, model, spark.read.parquet(f"{path}/labels"))
 
 
+def renumbered(scored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """``scored`` with ``pred_id`` changed from the ids of the labels ``old`` to those of ``new``, by label name.
+
+    A label that ``new`` lacks gets -1, so such a prediction counts as wrong.
+    """
+    ids = (old.select(F.col("label_id").alias("pred_id"), "label")
+           .join(new.select("label", F.col("label_id").alias("new_id")), "label", "left")
+           .select("pred_id", F.coalesce("new_id", F.lit(-1)).cast("bigint").alias("new_id")))
+    return (scored.join(ids, "pred_id", "left").withColumn("pred_id", F.col("new_id")).drop("new_id")
+            .select(*scored.columns))
+
+
 def accuracy_and_macro_f1(scored: DataFrame, keys: list[str], true: str = "label_id",
                           pred: str = "pred_id") -> DataFrame:
-    """Accuracy and macro F1 (over classes seen as true or predicted) per group of ``keys``."""
+    """Accuracy and macro F1 (over classes seen as true or predicted) per group of ``keys``.
+
+    A row without a prediction is a miss of its class, not a class of its own.
+    """
     base = scored.select(*keys, F.col(true).alias("t"), F.col(pred).alias("p"))
     by_true = base.groupBy(*keys, F.col("t").alias("c")).agg(
-        F.count(F.lit(1)).alias("support"), F.sum((F.col("t") == F.col("p")).cast("long")).alias("tp"))
-    by_pred = base.groupBy(*keys, F.col("p").alias("c")).agg(F.count(F.lit(1)).alias("predicted"))
+        F.count(F.lit(1)).alias("support"), F.sum(F.col("t").eqNullSafe(F.col("p")).cast("long")).alias("tp"))
+    by_pred = base.where("p is not null").groupBy(*keys, F.col("p").alias("c")).agg(F.count(F.lit(1)).alias("predicted"))
     per = by_true.join(by_pred, [*keys, "c"], "full_outer").fillna(0, ["support", "tp", "predicted"])
     f1 = F.when(F.col("support") + F.col("predicted") > 0,
                 2 * F.col("tp") / (F.col("support") + F.col("predicted"))).otherwise(0.0)
@@ -216,14 +227,6 @@ def accuracy_and_macro_f1(scored: DataFrame, keys: list[str], true: str = "label
         (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 
-def majority_share(training: DataFrame, split: str = "test") -> float:
-    """Accuracy of always predicting the training split's most frequent label on ``split``."""
-    top = (training.where(F.col("split_set") == "train").groupBy("label_id").count()
-           .orderBy(F.desc("count"), "label_id").first()[0])
-    return training.where(F.col("split_set") == split).agg(
-        F.avg((F.col("label_id") == F.lit(top)).cast("double"))).first()[0] or 0.0
-
-
 # ---------------------------------------------------------------- feed-forward network
 
 def mlp_features(training: DataFrame, cross_bins: int = 20) -> DataFrame:

@@ -39,12 +39,17 @@ INPUT_SCHEMA = ("tid bigint, split_set string, label_id bigint, num array<double
 
 
 class Params:
-    """Training settings: the reference values by default."""
+    """Training settings.
+
+    Each of ``workers`` tasks trains on its share of the rows; their weights are averaged after every epoch. The
+    method is the same for any number of rows: raise ``workers`` to train on more machines.
+    """
 
     def __init__(self, classes: int = 13, learning_rate: float = 2e-4, batch_size: int = 16, epochs: int = 100,
-                 patience: int = 3, seed: int = 42, cross_bins: int = feats.CROSS_BINS):
+                 patience: int = 3, seed: int = 42, cross_bins: int = feats.CROSS_BINS, workers: int = 4):
         self.classes, self.learning_rate, self.batch_size = classes, learning_rate, batch_size
         self.epochs, self.patience, self.seed, self.cross_bins = epochs, patience, seed, cross_bins
+        self.workers = workers
 
 
 # ---------------------------------------------------------------- features
@@ -246,7 +251,7 @@ def loss_and_grads(w, batch, y, rng):
 
 
 def adam_epoch(state: dict, pdf: pd.DataFrame, params: Params, seed: int) -> dict:
-    """One pass of shuffled Adam mini-batches over a partition's rows; returns the new state."""
+    """One pass of shuffled Adam mini-batches over a batch of a worker's rows; returns the new state."""
     w = {k[2:]: v.copy() for k, v in state.items() if k.startswith("w:")}
     m = {k[2:]: v.copy() for k, v in state.items() if k.startswith("m:")}
     v2 = {k[2:]: v.copy() for k, v in state.items() if k.startswith("v:")}
@@ -281,9 +286,6 @@ def predict_logits(w: dict, pdf: pd.DataFrame) -> np.ndarray:
 
 # ---------------------------------------------------------------- Spark training loop
 
-ROWS_PER_PARTITION = 50_000
-
-
 def _add_states(a: dict, b: dict) -> dict:
     return {k: a[k] + b[k] for k in a}
 
@@ -326,11 +328,9 @@ def train(inputs: DataFrame, sizes: dict, params: Params) -> tuple[dict, list[tu
     spark = inputs.sparkSession
     sc = spark.sparkContext
     labelled = inputs.where(F.col("label_id").isNotNull())
-    n_train = labelled.where(F.col("split_set") == "train").count()
-    parts = max(1, -(-n_train // ROWS_PER_PARTITION))
     # written once to the checkpoint folder: every epoch re-reads these rows, and a lost executor
     # recomputes from the files instead of from the whole feature lineage
-    train_rows = labelled.where(F.col("split_set") == "train").repartition(parts).checkpoint()
+    train_rows = labelled.where(F.col("split_set") == "train").repartition(params.workers).checkpoint()
     eval_rows = labelled.where(F.col("split_set").isin("train", "validation")).checkpoint()
     w0 = init_weights(sizes, params.classes, params.seed)
     state = {f"w:{k}": v for k, v in w0.items()}
@@ -344,12 +344,13 @@ def train(inputs: DataFrame, sizes: dict, params: Params) -> tuple[dict, list[tu
 
         def run(batches, bc=bc, seed=seed):
             from pyspark import TaskContext
-            frames = [b for b in batches if len(b)]
-            if not frames:
-                return
-            pdf = pd.concat(frames, ignore_index=True)
-            new = adam_epoch(unpack(bc.value), pdf, params, seed + 7919 * TaskContext.get().partitionId())
-            yield pd.DataFrame({"blob": [pack(new)], "n": [len(pdf)]})
+            new, n = unpack(bc.value), 0
+            for pdf in batches:
+                if len(pdf):
+                    new = adam_epoch(new, pdf, params, seed + 7919 * TaskContext.get().partitionId() + n)
+                    n += len(pdf)
+            if n:
+                yield pd.DataFrame({"blob": [pack(new)], "n": [n]})
 
         results = train_rows.mapInPandas(run, "blob binary, n long").rdd.map(
             lambda r: (r["n"], _weighted(bytes(r["blob"]), r["n"])))

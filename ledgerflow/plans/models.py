@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.scores import with_confidence
-from ledgerflow.operators import drift, evaluation as ev, models as mdl, wide_deep as wd
+from ledgerflow.operators import drift, evaluation as ev, models as mdl, text, wide_deep as wd
 from ledgerflow.plans import ledgers, training_data
 from ledgerflow.plans.evaluation import append_predictions
 from ledgerflow.plans.text_features import stopword_list
 from ledgerflow.session import apply_job_conf, work_dir
 from ledgerflow.sources.sinks import export_csv, snapshot
+from ledgerflow.sources.tables import read_existing
 
 DEFAULT_MONTH = 202603
 
@@ -57,13 +58,20 @@ def train_text_classifier(spark: SparkSession, d: str, featurizers=("tfidf", "co
 
 
 def train_one_vs_rest(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
-    """TF-IDF without stop words, all terms kept, one binary logistic model per class."""
+    """TF-IDF without stop words, one binary logistic model per class.
+
+    The model uses every term that has a chi-square score against the classes; the scores are stored beside it, in
+    ``term_scores``, to show which terms tell the classes apart.
+    """
     apply_job_conf(spark)
     root = root or work_dir(spark, "ovr_model")
     training = training_data.build_training_set(spark, d).persist()
-    model = mdl.TextClassifier.fit(training, mdl.TextVectorizer("tfidf", stopwords=stopword_list(spark)),
-                                   one_vs_rest=True)
+    stopwords = stopword_list(spark)
+    model = mdl.TextClassifier.fit(training, mdl.TextVectorizer("tfidf", stopwords=stopwords), one_vs_rest=True)
     model.save(root)
+    train = training.where(F.col("split_set") == "train")
+    text.chi2_term_scores(train, text.tfidf_weights(train, train, stopwords=stopwords)) \
+        .write.mode("overwrite").parquet(f"{root}/term_scores")
     out = mdl.accuracy_and_macro_f1(_split_scores(model, training), ["split_set"]).select(
         "split_set", "accuracy", "macro_f1").checkpoint()
     training.unpersist()
@@ -81,7 +89,7 @@ def train_mlp(spark: SparkSession, d: str, root: str | None = None) -> DataFrame
                                           F.col("probability"))
     p_true = F.try_element_at(vector_to_array("probability"), (F.col("label_id") + 1).cast("int"))
     clipped = F.least(F.greatest(p_true, F.lit(1e-15)), F.lit(1 - 1e-15))
-    out = scored.groupBy("split_set").agg(
+    out = scored.where(F.col("split_set").isin("train", "validation", "test")).groupBy("split_set").agg(
         F.avg((F.col("pred_id") == F.col("label_id")).cast("double")).alias("accuracy"),
         F.avg(-F.log(clipped)).alias("log_loss")).checkpoint()
     training.unpersist()
@@ -166,10 +174,8 @@ def _version(now: dt.datetime | None = None) -> str:
 
 
 def production_version(spark: SparkSession, root: str) -> str | None:
-    try:
-        row = spark.read.parquet(f"{root}/production").first()
-    except Exception:
-        return None
+    stored = read_existing(spark, f"{root}/production")
+    row = stored.first() if stored else None
     return row["version"] if row else None
 
 
@@ -193,8 +199,8 @@ def train_and_promote(spark: SparkSession, d: str, root: str | None = None, vers
     champion_version = production_version(spark, root)
     if champion_version:
         champ = mdl.TextClassifier.load(spark, f"{root}/versions/{champion_version}")
-        scored = scored.unionByName(champ.score(test).withColumn("run_id", F.lit(version))
-                                    .withColumn("model_role", F.lit("champion")))
+        scored = scored.unionByName(mdl.renumbered(champ.score(test), champ.labels, candidate.labels)
+                                    .withColumn("run_id", F.lit(version)).withColumn("model_role", F.lit("champion")))
     sweep = ev.threshold_sweep(scored.where(F.col("logits").isNotNull()), k)
     best = sweep.groupBy("model_role").agg(F.max("macro_f1").alias("f1"))
     f1 = {r["model_role"]: r["f1"] for r in best.collect()}
@@ -262,10 +268,7 @@ def score_month(spark: SparkSession, d: str, month: int = DEFAULT_MONTH, root: s
     labels = F.broadcast(model.labels.select(F.col("label_id").alias("pred_id"), F.col("label").alias("pred_label")))
     out = stored.join(labels, "pred_id", "left").select(
         "tid", "month", "pred_id", "pred_label", "probas", "msp", "margin", "entropy", "run_id")
-    try:
-        base = spark.read.parquet(f"{root}/baselines/{version}")
-    except Exception:
-        base = None
+    base = read_existing(spark, f"{root}/baselines/{version}")
     if base is not None:
         cat = {"type": F.col("type"), "started_weekday": F.col("started_weekday").cast("string"),
                "description": F.col("description")}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import models as mdl
 from ledgerflow.plans import ledgers, models as M, training_data
+from ledgerflow.sources.tables import read_existing
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +49,43 @@ def test_model_learns_from_text_and_scores_rows_without_one(spark, tmp_path):
     assert all(again[i] == pytest.approx(r["logits"]) for i, r in scores.items())
 
 
+def test_predictions_follow_label_names_when_ids_change(spark):
+    old = spark.createDataFrame([(0, "food"), (1, "rent"), (2, "travel")], "label_id bigint, label string")
+    new = spark.createDataFrame([(0, "books"), (1, "food"), (2, "travel")], "label_id bigint, label string")
+    scored = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "tid bigint, pred_id bigint")
+    out = mdl.renumbered(scored, old, new)
+    assert out.columns == scored.columns
+    assert {r["tid"]: r["pred_id"] for r in out.collect()} == {1: 1, 2: -1, 3: 2}
+
+
+def test_rows_without_a_prediction_are_misses_of_their_class(spark):
+    rows = spark.createDataFrame([("a", 0, 0), ("a", 1, 1), ("a", 1, None)], "run string, label_id bigint, pred_id bigint")
+    got = mdl.accuracy_and_macro_f1(rows, ["run"]).first()
+    assert got["accuracy"] == pytest.approx(2 / 3) and got["macro_f1"] == pytest.approx((1 + 2 / 3) / 2)
+
+
+def test_only_a_missing_table_counts_as_absent(spark, tmp_path):
+    assert read_existing(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        read_existing(spark, str(tmp_path / "broken")).count()
+
+
+def test_one_vs_rest_stores_term_scores(spark, sf0001, tmp_path):
+    report = M.train_one_vs_rest(spark, sf0001, root=str(tmp_path / "m")).collect()
+    assert {r["split_set"] for r in report} == {"train", "test"}
+    model = mdl.TextClassifier.load(spark, str(tmp_path / "m"))
+    scores = spark.read.parquet(str(tmp_path / "m" / "term_scores"))
+    assert scores.select("term").exceptAll(model.vectorizer.idf.select("term")).isEmpty()
+    assert scores.count() == model.vectorizer.size
+
+
+def test_network_report_has_only_the_three_splits(spark, odd, tmp_path):
+    report = M.train_mlp(spark, odd, root=str(tmp_path / "m")).collect()
+    assert sorted(r["split_set"] for r in report) == ["test", "train", "validation"]
+
+
 def test_text_classifier_report(text_model):
     _, report = text_model
     assert {(r["featurizer"], r["split_set"]) for r in report} == {("tfidf", "train"), ("tfidf", "test")}

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import record_batch, table
+from ledgerflow.llm.common import record_batch, stored, table
 from ledgerflow.sources.tables import read_table
 
 SAMPLE_PAGES = 8        # pages of a host from which its wrapper is inferred
@@ -212,10 +212,15 @@ def main_text(page: str, container: str) -> str:
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, container`` for every host, inferred from at most ``SAMPLE_PAGES`` of its pages."""
+    """``host, wrapper, container`` for every host, inferred from at most ``SAMPLE_PAGES`` of its pages.
+
+    The ids of those pages are stored before the join: Spark then knows their size, and moves no other page if they
+    are few.
+    """
     with_host = pages.select("page_id", "html", host_of().alias("host")).where("html is not null")
     chosen = (with_host.groupBy("host", F.pmod(F.xxhash64("page_id"), F.lit(SAMPLE_PAGES)).alias("slot"))
               .agg(F.min("page_id").alias("page_id")).select("page_id").distinct())
+    chosen = stored(chosen, "sample_pages")
 
     def inferred(key, rows):
         wrapper = infer_wrapper(sorted(set(rows["html"].to_pylist())))
@@ -235,8 +240,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages``.
 
     The whole page is read. A null or empty page has an empty text; pages without a host share one wrapper.
+    The wrappers are stored first, so that Spark joins them by their true size.
     """
-    containers = host_wrappers(pages).select("host", "container")
+    containers = stored(host_wrappers(pages).select("host", "container"), "wrappers")
     rows = (pages.select("page_id", "url", "html", host_of().alias("host")).join(containers, "host", "left")
             .select("page_id", "url", "html", F.coalesce("container", F.lit("")).alias("container")))
     types = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}

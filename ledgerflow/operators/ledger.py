@@ -184,10 +184,9 @@ def giro_transaction_id() -> Column:
     )
 
 
-def giro_ledger(raw: DataFrame, versions: DataFrame) -> DataFrame:
-    """Typed giro rows with id, signed amount, counterparty IBAN and both account names."""
-    intervals = account_validity_intervals(versions)
-    ledger = raw.select(
+def giro_rows(raw: DataFrame) -> DataFrame:
+    """Typed giro rows with id, signed amount and counterparty IBAN, for reports that need no account names."""
+    return raw.select(
         giro_transaction_id().alias("tid"),
         F.try_to_date(F.col("datum"), "dd.MM.yyyy").alias("date"),
         F.col("bewegungstyp").alias("type"),
@@ -199,7 +198,16 @@ def giro_ledger(raw: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("account").alias("account_iban"),
         "month",
     )
-    ledger = join_valid_at(ledger, intervals, "related_iban", "date", "related_iban_name")
+
+
+def giro_ledger(raw: DataFrame, versions: DataFrame) -> DataFrame:
+    """Typed giro rows with id, signed amount, counterparty IBAN and both account names."""
+    return name_accounts(giro_rows(raw), account_validity_intervals(versions))
+
+
+def name_accounts(rows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Giro rows with the names that ``intervals`` give both accounts on the booking date."""
+    ledger = join_valid_at(rows, intervals, "related_iban", "date", "related_iban_name")
     ledger = join_valid_at(ledger, intervals, "account_iban", "date", "account_iban_name")
     return ledger.select(*GIRO_LEDGER_COLUMNS)
 

@@ -61,14 +61,18 @@ def _rows_of(sheet_rows: DataFrame, selected: DataFrame) -> DataFrame:
     return sheet_rows.join(pick, sheet_rows["sheet_name"] == pick["_sheet"], "inner")
 
 
+def reviewed_rows(sheet_rows: DataFrame, index: DataFrame) -> DataFrame:
+    """Rows with a month of all reviewed sheets, with their ``layout``; a sheet listed twice counts once."""
+    return _rows_of(sheet_rows, scan_review_sheets(index, layouts=["old", "new"])).where(F.col("month").isNotNull())
+
+
 def union_reviewed_months(sheet_rows: DataFrame, index: DataFrame) -> DataFrame:
     """All reviewed sheets of both layouts as one labelled wallet history.
 
     Both layouts are read in one scan; the layout only decides which label columns are kept.
     """
-    rows = _rows_of(sheet_rows, scan_review_sheets(index, layouts=["old", "new"]))
     old = F.col("layout") == F.lit("old")
-    return (rows.where(F.col("month").isNotNull())
+    return (reviewed_rows(sheet_rows, index)
             .withColumns({
                 "tid": parse_integer_text(F.col("tid")),
                 "i0_true_label": F.when(old, F.col("true_label")),

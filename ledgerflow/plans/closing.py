@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import labeling, ledger
-from ledgerflow.plans import ledgers, training_data
+from ledgerflow.operators.models import TextClassifier
+from ledgerflow.operators.training import eligible_condition
+from ledgerflow.plans import landing, ledgers, models, training_data
+from ledgerflow.plans.evaluation import append_predictions
 from ledgerflow.session import apply_job_conf, work_dir
 from ledgerflow.sources.sheets import reviewed_rows, union_flow_months
-from ledgerflow.sources.sinks import write_partitions
+from ledgerflow.sources.sinks import export_csv, write_partitions
 from ledgerflow.sources.tables import read_existing, read_table
 
 MONEY = "decimal(18,2)"
@@ -88,6 +91,40 @@ FROM l JOIN fs ON l.description IS NOT DISTINCT FROM fs.description WHERE l.mont
 """
 
 
+# ---------------------------------------------------------------- month
+
+def close_month(spark: SparkSession, d: str, month: int | None = None, root: str | None = None) -> DataFrame:
+    """From landed wallet files to the month's review sheet: land, build the ledger, score it, export it as CSV.
+
+    ``month`` is the latest landed one by default. Rows that no model may see stay, without a prediction. Everything is
+    stored under ``root``; closing a month again replaces its predictions and its sheet. Without a production model
+    there, one is trained first.
+    """
+    apply_job_conf(spark)
+    root = root or work_dir(spark, "month_close")
+    landed = landing.land_wallet_downloads(spark, d, f"{root}/wallet").select(*ledger.WALLET_RAW_COLUMNS)
+    month = month or landed.agg(F.max("month")).first()[0]
+    if models.production_version(spark, f"{root}/models") is None:
+        models.train_and_promote(spark, d, root=f"{root}/models")
+    model = TextClassifier.load(spark, f"{root}/models/versions/{models.production_version(spark, f'{root}/models')}")
+
+    rows = (ledger.wallet_month_slice(landed, month=month)
+            .withColumns({"eligible": eligible_condition(), "words": F.lower("description")}))
+    scored = model.score(rows, text="words").checkpoint()
+    run = {"run_id": F.lit(f"close-{month}"), "model_role": F.lit("production")}
+    append_predictions(scored.where("eligible").withColumns(run), f"{root}/predictions")
+
+    labels = F.broadcast(model.labels.select(F.col("label_id").alias("pred_id"), F.col("label").alias("pred_label")))
+    seen = lambda column, name: F.when(F.col("eligible"), column).alias(name)
+    sheet = (scored.join(labels, "pred_id", "left").orderBy("started", "tid")
+             .select(F.col("tid").cast("string").alias("tid"), "type", "started", "description", "amount",
+                     (-F.col("fee")).cast(MONEY).alias("fee"), "currency", "month", "account", "first_started",
+                     seen(F.col("pred_label"), "pred_label"), seen(F.round("msp", 2), "c_msp"),
+                     seen(F.round("margin", 2), "c_margin"), seen(F.round("entropy", 2), "c_entropy")))
+    export_csv(sheet, f"{root}/sheets/month={month}")
+    return sheet
+
+
 # ---------------------------------------------------------------- year
 
 def year_close(spark: SparkSession, d: str, year: int = 2025) -> DataFrame:

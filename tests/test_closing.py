@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from ledgerflow.operators import ledger
+from ledgerflow.operators import ledger, training
 from ledgerflow.plans import closing as C
 from ledgerflow.plans import landing
 from oracle import assert_same, rows_of_spark
@@ -55,3 +55,19 @@ def test_newest_statements_are_those_landed(spark, sf001):
               .union(landing.land_giro_statements(spark, sf001).groupBy("source_path").count()).collect())
     assert {r["source_path"]: r["n_rows"] for r in newest} == {r["source_path"]: r["count"] for r in landed}
     assert len(newest) == len(landed) and any(r["n_files"] > 1 for r in newest)
+
+
+def test_close_month(spark, sf0001, tmp_path):
+    root = str(tmp_path / "close")
+    sheet = rows_of_spark(C.close_month(spark, sf0001, root=root))
+    landed = spark.read.schema(landing.WALLET_LANDED_SCHEMA).parquet(f"{root}/wallet/rows")
+    month = landed.agg({"month": "max"}).first()[0]
+    rows = ledger.wallet_month_slice(landed, month=month)
+    assert sum(sheet.values()) == rows.count() > 0
+    eligible = training.filter_eligible(rows).count()
+    assert sum(n for row, n in sheet.items() if None not in row[-4:]) == eligible
+    assert sum(n for row, n in sheet.items() if row[-4:] == (None,) * 4) == rows.count() - eligible
+    assert rows_of_spark(C.close_month(spark, sf0001, root=root)) == sheet
+    assert spark.read.parquet(f"{root}/predictions").count() == eligible
+    written = spark.read.csv(f"{root}/sheets/month={month}", header=True, multiLine=True, escape='"')
+    assert "c_entropy" in written.columns

@@ -169,13 +169,12 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         return table([(*(k.as_py() for k in key), keys.tobytes(), counts.tobytes())],
                      {"kind": pa.int32(), "part": pa.int32(), "team": pa.int32(), **binary})
 
-    team = F.floor(F.col("block") / MERGE_FAN).cast("int").alias("team")
-    merged, teams = asked, blocks
+    merged, teams = asked.withColumnRenamed("block", "team"), blocks
     while True:
-        merged = merged.groupBy("kind", "part", team).applyInArrow(
-            merge, "kind int, part int, team int, keys binary, counts binary")
+        merged = (merged.withColumn("team", F.floor(F.col("team") / MERGE_FAN).cast("int"))
+                  .groupBy("kind", "part", "team")
+                  .applyInArrow(merge, "kind int, part int, team int, keys binary, counts binary"))
         teams = math.ceil(teams / MERGE_FAN)
-        team = F.floor(F.col("team") / MERGE_FAN).cast("int").alias("team")
         if teams == 1:
             break
     model = stored(merged, "ppm-model")

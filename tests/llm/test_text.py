@@ -100,3 +100,11 @@ def test_packed_pieces_cover_texts_and_fill_batches(spark):
     for width in {w for w, _ in batches}:
         assert sum(n < 64 // width for (w, _), n in batches.items() if w == width) <= 1
     assert pack(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_scores_do_not_depend_on_blocks(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"word{i % 7} of text number {i}") for i in range(200)], "doc_id bigint, text string")
+    scores = lambda: sorted(tuple(round(x, 3) for x in r) for r in ppm.score_texts(docs).collect())
+    whole = scores()
+    monkeypatch.setattr(ppm, "BLOCK_BYTES", 4200 // (ppm.MERGE_FAN + 4))      # more blocks than one merge takes
+    assert scores() == whole

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,6 @@ from ledgerflow.sources.tables import read_table
 
 SAMPLE_PAGES = 8        # pages of a host from which its wrapper is inferred
 LONGEST_REPEAT = 12     # tokens of a repeated group
-MAIN_SHARE = 0.6        # of a wrapper's text that its main container holds
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)
@@ -30,12 +31,15 @@ CONTAINERS = frozenset("""html head body main article section div nav header foo
 # Elements that run on within a block of text.
 INLINE = frozenset("""a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike
     strong sub sup time tt u var wbr""".split())
-# Containers whose text is no part of an article, by element and by word of a class, id or role.
+# Containers that look like no part of an article, by element and by word of a class, id or role.
 SIDE_ELEMENTS = frozenset("head nav header footer aside form menu dialog button select fieldset".split())
 SIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments
     complementary contentinfo cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter
     notice notices popup promo promoted related respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
+# Elements that hold the article whatever their labels say, and labels that tell what a container has beside it.
+WHOLE = frozenset("html body main article".split())
+LAYOUT = re.compile(r"(?:.*[^a-z])?(?:has|with|without|no)[^a-z]")
 
 Node = tuple            # ("tag", name), ("text", characters), ("?", nodes) or ("+", nodes)
 
@@ -51,21 +55,36 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
 
 
 def step(name: str, attributes: str) -> str:
-    """A container as part of a path: its element and labels, marked ``!`` if it is no part of an article."""
-    labels = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)).lower() if attributes else ""
-    side = name in SIDE_ELEMENTS or labels and not SIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels))
-    return f"{'!' * bool(side)}{name}.{labels}".replace("/", " ")
+    """A container as part of a path: its element, and the words of its labels that point to side matter.
+
+    Other labels are left out, as many differ from page to page.
+    """
+    if not attributes or name in WHOLE:
+        return name
+    labels = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)).lower().split()
+    words = {word for label in labels if not LAYOUT.match(label) for word in re.split(r"[^a-z]+", label)}
+    return ".".join([name, *sorted(words & SIDE_WORDS)])
+
+
+@lru_cache(1 << 14)
+def side_steps(path: str) -> tuple[int, ...]:
+    """Which containers of a path look like side matter. A header within an article belongs to it."""
+    steps = path.split("/")
+    return tuple(i for i, x in enumerate(steps) if ("." in x or x in SIDE_ELEMENTS)
+                 and not (x.partition(".")[0] == "header" and "article" in steps[:i]))
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """``(path, text)`` of each block, in page order: references decoded, white space as single spaces.
+def blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
+    """``(path, containers, text)`` of each block, in page order: references decoded, white space as single spaces.
 
-    An end tag closes the elements left open inside its own; one that nothing opened has no effect.
-    A header within an article belongs to it.
+    ``containers`` numbers those of the path within the page, as several can have one path. An end tag closes the
+    elements left open inside its own; one that nothing opened has no effect.
     """
     path: list[str] = []
     names: list[str] = []
+    numbers: list[int] = []
     held: list[str] = []
+    opened = 0
     for kind, name, text in tokens(page):
         if kind == "text":
             held.append(text)
@@ -74,18 +93,19 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
             continue
         if held:
             if found := " ".join(html.unescape("".join(held)).split()):
-                yield "/".join(path), found
+                yield "/".join(path), tuple(numbers), found
             held = []
         if name in CONTAINERS:
             if kind == "open":
-                own = step(name, text)
-                path.append(own[1:] if own.startswith("!header.") and "article" in names else own)
+                path.append(step(name, text))
                 names.append(name)
+                numbers.append(opened)
+                opened += 1
             elif name in names:
                 at = len(names) - 1 - names[::-1].index(name)
-                del names[at:], path[at:]
+                del names[at:], path[at:], numbers[at:]
     if found := " ".join(html.unescape("".join(held)).split()):
-        yield "/".join(path), found
+        yield "/".join(path), tuple(numbers), found
 
 
 def shape(node: Node) -> Node:
@@ -154,7 +174,7 @@ def infer_wrapper(pages: list[str]) -> list[Node]:
     wrapper: list[Node] = []
     for page in pages:
         nodes, before = [], []
-        for path, text in blocks(page):
+        for path, _, text in blocks(page):
             steps = path.split("/")
             same = next((i for i, (x, y) in enumerate(zip(before, steps)) if x != y), min(len(before), len(steps)))
             nodes += [("tag", "/" + x) for x in reversed(before[same:])] + [("tag", x) for x in steps[same:]]
@@ -171,48 +191,22 @@ def expression(nodes: list[Node] | tuple) -> str:
                    for kind, x in nodes)
 
 
-def main_container(wrapper: list[Node]) -> str:
-    """Path of the container that holds the article.
+def article_blocks(page: str) -> list[tuple[str, str]]:
+    """``(path, text)`` of each block of a page that is not side matter.
 
-    That is the outermost article or main element with text; without one, the innermost container
-    with most of the text that is not set aside.
+    A container that looks like side matter is none if it holds most of the page's text.
     """
-    amounts: dict[str, int] = {}
-
-    def walk(nodes, path: list[str]) -> None:
-        for kind, content in nodes:
-            if kind in "+?":
-                walk(content, path)
-            elif kind == "text":
-                if not any(x.startswith("!") for x in path):
-                    for end in range(len(path) + 1):
-                        prefix = "/".join(path[:end])
-                        amounts[prefix] = amounts.get(prefix, 0) + content
-            elif not content.startswith("/"):
-                path.append(content)
-            elif content[1:] in path:
-                del path[len(path) - 1 - path[::-1].index(content[1:]):]
-
-    walk(wrapper, [])
-    marked = [p for p in amounts if re.match(r"(article|main)\.", p.rpartition("/")[2])]
-    if marked:
-        return max(marked, key=lambda p: (amounts[p], -len(p)))
-    large = [p for p in amounts if amounts[p] >= MAIN_SHARE * amounts.get("", 0)]
-    return max(large, key=lambda p: (p.count("/") + bool(p), p), default="")
-
-
-def main_text(page: str, container: str) -> str:
-    """The text of a page inside ``container``, or in its own main container if it doesn't have that one."""
-    found = [(path + "/", text) for path, text in blocks(page)]
-    kept = [text for path, text in found if path.startswith(container + "/") and "!" not in path] if container else []
-    if not kept:
-        own = main_container(infer_wrapper([page]))
-        kept = [text for path, text in found if (not own or path.startswith(own + "/")) and "!" not in path]
-    return " ".join(kept)
+    found = list(blocks(page))
+    amounts = Counter()
+    for path, containers, text in found:
+        amounts.update({containers[i]: len(text) for i in side_steps(path)})
+    half = sum(len(text) for _, _, text in found) / 2
+    return [(path, text) for path, containers, text in found
+            if all(amounts[containers[i]] > half for i in side_steps(path))]
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, container`` for every host, inferred from at most ``SAMPLE_PAGES`` of its pages.
+    """``host, wrapper`` for every host, inferred from at most ``SAMPLE_PAGES`` of its pages.
 
     The ids of those pages are stored before the join: Spark then knows their size, and moves no other page if they
     are few.
@@ -224,11 +218,10 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
     def inferred(key, rows):
         wrapper = infer_wrapper(sorted(set(rows["html"].to_pylist())))
-        return table([(key[0].as_py(), expression(wrapper), main_container(wrapper))],
-                     {"host": pa.string(), "wrapper": pa.string(), "container": pa.string()})
+        return table([(key[0].as_py(), expression(wrapper))], {"host": pa.string(), "wrapper": pa.string()})
 
     return (with_host.join(chosen, "page_id", "left_semi").groupBy("host")
-            .applyInArrow(inferred, "host string, wrapper string, container string"))
+            .applyInArrow(inferred, "host string, wrapper string"))
 
 
 def host_of():
@@ -239,23 +232,19 @@ def host_of():
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages``.
 
-    The whole page is read. A null or empty page has an empty text; pages without a host share one wrapper.
-    The wrappers are stored first, so that Spark joins them by their true size.
+    The whole page is read. A null or empty page has an empty text.
     """
-    containers = stored(host_wrappers(pages).select("host", "container"), "wrappers")
-    rows = (pages.select("page_id", "url", "html", host_of().alias("host")).join(containers, "host", "left")
-            .select("page_id", "url", "html", F.coalesce("container", F.lit("")).alias("container")))
     types = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}
 
     def extracted(batches):
         for batch in batches:
             out = []
-            for page_id, url, page, container in zip(*(column.to_pylist() for column in batch.columns)):
-                text = main_text(page or "", container)
+            for page_id, url, page in zip(*(column.to_pylist() for column in batch.columns)):
+                text = " ".join(text for _, text in article_blocks(page or ""))
                 out.append((page_id, url, text, len(text)))
             yield record_batch(out, types)
 
-    return rows.mapInArrow(extracted, "page_id bigint, url string, text string, n_chars bigint")
+    return pages.select("page_id", "url", "html").mapInArrow(extracted, "page_id bigint, url string, text string, n_chars bigint")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,17 @@ def test_main_text(spark):
     assert len(out) == 7 and out[1]["n_chars"] == len(want(3))
 
 
+def test_containers_around_the_article_are_no_side_matter(spark):
+    body = "<h1>Head</h1><p>" + "word " * 40
+    want = ("Head " + "word " * 40).strip()
+    side = "<div class=sidebar>Latest</div><div id=comments>First!</div>"
+    rows = [(1, f"<body class='single has-sidebar'><article>{body}</article>{side}"),
+            (2, f"<div class='content with-sidebar'>{body}</div>{side}"), (3, f"<div class='!mt-4'>{body}</div>{side}"),
+            (4, f"<form id=page><div class='sidebar right'>{body}</div>{side}</form>")]
+    out = extract_text(spark.createDataFrame([(i, f"http://h{i}/", html, "x") for i, html in rows], PAGES)).collect()
+    assert {r["page_id"]: r["text"] for r in out} == dict.fromkeys(range(1, 5), want)
+
+
 def test_wrapper_has_repeats_and_options():
     found = expression(infer_wrapper(["<ul><p>a<p>b</ul>", "<ul><p>a<p>b<p>c</ul><form>x</form>"]))
     assert "(#text)+" in found and ")?" in found

@@ -1,9 +1,11 @@
-"""Main text of web pages, by wrappers inferred from pages of the same host."""
+"""Main text of web pages, by what all pages of the same host have in common."""
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from ast import literal_eval
 from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.common import record_batch, stored, table
 from ledgerflow.sources.tables import read_table
 
-SAMPLE_PAGES = 8        # pages of a host from which its wrapper is inferred
+LEAST_PAGES = 3         # pages that show a text before it can count as constant
 LONGEST_REPEAT = 12     # tokens of a repeated group
 
 TOKEN = re.compile(
@@ -37,6 +39,8 @@ SIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcr
     complementary contentinfo cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter
     notice notices popup promo promoted related respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
+# Elements that are side matter even if they hold most of the text, as beside a very short article.
+ALWAYS_SIDE = frozenset("nav footer menu dialog button select".split())
 # Elements that hold the article whatever their labels say, and labels that tell what a container has beside it.
 WHOLE = frozenset("html body main article".split())
 LAYOUT = re.compile(r"(?:.*[^a-z])?(?:has|with|without|no)[^a-z]")
@@ -169,20 +173,29 @@ def aligned(wrapper: list[Node], page: list[Node]) -> list[Node]:
     return out
 
 
+def page_wrapper(page: str) -> list[Node]:
+    """The tags and text slots of one page, repeats folded."""
+    nodes, before = [], []
+    for path, _, text in blocks(page):
+        steps = path.split("/")
+        same = next((i for i, (x, y) in enumerate(zip(before, steps)) if x != y), min(len(before), len(steps)))
+        nodes += [("tag", "/" + x) for x in reversed(before[same:])] + [("tag", x) for x in steps[same:]]
+        nodes.append(("text", len(text)))
+        before = steps
+    return folded(nodes + [("tag", "/" + x) for x in reversed(before)])
+
+
+def joined(wrappers: list[list[Node]]) -> list[Node]:
+    """One wrapper that covers all ``wrappers``, aligned in pairs, then pairs of pairs."""
+    while len(wrappers) > 1:
+        wrappers = [folded(aligned(*pair)) if len(pair) > 1 else pair[0]
+                    for pair in (wrappers[i:i + 2] for i in range(0, len(wrappers), 2))]
+    return wrappers[0] if wrappers else []
+
+
 def infer_wrapper(pages: list[str]) -> list[Node]:
     """A union-free regular expression over tags and text slots that covers all ``pages``."""
-    wrapper: list[Node] = []
-    for page in pages:
-        nodes, before = [], []
-        for path, _, text in blocks(page):
-            steps = path.split("/")
-            same = next((i for i, (x, y) in enumerate(zip(before, steps)) if x != y), min(len(before), len(steps)))
-            nodes += [("tag", "/" + x) for x in reversed(before[same:])] + [("tag", x) for x in steps[same:]]
-            nodes.append(("text", len(text)))
-            before = steps
-        nodes = folded(nodes + [("tag", "/" + x) for x in reversed(before)])
-        wrapper = folded(aligned(wrapper, nodes)) if wrapper else nodes
-    return wrapper
+    return joined([page_wrapper(page) for page in pages])
 
 
 def expression(nodes: list[Node] | tuple) -> str:
@@ -191,37 +204,103 @@ def expression(nodes: list[Node] | tuple) -> str:
                    for kind, x in nodes)
 
 
-def article_blocks(page: str) -> list[tuple[str, str]]:
-    """``(path, text)`` of each block of a page that is not side matter.
+def key(*parts: str) -> int:
+    """A 64-bit hash of a container path, or of a path and a text in it."""
+    digest = hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
-    A container that looks like side matter is none if it holds most of the page's text.
-    """
-    found = list(blocks(page))
-    amounts = Counter()
+
+def side_containers(found: list[tuple[str, tuple[int, ...], str]]) -> tuple[Counter, dict[str, int]]:
+    """Containers that look like side matter: characters of text in each by its number, and the largest of each path."""
+    amounts, largest = Counter(), {}
     for path, containers, text in found:
-        amounts.update({containers[i]: len(text) for i in side_steps(path)})
+        for i in side_steps(path):
+            amounts[containers[i]] += len(text)
+            side = "/".join(path.split("/")[:i + 1])
+            largest[side] = max(largest.get(side, containers[i]), containers[i], key=amounts.__getitem__)
+    return amounts, largest
+
+
+def article_blocks(found: list[tuple[str, tuple[int, ...], str]], content: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
+    """``(path, text)`` of each of a page's blocks that is not side matter.
+
+    A container that looks like side matter is none if it holds most of the page's text, or if it is the largest of
+    a path whose key is in ``content``; elements for navigation, footers and controls always are.
+    """
+    amounts, largest = side_containers(found)
     half = sum(len(text) for _, _, text in found) / 2
-    return [(path, text) for path, containers, text in found
-            if all(amounts[containers[i]] > half for i in side_steps(path))]
+    inside = {number for path, number in largest.items()
+              if path.rpartition("/")[2].partition(".")[0] not in ALWAYS_SIDE
+              and (amounts[number] > half or content and key(path) in content)}
+    return [(path, text) for path, containers, text in found if all(containers[i] in inside for i in side_steps(path))]
+
+
+def main_text(page: str, content: frozenset[int], constant: frozenset[int]) -> str:
+    """The text of a page without side matter and constant texts.
+
+    A page that consists mostly of constant texts is a copy of others, and keeps them.
+    """
+    kept = article_blocks(list(blocks(page)), content)
+    own = [text for path, text in kept if key(path, text) not in constant] if constant else []
+    whole = [text for _, text in kept]
+    return " ".join(own if 2 * sum(map(len, own)) >= sum(map(len, whole)) else whole)
+
+
+def host_slots(pages: DataFrame) -> DataFrame:
+    """``host, content, constant`` from all pages of each host that has any; pages of equal content count once.
+
+    ``content`` holds the keys of containers that look like side matter but hold most of the text of the host's
+    pages that have them; ``constant`` those of texts that more than half of the pages with text in the same
+    container path repeat. Sums over pages need no alignment, so Spark adds them up in parts.
+    """
+    types = {"host": pa.string(), "page": pa.int64(), "slot": pa.int64(), "text": pa.int64(), "held": pa.int64(),
+             "total": pa.int64()}
+
+    def seen(batches):
+        for batch in batches:
+            out = []
+            for host, page in zip(*(column.to_pylist() for column in batch.columns)):
+                found, own = list(blocks(page)), key(page)
+                (amounts, largest), total = side_containers(found), sum(len(text) for _, _, text in found)
+                kept = set(article_blocks(found))
+                out += [(host, own, key(path), None, amounts[largest[path]] if path in largest else 0, total)
+                        for path in largest.keys() | {path for path, _ in kept}]
+                out += [(host, own, key(path), key(path, text), 0, 0) for path, text in kept]
+            yield record_batch(out, types)
+
+    counts = (pages.select(host_of().alias("host"), "html").where("html <> ''")
+              .mapInArrow(seen, "host string, page bigint, slot bigint, text bigint, held bigint, total bigint").distinct()
+              .groupBy("host", "slot", "text")
+              .agg(F.count("*").alias("pages"), F.sum("held").alias("held"), F.sum("total").alias("total")))
+    counts = stored(counts.where(F.col("text").isNull() | (F.col("pages") >= LEAST_PAGES)), "slots")
+    slots = counts.where("text is null")
+    texts = counts.where("text is not null").select("host", "slot", "text", F.col("pages").alias("shown"))
+    constant = (texts.join(slots, ["host", "slot"]).where("2 * shown > pages")
+                .select("host", F.lit(None).cast("bigint").alias("content"), texts["text"].alias("constant")))
+    content = slots.where("2 * held > total").select("host", F.col("slot").alias("content"),
+                                                     F.lit(None).cast("bigint").alias("constant"))
+    return (constant.union(content).groupBy("host")
+            .agg(F.collect_list("content").alias("content"), F.collect_list("constant").alias("constant")))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper`` for every host, inferred from at most ``SAMPLE_PAGES`` of its pages.
+    """``host, wrapper``: for every host, the expression that covers all its pages.
 
-    The ids of those pages are stored before the join: Spark then knows their size, and moves no other page if they
-    are few.
+    Pages of one structure have one wrapper, so only distinct ones are moved and aligned.
     """
-    with_host = pages.select("page_id", "html", host_of().alias("host")).where("html is not null")
-    chosen = (with_host.groupBy("host", F.pmod(F.xxhash64("page_id"), F.lit(SAMPLE_PAGES)).alias("slot"))
-              .agg(F.min("page_id").alias("page_id")).select("page_id").distinct())
-    chosen = stored(chosen, "sample_pages")
+    def partial(batches):
+        for batch in batches:
+            found = {(host, repr(list(map(shape, page_wrapper(page)))))
+                     for host, page in zip(*(column.to_pylist() for column in batch.columns))}
+            yield record_batch(list(found), {"host": pa.string(), "nodes": pa.string()})
 
-    def inferred(key, rows):
-        wrapper = infer_wrapper(sorted(set(rows["html"].to_pylist())))
-        return table([(key[0].as_py(), expression(wrapper))], {"host": pa.string(), "wrapper": pa.string()})
+    def inferred(host, rows):
+        wrapper = joined([literal_eval(nodes) for nodes in sorted(rows["nodes"].to_pylist())])
+        return table([(host[0].as_py(), expression(wrapper))], {"host": pa.string(), "wrapper": pa.string()})
 
-    return (with_host.join(chosen, "page_id", "left_semi").groupBy("host")
-            .applyInArrow(inferred, "host string, wrapper string"))
+    return (pages.select(host_of().alias("host"), "html").where("html is not null")
+            .mapInArrow(partial, "host string, nodes string").distinct()
+            .groupBy("host").applyInArrow(inferred, "host string, wrapper string"))
 
 
 def host_of():
@@ -232,19 +311,23 @@ def host_of():
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` for every row of ``pages``.
 
-    The whole page is read. A null or empty page has an empty text.
+    The whole page is read. A null or empty page has an empty text; pages without a host count as one host.
+    What the hosts' pages have in common is stored first, so that Spark joins it by its true size.
     """
+    slots = stored(host_slots(pages), "host_slots")
+    rows = (pages.select("page_id", "url", "html", host_of().alias("host")).join(slots, "host", "left")
+            .select("page_id", "url", "html", "content", "constant"))
     types = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}
 
     def extracted(batches):
         for batch in batches:
             out = []
-            for page_id, url, page in zip(*(column.to_pylist() for column in batch.columns)):
-                text = " ".join(text for _, text in article_blocks(page or ""))
+            for page_id, url, page, content, constant in zip(*(column.to_pylist() for column in batch.columns)):
+                text = main_text(page or "", frozenset(content or ()), frozenset(constant or ()))
                 out.append((page_id, url, text, len(text)))
             yield record_batch(out, types)
 
-    return pages.select("page_id", "url", "html").mapInArrow(extracted, "page_id bigint, url string, text string, n_chars bigint")
+    return rows.mapInArrow(extracted, "page_id bigint, url string, text string, n_chars bigint")
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import gzip
 
 from ledgerflow.llm import warc
-from ledgerflow.llm.wrappers import expression, extract_text, infer_wrapper
+from ledgerflow.llm.wrappers import expression, extract_text, host_wrappers, infer_wrapper
 
 PAGES = "page_id bigint, url string, html string, text string"
 
@@ -76,6 +76,30 @@ def test_containers_around_the_article_are_no_side_matter(spark):
     assert {r["page_id"]: r["text"] for r in out} == dict.fromkeys(range(1, 5), want)
 
 
+def test_text_is_chosen_by_all_pages_of_a_host(spark):
+    words = lambda n: f"words of page {n} " * 9
+    story = lambda n: f"<h1>Head {n}</h1><p>{words(n)}<p>All rights reserved.<ul><li>{words(-n)}<li>{words(n)}</ul><p>End {n}"
+    text = lambda n: f"Head {n} {words(n)}{words(-n)}{words(n)}End {n}"
+    rows = [(n, f"<body><div>{story(n)}</div>") for n in range(1, 30)]
+    rows += [(30, f"<body><article>Teaser</article><section><p>{words(30)}</section>"), (31, rows[0][1])]
+    out = {r["page_id"]: r["text"] for r in extract_text(
+        spark.createDataFrame([(i, "http://a.b/", html, "x") for i, html in rows], PAGES)).collect()}
+    assert out == {n: text(n) for n in range(1, 30)} | {30: f"Teaser {words(30)}".strip(), 31: text(1)}
+
+
+def test_copies_keep_their_text(spark):
+    same = "<p>One long passage that all copies share.<p>And another one."
+    rows = [(n, "http://a.b/", f"{same}<p>{n}", "x") for n in range(5)]
+    out = extract_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert {r["page_id"]: r["text"] for r in out} == {
+        n: f"One long passage that all copies share. And another one. {n}" for n in range(5)}
+
+
+def test_host_wrapper_covers_every_structure(spark):
+    rows = [(n, "http://a.b/", f"<p>a{'<ul><li>b</ul>' * (n == 70)}", "x") for n in range(100)]
+    assert "<ul>" in host_wrappers(spark.createDataFrame(rows, PAGES)).first()["wrapper"]
+
+
 def test_wrapper_has_repeats_and_options():
     found = expression(infer_wrapper(["<ul><p>a<p>b</ul>", "<ul><p>a<p>b<p>c</ul><form>x</form>"]))
     assert "(#text)+" in found and ")?" in found

@@ -7,6 +7,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ from ledgerflow.sources.tables import read_table
 
 MEMBER = b"\x1f\x8b\x08"                # how a gzip member starts
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+START = re.compile(re.escape(MEMBER) + b"|" + VERSION.pattern)
 END = b"\r\n\r\n"
 PART = (1 << 24) - 1                    # most bytes of one member
 FED = 1 << 16                           # bytes given to the decompressor at once
@@ -54,29 +56,20 @@ def gzip_member(data: bytes) -> bytes:
     return packer.compress(data) + packer.flush()
 
 
-def inflated(data: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """``(start, end, content)`` of each gzip member; content None for a stretch that holds no valid member."""
-    view, at, bad = memoryview(data), 0, 0
-    while at < len(data):
-        content, end = bytearray(), at
-        reader = zlib.decompressobj(31)
+def inflated(data: bytes, at: int) -> tuple[bytes, int | None]:
+    """Content and end of the gzip member at ``at``; if it is broken, what comes before the fault, and None."""
+    view, content, reader = memoryview(data), bytearray(), zlib.decompressobj(31)
+    while not reader.eof and at < len(data):
+        before, fed = reader.copy(), view[at:at + FED]
         try:
-            while data.startswith(MEMBER, at) and not reader.eof and end < len(data):
-                content += reader.decompress(view[end:end + FED])
-                end = min(end + FED, len(data))
+            content += reader.decompress(fed)
         except zlib.error:
-            pass
-        if reader.eof:
-            end -= len(reader.unused_data)
-            if bad < at:
-                yield bad, at, None
-            yield at, end, bytes(content)
-            at = bad = end
-        else:
-            found = data.find(MEMBER, at + 1)
-            at = found if found >= 0 else len(data)
-    if bad < at:
-        yield bad, at, None
+            with suppress(zlib.error):          # a failed call returns nothing, so feed its bytes one by one
+                for i in range(len(fed)):
+                    content += before.decompress(fed[i:i + 1])
+            return bytes(content), None
+        at += len(fed)
+    return bytes(content), at - len(reader.unused_data) if reader.eof else None
 
 
 def header(data: bytes, at: int = 0) -> tuple[dict[str, str], int, int] | None:
@@ -90,58 +83,83 @@ def header(data: bytes, at: int = 0) -> tuple[dict[str, str], int, int] | None:
     return (fields, stop + len(END), stop + len(END) + int(length)) if length.isdecimal() else None
 
 
-def sound_records(data: bytes) -> Iterator[tuple[int, int, Record | None]]:
-    """``(start, end, record)`` of each record that passes its checks; record None for the bytes between them.
+def sound_record(data: bytes, at: int) -> tuple[int, Record] | None:
+    """End and content of the record at ``at``, if it ends where its length says and matches its digest."""
+    found = header(data, at)
+    if found:
+        fields, start, stop = found
+        block = data[start:stop]
+        if data.startswith(END, stop) and fields.get("WARC-Block-Digest") in (None, "sha1:" + base32_sha1(block)):
+            return stop + len(END), Record(fields, block)
+    return None
+
 
-    A record must end where its length says and match its digest. After a failed check the search goes on at
-    the next version line.
+def sound_records(data: bytes) -> Iterator[Record | None]:
+    """Each record that passes its checks, and None for each stretch between them.
+
+    After a failed check the search goes on at the next version line.
     """
-    at = bad = 0
+    at, sound = 0, True
     while at < len(data):
-        found = header(data, at)
-        if found:
-            fields, start, stop = found
-            block = data[start:stop]
-            digest = fields.get("WARC-Block-Digest")
-            if data.startswith(END, stop) and digest in (None, "sha1:" + base32_sha1(block)):
-                if bad < at:
-                    yield bad, at, None
-                at, begun = stop + len(END), at
-                bad = at
-                yield begun, at, Record(fields, block)
-                continue
+        if found := sound_record(data, at):
+            at, sound = found[0], True
+            yield found[1]
+            continue
+        if sound:
+            yield None
         later = VERSION.search(data, at + 1)
+        at, sound = later.start() if later else len(data), False
+
+
+def stretches(data: bytes) -> Iterator[tuple[int, int, Record | None]]:
+    """``(start, end, record)`` of each record of an archive; record None for damaged bytes.
+
+    After damage the search goes on at the next gzip member or version line, whichever comes first. The records
+    before the fault of a broken member count, though its bytes are damaged.
+    """
+    at, begun, held = 0, 0, b""
+    rescued: set[str] = set()       # from broken members; the search may meet those stored uncompressed again
+    while at < len(data):
+        if data.startswith(MEMBER, at):
+            content, end = inflated(data, at)
+            begun, held = begun if held else at, held + content
+            if end is not None:
+                at, head = end, header(held)
+                if not head or head[2] + len(END) <= len(held):         # else the record goes on in the next member
+                    yield from ((begun, at, found) for found in sound_records(held))
+                    held = b""
+                continue
+            for found in filter(None, sound_records(held)):
+                rescued.add(repr(found.fields))
+                yield begun, at, found
+            held = b""
+        else:
+            yield from ((begun, at, found) for found in sound_records(held))
+            begun, held = at, b""
+            if plain := sound_record(data, at):
+                at = plain[0]
+                if repr(plain[1].fields) not in rescued:
+                    yield begun, at, plain[1]
+                continue
+        later = START.search(data, at + 1)
         at = later.start() if later else len(data)
-    if bad < at:
-        yield bad, at, None
+        yield begun, at, None
+    yield from ((begun, at, found) for found in sound_records(held))
 
 
 def read_archive(data: bytes) -> Iterator[Record | tuple[int, int]]:
     """The sound records of an archive, compressed or not, and each damaged range ``(start, end)`` of its bytes."""
-    if not data.startswith(MEMBER) and VERSION.search(data[:FED]):
-        for start, end, found in sound_records(data):
-            yield found or (start, end)
-        return
-    held, begun, ended = b"", 0, 0
-
-    def release():
-        for _, _, found in sound_records(held):
-            yield found or (begun, ended)
-
-    for start, end, content in inflated(data):
-        if content is None:
-            yield from release()
-            held = b""
-            yield start, end
+    gap = None
+    for start, end, found in stretches(data):
+        if found is None:
+            gap = (gap[0] if gap else start, end)
             continue
-        if not held:
-            begun = start
-        held, ended = held + content, end
-        head = header(held)
-        if not head or head[2] + len(END) <= len(held):         # else the record goes on in the next member
-            yield from release()
-            held = b""
-    yield from release()
+        if gap:
+            yield gap
+            gap = None
+        yield found
+    if gap:
+        yield gap
 
 
 def write_pages(pages: DataFrame, path: str, least_bytes: int = 0, fetched: str = "1970-01-01T00:00:00Z") -> None:

@@ -20,7 +20,6 @@ VOCABULARY = "piece_bpe_32k.model"
 FOLDS, HELD_FOLD = 4, 2
 SAMPLE_DOCS = 1_000     # labelled documents per language, in expectation, from which piece probabilities are learnt
 SMOOTHING = 0.05        # added to every piece's count
-LONGEST_PIECE = 12      # bytes; longer pieces of the vocabulary are left out
 RESCALE = 32            # bytes after which running sums are rescaled
 SCORED_BYTES = 4 << 20   # text scored at once, unless one text is longer
 KNOWN_WORDS = 300_000   # words whose scores a task keeps
@@ -35,7 +34,7 @@ def pieces(model: bytes) -> dict[bytes, int]:
     for i in range(processor.get_piece_size()):
         if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i)):
             piece = processor.id_to_piece(i).replace("▁", " ").encode()
-            if 1 < len(piece) <= LONGEST_PIECE:
+            if len(piece) > 1:
                 found.setdefault(piece, len(found))
     return found
 
@@ -67,7 +66,7 @@ class PieceModel:
             if len(piece) == 1 or counts[:, i].any():       # a piece never seen says nothing about the language
                 for end in range(1, len(piece) + 1):
                     nodes.setdefault(piece[:end], len(nodes))
-        self.dead = len(nodes)
+        self.dead, self.longest = len(nodes), max(map(len, nodes))
         self.next = np.full((len(nodes) + 1, 256), self.dead, np.int32)
         self.chance = np.zeros((len(nodes) + 1, len(languages)))
         for piece, node in nodes.items():
@@ -95,13 +94,13 @@ class PieceModel:
     def forward(self, text: np.ndarray) -> np.ndarray:
         """The same for words of one length, a row of bytes each."""
         n, length = text.shape
-        ring = LONGEST_PIECE + 1
+        ring = min(self.longest, length) + 1
         ahead = np.zeros((ring, n, len(self.languages)))    # sums at this byte and the next ones
         ahead[0] = 1
         logs = np.zeros((n, len(self.languages)))
         for start in range(length):
             node, alive = np.zeros(n, np.int32), np.arange(n)
-            for size in range(1, min(LONGEST_PIECE, length - start) + 1):
+            for size in range(1, min(self.longest, length - start) + 1):
                 node = self.next[node, text[alive, start + size - 1]]
                 on = node != self.dead
                 node, alive = node[on], alive[on]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgerflow.llm import byte_bpe, ppm
-from ledgerflow.llm.language_id import PieceModel, identify_languages, vocabulary_path
+from ledgerflow.llm.language_id import PieceModel, identify_languages, piece_counts, pieces, vocabulary_path
 from ledgerflow.llm.packing import bucket_widths, pack
 
 DOCS = "doc_id bigint, text string, lang string, score string"
@@ -70,6 +70,18 @@ def test_word_chance_sums_all_segmentations():
     assert np.isfinite(model.word_scores([b"abc" * 500])).all()
 
 
+def test_long_pieces_count():
+    with open(vocabulary_path(), "rb") as file:
+        model = file.read()
+    known = pieces(model)
+    longest = max(known, key=len)
+    counts = piece_counts({longest.decode().strip(): 1}, model)
+    assert len(longest) > 12 and counts[known[longest]] == counts.sum() == 1
+    scores = PieceModel(["x"], np.ones(1), counts[None], known).word_scores([longest, longest * 2])[:, 0]
+    chance = np.log(1.05 / (1 + 0.05 * len(known)))
+    assert scores == pytest.approx([chance, 2 * chance], abs=1e-6)
+
+
 def test_languages_of_unseen_texts(spark):
     words = {"en": "the of and to in that was with for".split(), "de": "der die und den von das mit ist nicht".split()}
     rng = np.random.default_rng(1)

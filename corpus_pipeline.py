@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.common import stored
@@ -21,10 +21,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
             .where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE)).select("row.*"))
 
 
+def row_key() -> Column:
+    """What tells documents apart: their id and text, as an id can be missing or stand for several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once; rows without an id go."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each near-duplicate group, the one with the smallest key."""
+    first = near_duplicates(docs.withColumn("doc_id", row_key())).where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return docs.withColumn("key", row_key()).join(first, "key", "left_semi").dropDuplicates(["key"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,10 +38,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     A character of which only some bytes were repeated goes as a whole.
     """
     whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\N{REPLACEMENT CHARACTER}", "")
-    left = remove_repeats(docs).where("n_removed > 0").select("doc_id", whole.alias("left"))
+    left = (remove_repeats(docs.withColumn("doc_id", row_key())).where("n_removed > 0")
+            .select(F.col("doc_id").alias("key"), whole.alias("left")))
     text = F.coalesce("left", "text")
     changed = {"text": text, "n_chars": F.when(F.col("left").isNull(), F.col("n_chars")).otherwise(F.length("left"))}
-    return docs.join(left, "doc_id", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
+    return docs.withColumn("key", row_key()).join(left, "key", "left").select(*[changed.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

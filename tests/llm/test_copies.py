@@ -5,7 +5,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerflow.llm import repeats, simhash
 from ledgerflow.llm.common import components
 from ledgerflow.llm.repeats import remove_repeats
@@ -56,6 +58,18 @@ def test_near_duplicates_with_copies_and_odd_rows(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_documents_without_an_id_of_their_own_stay_apart(spark):
+    text = lambda k: " ".join(f"{k}w{i}" for i in range(300))
+    rows = [(None, text("a")), (None, text("b")), (1, text("c")), (1, text("d")), (2, text("e")), (3, text("e")), (3, text("e"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("n_chars", F.length("text"))
+    first = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(r["text"] for r in first.collect()) == [text(k) for k in "abcde"]
+    passage = " ".join(f"passage{i}" for i in range(100))
+    docs = spark.createDataFrame([(1, f"one {passage}"), (1, f"two {passage}"), (None, "three")], "doc_id bigint, text string")
+    out = corpus_pipeline.cut_repeats(spark, docs.withColumn("n_chars", F.length("text")), "").collect()
+    assert sorted(r["text"].strip() for r in out) == ["one", "three", "two"]
+
+
 def cut(texts, least):
     seen = {}
     for text in texts:

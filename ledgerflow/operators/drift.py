@@ -22,14 +22,28 @@ def long_sides(base: DataFrame, current: DataFrame, features: dict[str, Column])
     return one(base, BASE).unionByName(one(current, CURRENT))
 
 
-def share_distances(sides: DataFrame, keys: list[str]) -> DataFrame:
-    """L-infinity and total-variation distance of value shares per group of ``keys``.
+def sides_by(base: DataFrame, current: DataFrame, features: dict[str, Column], by: str, groups: list) -> DataFrame:
+    """Both samples as counts ``n`` per distinct value, with one side 'current' per group and the baseline beside each.
+
+    Rows ``(<by>, feature, side, value, n)``. The baseline is counted once and its counts are repeated, not its rows.
+    """
+    cols = [expr.alias(name) for name, expr in features.items()]
+    count = F.count(F.lit(1)).alias("n")
+    once = base.select(*cols).unpivot([], list(features), "feature", "value").groupBy("feature", "value").agg(count)
+    each = current.select(by, *cols).unpivot([by], list(features), "feature", "value").groupBy(by, "feature", "value").agg(count)
+    return (once.select(F.explode(F.array(*map(F.lit, groups))).alias(by), "feature", F.lit(BASE).alias("side"), "value", "n")
+            .unionByName(each.withColumn("side", F.lit(CURRENT))))
+
+
+def share_distances(sides: DataFrame, keys: list[str], n: str | None = None) -> DataFrame:
+    """L-infinity and total-variation distance of value shares per group of ``keys``; a row stands for the number of
+    values in column ``n``, or for one.
 
     Shares are over non-NULL values of each side; a value absent on one side has share 0.
     Groups lacking either side have no row.
     """
     rows = sides.where(F.col("value").isNotNull())
-    counts = rows.groupBy(*keys, "side", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy(*keys, "side", "value").agg(F.sum(F.col(n) if n else F.lit(1)).alias("n"))
     totals = counts.groupBy(*keys, "side").agg(F.sum("n").alias("total"))
     both = totals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_sides")).where(F.col("n_sides") == 2).drop("n_sides")
     shares = counts.join(totals, [*keys, "side"]).withColumn("share", F.col("n") / F.col("total"))
@@ -39,9 +53,10 @@ def share_distances(sides: DataFrame, keys: list[str]) -> DataFrame:
             .join(both, keys))
 
 
-def categorical_drift(sides: DataFrame, threshold: float = 0.3) -> DataFrame:
-    d = share_distances(sides, ["feature"])
-    return d.select("feature", F.col("linf").alias("distance"), (F.col("linf") > F.lit(threshold)).alias("alert"))
+def categorical_drift(sides: DataFrame, threshold: float = 0.3, keys: tuple[str, ...] = ("feature",),
+                      n: str | None = None) -> DataFrame:
+    d = share_distances(sides, list(keys), n)
+    return d.select(*keys, F.col("linf").alias("distance"), (F.col("linf") > F.lit(threshold)).alias("alert"))
 
 
 def total_variation_drift(sides: DataFrame, threshold: float = 0.1) -> DataFrame:
@@ -49,29 +64,30 @@ def total_variation_drift(sides: DataFrame, threshold: float = 0.1) -> DataFrame
     return d.select("feature", F.col("tv").alias("distance"), (F.col("tv") > F.lit(threshold)).alias("alert"))
 
 
-def numeric_drift(sides: DataFrame, threshold: float = 0.3, bins: int = JS_BINS) -> DataFrame:
+def numeric_drift(sides: DataFrame, threshold: float = 0.3, bins: int = JS_BINS, keys: tuple[str, ...] = ("feature",),
+                  n: str | None = None) -> DataFrame:
     """Jensen-Shannon divergence (log base 2) over equal-width bins of the pooled range.
 
     The pooled minimum and maximum are one small aggregate joined back per feature. A constant
     pooled column has divergence 0.
     """
     rows = sides.where(F.col("value").isNotNull()).withColumn("value", F.col("value").cast("double"))
-    rng = rows.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    rng = rows.groupBy(*keys).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     width = F.col("hi") - F.col("lo")
     b = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("lo")) / width * bins), F.lit(bins - 1))).otherwise(0)
-    binned = rows.join(F.broadcast(rng), "feature").select("feature", "side", b.cast("int").alias("bin"))
-    counts = binned.groupBy("feature", "side", "bin").agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy("feature", "side").agg(F.sum("n").alias("total"))
-    shares = counts.join(totals, ["feature", "side"]).withColumn("share", F.col("n") / F.col("total"))
-    per_bin = shares.groupBy("feature", "bin").agg(
+    binned = rows.join(F.broadcast(rng), list(keys)).select(*keys, "side", b.cast("int").alias("bin"), (F.col(n) if n else F.lit(1)).alias("n"))
+    counts = binned.groupBy(*keys, "side", "bin").agg(F.sum("n").alias("n"))
+    totals = counts.groupBy(*keys, "side").agg(F.sum("n").alias("total"))
+    shares = counts.join(totals, [*keys, "side"]).withColumn("share", F.col("n") / F.col("total"))
+    per_bin = shares.groupBy(*keys, "bin").agg(
         F.sum(F.when(F.col("side") == BASE, F.col("share")).otherwise(0.0)).alias("p"),
         F.sum(F.when(F.col("side") == CURRENT, F.col("share")).otherwise(0.0)).alias("q"))
     m = (F.col("p") + F.col("q")) / 2
     term = (F.when(F.col("p") > 0, F.col("p") * F.log2(F.col("p") / m)).otherwise(0.0)
             + F.when(F.col("q") > 0, F.col("q") * F.log2(F.col("q") / m)).otherwise(0.0)) / 2
-    both = totals.groupBy("feature").agg(F.count(F.lit(1)).alias("n_sides")).where("n_sides = 2").drop("n_sides")
-    js = per_bin.groupBy("feature").agg(F.sum(term).alias("divergence")).join(both, "feature")
-    return js.select("feature", "divergence", (F.col("divergence") > F.lit(threshold)).alias("alert"))
+    both = totals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_sides")).where("n_sides = 2").drop("n_sides")
+    js = per_bin.groupBy(*keys).agg(F.sum(term).alias("divergence")).join(both, list(keys))
+    return js.select(*keys, "divergence", (F.col("divergence") > F.lit(threshold)).alias("alert"))
 
 
 def mean_shift_drift(sides: DataFrame, threshold: float = 0.1) -> DataFrame:

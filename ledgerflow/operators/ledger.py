@@ -90,14 +90,14 @@ def wallet_ledger(raw: DataFrame, history: DataFrame | None = None) -> DataFrame
     return ledger.select(*WALLET_LEDGER_COLUMNS)
 
 
-def wallet_month_slice(raw: DataFrame, month: int | None = None, before: int | None = None) -> DataFrame:
-    """Ledger rows of one statement month (or all months before ``before``).
+def wallet_month_slice(raw: DataFrame, month: int | list[int] | None = None, before: int | None = None) -> DataFrame:
+    """Ledger rows of one statement month or several (or all months before ``before``).
 
     The month filter reaches the scan of the slice; first sightings still come from all months
     through a separate, pruned two-column aggregate.
     """
     if month is not None:
-        part = raw.where(F.col("month") == F.lit(month))
+        part = raw.where(F.col("month").isin(month))
     elif before is not None:
         part = raw.where(F.col("month") < F.lit(before))
     else:

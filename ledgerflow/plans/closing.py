@@ -104,9 +104,7 @@ def close_month(spark: SparkSession, d: str, month: int | None = None, root: str
     root = root or work_dir(spark, "month_close")
     landed = landing.land_wallet_downloads(spark, d, f"{root}/wallet").select(*ledger.WALLET_RAW_COLUMNS)
     month = month or landed.agg(F.max("month")).first()[0]
-    if models.production_version(spark, f"{root}/models") is None:
-        models.train_and_promote(spark, d, root=f"{root}/models")
-    model = TextClassifier.load(spark, f"{root}/models/versions/{models.production_version(spark, f'{root}/models')}")
+    model = TextClassifier.load(spark, f"{root}/models/versions/{models.scoring_version(spark, d, f'{root}/models')}")
 
     rows = (ledger.wallet_month_slice(landed, month=month)
             .withColumns({"eligible": eligible_condition(), "words": F.lower("description")}))

@@ -150,6 +150,12 @@ def select_features(spark: SparkSession, d: str, month: int = DEFAULT_MONTH) ->
     return training.select_features(training.filter_eligible(rows))
 
 
+def features_of_months(spark: SparkSession, d: str, months: list[int]) -> DataFrame:
+    """The model inputs of several months at once, each row with its month."""
+    rows = ledger.wallet_month_slice(_wallet_raw(spark, d), month=months)
+    return training.select_features(training.filter_eligible(rows), extra=["month"])
+
+
 def publish_clustered_ledger(spark: SparkSession, d: str, target: str | None = None,
                              view_name: str = "wallet_ledger") -> DataFrame:
     """Store the ledger partitioned by month, clustered by type and state, as a named view."""

@@ -20,7 +20,7 @@ from ledgerflow.plans import ledgers, training_data
 from ledgerflow.plans.evaluation import append_predictions
 from ledgerflow.plans.text_features import stopword_list
 from ledgerflow.session import apply_job_conf, work_dir
-from ledgerflow.sources.sinks import export_csv, snapshot
+from ledgerflow.sources.sinks import export_csv, snapshot, write_partitions
 from ledgerflow.sources.tables import read_existing
 
 DEFAULT_MONTH = 202603
@@ -249,39 +249,57 @@ def score_descriptions(spark: SparkSession, d: str, month: int = DEFAULT_MONTH,
         F.lit(month).alias("month"), F.lit(model_path).alias("model_fn"))
 
 
-def score_month(spark: SparkSession, d: str, month: int = DEFAULT_MONTH, root: str | None = None,
-                run_id: str | None = None) -> DataFrame:
-    """Score a month with the production model, store predictions, export the input, measure drift."""
-    apply_job_conf(spark)
-    root = root or work_dir(spark, "models")
+def scoring_version(spark: SparkSession, d: str, root: str) -> str:
+    """The production model's version; without one, a model is trained and must win its promotion."""
     version = production_version(spark, root)
     if version is None:
         train_and_promote(spark, d, root=root)
         version = production_version(spark, root)
+    if version is None:
+        raise RuntimeError(f"no model under {root} has been promoted: the last one predicts no category right")
+    return version
+
+
+def score_months(spark: SparkSession, d: str, months: list[int], root: str, run_ids: dict[int, str] | None = None) -> DataFrame:
+    """Score several months with the production model in one pass: ``run_id, month, n_rows`` per month with rows.
+
+    Each month has a run id of its own (by default from month and model version), under which its predictions and drift
+    are stored; scoring a month again replaces them, and its exported input. A text that many months share is scored once.
+    """
+    apply_job_conf(spark)
+    version = scoring_version(spark, d, root)
     model = mdl.TextClassifier.load(spark, f"{root}/versions/{version}")
+    runs = {m: (run_ids or {}).get(m, f"score-{m}-{version}") for m in months}
+    run_of = F.broadcast(spark.createDataFrame(list(runs.items()), "month int, run_id string"))
+    rows = ledgers.features_of_months(spark, d, months).join(run_of, "month").checkpoint()
+    export_csv(rows.drop("run_id"), f"{root}/scoring_input", by=["month"])
+    append_predictions(model.score(rows).withColumn("model_role", F.lit("production")), f"{root}/predictions")
+    stored = spark.read.parquet(f"{root}/predictions").where(F.col("run_id").isin(list(runs.values())))
+
+    base = read_existing(spark, f"{root}/baselines/{version}")
+    if base is not None:
+        keys = ("run_id", "feature")
+        sides = lambda current, features: drift.sides_by(base, current, features, "run_id", list(runs.values()))
+        texts = {c: F.col(c).cast("string") for c in ("type", "started_weekday", "description")}
+        measures = [drift.categorical_drift(sides(rows, texts), keys=keys, n="n"),
+                    drift.numeric_drift(sides(rows, {"amount": F.col("amount").cast("double")}), keys=keys, n="n"),
+                    drift.categorical_drift(sides(stored, {"prediction": F.col("pred_id").cast("string")}), keys=keys, n="n")]
+        found = measures[0].withColumnRenamed("distance", "value")
+        for m in measures[1:]:
+            found = found.union(m)
+        write_partitions(found, f"{root}/drift", ["run_id"])
+    return stored.groupBy("run_id", "month").agg(F.count("*").alias("n_rows"))
+
+
+def score_month(spark: SparkSession, d: str, month: int = DEFAULT_MONTH, root: str | None = None,
+                run_id: str | None = None) -> DataFrame:
+    """Score a month with the production model, store predictions, export the input, measure drift."""
+    root = root or work_dir(spark, "models")
+    version = scoring_version(spark, d, root)
     run_id = run_id or f"score-{month}-{version}"
-    rows = ledgers.select_features(spark, d, month=month).withColumn("month", F.lit(month))
-    export_csv(rows, f"{root}/scoring_input/month={month}")
-    scored = model.score(rows).withColumn("run_id", F.lit(run_id)).withColumn("model_role", F.lit("production"))
-    append_predictions(scored, f"{root}/predictions")
+    score_months(spark, d, [month], root, {month: run_id})
+    labels = spark.read.parquet(f"{root}/versions/{version}/labels").select(
+        F.col("label_id").alias("pred_id"), F.col("label").alias("pred_label"))
     stored = spark.read.parquet(f"{root}/predictions").where(F.col("run_id") == run_id)
-    labels = F.broadcast(model.labels.select(F.col("label_id").alias("pred_id"), F.col("label").alias("pred_label")))
-    out = stored.join(labels, "pred_id", "left").select(
+    return stored.join(F.broadcast(labels), "pred_id", "left").select(
         "tid", "month", "pred_id", "pred_label", "probas", "msp", "margin", "entropy", "run_id")
-    base = read_existing(spark, f"{root}/baselines/{version}")
-    if base is not None:
-        cat = {"type": F.col("type"), "started_weekday": F.col("started_weekday").cast("string"),
-               "description": F.col("description")}
-        measures = drift.categorical_drift(drift.long_sides(base, rows, cat)).select(
-            "feature", F.col("distance").alias("value"), "alert")
-        measures = measures.unionByName(drift.numeric_drift(drift.long_sides(
-            base, rows, {"amount": F.col("amount").cast("double")})).select(
-            "feature", F.col("divergence").alias("value"), "alert"))
-        pred_sides = (base.select(F.lit("base").alias("side"), F.col("pred_id").cast("string").alias("value"))
-                      .unionByName(stored.select(F.lit("current").alias("side"),
-                                                 F.col("pred_id").cast("string").alias("value")))
-                      .withColumn("feature", F.lit("prediction")))
-        measures = measures.unionByName(drift.categorical_drift(pred_sides).select(
-            "feature", F.col("distance").alias("value"), "alert"))
-        measures.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").parquet(f"{root}/drift/{run_id}")
-    return out

@@ -49,9 +49,13 @@ def snapshot(df: DataFrame, root: str, run_id: str) -> DataFrame:
     return spark.read.parquet(root).where(F.col("run_id") == F.lit(run_id))
 
 
-def export_csv(df: DataFrame, path: str, by: list[str] | None = None) -> None:
-    """CSV with a header, optionally one folder per value of ``by``."""
-    writer = df.write.mode("overwrite").option("header", True)
+# What spreadsheets and this library's own scans expect: quotes inside a text are doubled, its blanks are kept.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def export_csv(df: DataFrame, path: str, by: list[str] | None = None, **options) -> None:
+    """CSV with a header; with ``by``, a folder per value, of which only those in ``df`` are replaced."""
+    writer = df.write.mode("overwrite").options(header=True, **CSV_TEXT).options(**options)
     if by:
-        writer = writer.partitionBy(*by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by)
     writer.csv(path)

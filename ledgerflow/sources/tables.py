@@ -19,6 +19,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """One landed table as a stream of its Parquet files, be it a single file or a folder that grows.
+
+    The path is written as a pattern, because a stream takes no plain path of a file.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
+
+
 def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None if nothing was written there; other read errors are raised."""
     try:

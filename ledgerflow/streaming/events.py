@@ -30,23 +30,27 @@ def decode_file_events(messages: DataFrame) -> DataFrame:
                           .when(F.col("object_name").isNull(), F.lit("missing name")))
 
 
+def message_age_us() -> Column:
+    """Microseconds between publish and receipt."""
+    return F.unix_micros(F.col("received_ts")) - F.unix_micros(F.col("publish_ts"))
+
+
 def message_age_s() -> Column:
     """Seconds between publish and receipt, to the microsecond."""
-    return (F.unix_micros(F.col("received_ts")) - F.unix_micros(F.col("publish_ts"))) / F.lit(1_000_000.0)
+    return message_age_us() / F.lit(1_000_000.0)
 
 
 def drop_stale_events(messages: DataFrame, max_age_s: float = MAX_AGE_S) -> DataFrame:
     """Keep messages handled at most ``max_age_s`` after publication (the clock decides, not a watermark)."""
-    age_us = F.unix_micros(F.col("received_ts")) - F.unix_micros(F.col("publish_ts"))
-    kept = messages.where(age_us <= F.lit(int(round(max_age_s * 1_000_000))))
+    kept = messages.where(message_age_us() <= F.lit(int(round(max_age_s * 1_000_000))))
     return kept.select("message_id", "topic", "publish_ts", "received_ts", message_age_s().alias("age_s"))
 
 
 BLANKS = " \t\r\n"       # trimmed from both lines of a marker
 
 
-def parse_month_markers(messages: DataFrame, defaults: dict[str, str] = DEFAULT_SETTINGS) -> DataFrame:
-    """Month line and optional scoring settings of month-completion markers.
+def parse_month_markers(messages: DataFrame, defaults: dict[str, str] = DEFAULT_SETTINGS, keep: list[str] = []) -> DataFrame:
+    """Month line and optional scoring settings of month-completion markers, with the columns ``keep`` passed through.
 
     Line 1 (trimmed) must be six digits. Line 2 (trimmed) is either comma-separated ``k=v``
     pairs, all of which must be well formed or the defaults apply, or a bare region.
@@ -80,4 +84,5 @@ def parse_month_markers(messages: DataFrame, defaults: dict[str, str] = DEFAULT_
         setting("cpu_limit").alias("cpu_limit"),
         setting("memory_limit").alias("memory_limit"),
         F.when(~valid, F.lit("invalid month")).alias("error"),
+        *keep,
     )

@@ -144,7 +144,8 @@ def test_train_and_promote_then_score_month(spark, sf0001, model_root):
     assert stored == len(scored)
     for r in scored:
         assert math.isclose(sum(r["probas"]), 1.0, rel_tol=1e-9)
-    assert spark.read.parquet(f"{root}/drift/month-run").count() > 0
+    assert {r["feature"] for r in spark.read.parquet(f"{root}/drift").where("run_id = 'month-run'").collect()} == {
+        "type", "started_weekday", "description", "amount", "prediction"}
 
 
 def test_wide_deep_history_and_inputs(spark, sf0001, model_root):

@@ -1,8 +1,9 @@
-"""Scans of clean statement CSV folders, partitioned by the folder names.
+"""Scans of clean bank exports: CSV folders whose names carry the partition columns.
 
-Large clean exports do not need the per-file envelope handling of the landing jobs: Spark's CSV
-reader splits them across tasks directly. Each scan declares its schema (no inference pass),
-takes the partition columns from ``key=value`` folders and types them explicitly.
+Clean exports need none of the per-file handling of the landing jobs. A scan declares every column with its type; a
+line with other columns or a value of another type fails it. Texts come back as written, with quotes, separators and
+line breaks inside; CSV can't tell an empty text from a missing one, so both are NULL. As a text may hold line
+breaks, a file is read by one task: exports come as a file per month and account.
 """
 
 from __future__ import annotations
@@ -15,34 +16,29 @@ from ledgerflow.sources.statements import CARD_FIELDS, CARD_MONEY, GIRO_FIELDS,
 MONEY = "decimal(18,2)"
 WALLET_TYPES = {"started": "timestamp_ntz", "completed": "timestamp_ntz", "amount": MONEY, "fee": MONEY,
                 "balance": MONEY}
+LINES = {"header": True, "enforceSchema": False, "quote": '"', "escape": '"', "multiLine": True}
+STRICT = {"mode": "FAILFAST", "columnPruning": False}       # unread columns are checked as well
 
 
-def _schema(fields: list[str], types: dict[str, str]) -> str:
-    return ", ".join(f"{c} {types.get(c, 'string')}" for c in fields)
+def scan_csv(spark: SparkSession, path: str, fields: list[str], types: dict[str, str], folders: dict[str, str],
+             **options) -> DataFrame:
+    """``fields`` (strings unless ``types`` has them) and the columns of ``folders`` of all files below ``path``."""
+    declared = {c: types.get(c, "string") for c in fields} | folders
+    rows = spark.read.schema(", ".join(f"{c} {t}" for c, t in declared.items())).options(**LINES, **STRICT, **options).csv(path)
+    return rows.select(*[F.nullif(c, F.lit("")).alias(c) if t == "string" else F.col(c) for c, t in declared.items()])
 
 
 def scan_wallet_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Wallet downloads: UTF-8, comma separated, one header row, doubled quotes inside fields.
-
-    Partition folders ``month=<YYYYMM>/account=<pocket>`` give ``month int`` and ``account string``.
-    """
-    df = (spark.read.schema(_schema(WALLET_FIELDS, WALLET_TYPES) + ", month int, account string")
-          .option("header", True).option("escape", '"').option("multiLine", False)
-          .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path))
-    return df.select(*WALLET_FIELDS, "month", "account")
+    """Wallet downloads: UTF-8, commas, folders ``month=<YYYYMM>/account=<pocket>``."""
+    return scan_csv(spark, path, WALLET_FIELDS, WALLET_TYPES, {"month": "int", "account": "string"},
+                    timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
 
 
 def scan_card_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Card exports: semicolon separated, Latin-1 by default, partitioned by a ``Monat=<YYYY-MM>`` string."""
-    types = {c: MONEY for c in CARD_MONEY}
-    df = (spark.read.schema(_schema(CARD_FIELDS, types) + ", Monat string")
-          .option("header", True).option("sep", ";").option("encoding", encoding).csv(path))
-    return df.select(*CARD_FIELDS, "Monat")
+    """Card exports: Latin-1 by default, semicolons, folders ``Monat=<YYYY-MM>``."""
+    return scan_csv(spark, path, CARD_FIELDS, {c: MONEY for c in CARD_MONEY}, {"Monat": "string"}, sep=";", encoding=encoding)
 
 
 def scan_giro_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Giro exports: UTF-8, semicolon separated, partitioned by ``month=<YYYYMM>/account=<IBAN>``."""
-    types = {c: MONEY for c in GIRO_MONEY}
-    df = (spark.read.schema(_schema(GIRO_FIELDS, types) + ", month int, account string")
-          .option("header", True).option("sep", ";").csv(path))
-    return df.select(*GIRO_FIELDS, F.col("month").cast("int"), "account")
+    """Giro exports: UTF-8, semicolons, folders ``month=<YYYYMM>/account=<IBAN>``."""
+    return scan_csv(spark, path, GIRO_FIELDS, {c: MONEY for c in GIRO_MONEY}, {"month": "int", "account": "string"}, sep=";")

@@ -1,52 +1,47 @@
-"""Clean CSV scans: tables written as partitioned CSV read back row for row."""
+"""Clean CSV scans: what was written comes back, and a line that doesn't fit fails the load."""
 
 from __future__ import annotations
 
-import tempfile
-from collections import Counter
-
+import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.plans.landing import load_clean_exports
 from ledgerflow.sources import csv_tables as ct
+from ledgerflow.sources.sinks import export_csv
 from ledgerflow.sources.tables import read_table
-
-
-# exports keep padded texts; Spark's CSV writer would trim them by default
-KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-
-def _rows(df):
-    return Counter(tuple(r) for r in df.collect())
-
-
-def test_wallet_round_trip(spark, odd):
-    raw = read_table(spark, odd, "wallet_rows").select(*ct.WALLET_FIELDS, "month", "account")
-    path = tempfile.mkdtemp(prefix="wallet-csv-")
-    (raw.write.mode("overwrite").options(**KEEP_SPACES).option("header", True).option("escape", '"')
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").partitionBy("month", "account").csv(path))
-    back = ct.scan_wallet_csv(spark, path)
-    # CSV has no NULL string distinct from the empty one: compare with empty strings as NULL
-    norm = lambda df: df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                                  if dict(df.dtypes)[c] == "string" else F.col(c) for c in df.columns])
-    assert _rows(norm(back)) == _rows(norm(raw))
-
-
-def test_giro_round_trip(spark, odd):
-    raw = read_table(spark, odd, "giro_rows").select(*ct.GIRO_FIELDS, "month", "account")
-    path = tempfile.mkdtemp(prefix="giro-csv-")
-    raw.write.mode("overwrite").options(**KEEP_SPACES).option("header", True).option("sep", ";").partitionBy("month", "account").csv(path)
-    back = ct.scan_giro_csv(spark, path)
-    norm = lambda df: df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                                  if dict(df.dtypes)[c] == "string" else F.col(c) for c in df.columns])
-    assert _rows(norm(back)) == _rows(norm(raw))
-
-
-def test_card_round_trip_latin1(spark, odd):
-    raw = read_table(spark, odd, "card_rows").select(*ct.CARD_FIELDS, "Monat")
-    path = tempfile.mkdtemp(prefix="card-csv-")
-    (raw.write.mode("overwrite").options(**KEEP_SPACES).option("header", True).option("sep", ";").option("encoding", "ISO-8859-1")
-     .partitionBy("Monat").csv(path))
-    back = ct.scan_card_csv(spark, path)
-    norm = lambda df: df.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
-                                  if dict(df.dtypes)[c] == "string" else F.col(c) for c in df.columns])
-    assert _rows(norm(back)) == _rows(norm(raw))
+from oracle import rows_of_spark
+
+WALLET = ("wallet_rows", ct.scan_wallet_csv, ["month", "account"], {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+GIRO = ("giro_rows", ct.scan_giro_csv, ["month", "account"], {"sep": ";"})
+CARD = ("card_rows", ct.scan_card_csv, ["Monat"], {"sep": ";", "encoding": "ISO-8859-1"})
+# made-up texts with everything that CSV treats specially
+TEXTS = ['say "hi"', '"', '""', 'a;b,c', 'two\nlines', 'dos\r\nlines', 'old\rmac', ' padded ', '\ttab', '\\', 'end\\"', 'é', None, "#x", "\n"]
+
+
+@pytest.mark.parametrize("kind", [WALLET, GIRO, CARD], ids=["wallet", "giro", "card"])
+def test_texts_come_back_exactly(spark, odd, tmp_path, kind):
+    name, scan, keys, options = kind
+    raw = read_table(spark, odd, name)
+    text = {"wallet_rows": "description", "giro_rows": "avisierungstext", "card_rows": "Buchungstext"}[name]
+    special = raw.limit(1).withColumn(text, F.explode(F.array(*map(F.lit, TEXTS))))
+    rows = raw.unionByName(special)
+    export_csv(rows, str(tmp_path), by=keys, **options)
+    back = scan(spark, str(tmp_path))
+    want = rows.select(*[F.nullif(c, F.lit("")).alias(c) if dict(rows.dtypes)[c] == "string" else c for c in back.columns])
+    assert rows_of_spark(back) == rows_of_spark(want)
+
+
+HEADER = "datum;bewegungstyp;avisierungstext;gutschrift;lastschrift;label;kategorie\n"
+
+
+@pytest.mark.parametrize("line", ["01.02.2026;x;y;1.00;;;;more\n", "01.02.2026;x;y\n", "01.02.2026;x;y;ten;;;\n"])
+def test_a_line_that_does_not_fit_fails_the_load(spark, tmp_path, line):
+    folder = tmp_path / "giro" / "month=202602" / "account=CH1"
+    folder.mkdir(parents=True)
+    load = lambda: load_clean_exports(spark, {"giro": str(tmp_path / "giro")}, str(tmp_path / "out"))
+    (folder / "a.csv").write_text(HEADER + "01.02.2026;x;y;1.00;;;\n")
+    assert [r["text"] for r in load().collect()] == ["y"]
+    (folder / "b.csv").write_text(HEADER + "02.02.2026;x;z;1.00;;;\n" + line)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        load()
+    assert [r["text"] for r in spark.read.parquet(str(tmp_path / "out" / "giro")).select(F.col("avisierungstext").alias("text")).collect()] == ["y"]

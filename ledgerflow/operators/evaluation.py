@@ -2,21 +2,20 @@
 
 A *scored set* has one row per scored example with model keys (``run_id``, ``model_role``),
 ``true_id``, ``pred_id``, ``msp`` and ``probas``. All metrics are grouped aggregates per model.
-Curves need running sums over scores sorted from high to low; :func:`prefix_sums` computes them
-without a global sort on one task, by summing per score bucket first and adding bucket offsets.
+Curves need running sums over scores sorted from high to low; :mod:`ledgerflow.operators.ordering`
+computes them slice by slice, so no task sorts a whole curve.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgerflow.functions.scores import true_probability, with_confidence
+from ledgerflow.operators.ordering import SLICE, running_sums, sliced, with_next
 
 MODEL_KEYS = ["run_id", "model_role"]
 GRID_POINTS = 1000          # false-positive grid of the macro ROC curve
-SCORE_BUCKETS = 4096        # score ranges of the bucketed running sums
 LOG_LOSS_EPS = 1e-15
 
 
@@ -26,29 +25,6 @@ def scored_set(scored_rows: DataFrame, split: str = "test") -> DataFrame:
     return with_confidence(rows).withColumnRenamed("true_label_id", "true_id")
 
 
-# ---------------------------------------------------------------- running sums
-
-def prefix_sums(df: DataFrame, keys: list[str], score: str, values: list[str],
-                buckets: int = SCORE_BUCKETS) -> DataFrame:
-    """Add ``cum_<v>``: the sum of ``v`` over rows of the same ``keys`` whose score is >= this one.
-
-    ``df`` holds one row per distinct ``(keys, score)`` with scores in [0, 1]. Rows are summed
-    per score bucket; a window over at most ``buckets`` bucket totals per group gives each
-    bucket's offset, and a window within each (group, bucket) the running sum inside it. No task
-    ever sorts a whole group.
-    """
-    bucket = F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    d = df.withColumn("_bucket", bucket)
-    totals = d.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_bt_{v}") for v in values])
-    before = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_bucket",
-                            *[F.coalesce(F.sum(f"_bt_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values])
-    within = Window.partitionBy(*keys, "_bucket").orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    inner = d.select("*", *[F.sum(v).over(within).alias(f"_in_{v}") for v in values])
-    joined = inner.join(offsets, [*keys, "_bucket"])
-    return joined.select(*df.columns, *[(F.col(f"_off_{v}") + F.col(f"_in_{v}")).alias(f"cum_{v}") for v in values])
-
-
 # ---------------------------------------------------------------- confusion and reports
 
 def class_grid(models: DataFrame, k: int) -> DataFrame:
@@ -122,21 +98,20 @@ def accuracy_gate(scored: DataFrame, threshold: float = 0.88) -> DataFrame:
 
 # ---------------------------------------------------------------- ROC and precision
 
-def score_points(scored: DataFrame, keys: list[str] = MODEL_KEYS) -> DataFrame:
-    """Positive and negative counts per (model, class, distinct score); class -1 pools all classes."""
+def score_points(scored: DataFrame, keys: list[str] = MODEL_KEYS, classes: bool = True, pooled: bool = True) -> DataFrame:
+    """Positive and negative counts per (model, class, distinct score) with their running sums from the highest score on.
+
+    Class -1 pools all classes. Only the curves asked for are built.
+    """
     pairs = scored.select(*keys, "true_id", F.posexplode("probas").alias("class_id", "score"))
     pairs = pairs.withColumn("pos", (F.col("true_id") == F.col("class_id")).cast("long"))
-    per_class = pairs.groupBy(*keys, F.col("class_id").cast("bigint").alias("class_id"), "score").agg(
-        F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg"))
-    pooled = per_class.groupBy(*keys, F.lit(-1).cast("bigint").alias("class_id"), "score").agg(
-        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    # The counts feed the running sums, the totals and the bucket offsets. Writing them once to
-    # the checkpoint folder keeps those branches from each rescanning and re-scoring the input,
-    # and a lost executor recomputes from the written counts.
-    pts = per_class.unionByName(pooled).checkpoint()
-    cum = prefix_sums(pts, [*keys, "class_id"], "score", ["pos", "neg"])
-    totals = pts.groupBy(*keys, "class_id").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, [*keys, "class_id"])
+    kinds = [F.col("class_id").cast("bigint")] * classes + [F.lit(-1).cast("bigint")] * pooled
+    pts = (pairs.withColumn("class_id", F.explode(F.array(*kinds))).groupBy(*keys, "class_id", "score")
+           .agg(F.sum("pos").alias("pos"), F.sum(1 - F.col("pos")).alias("neg")))
+    curve = [*keys, "class_id"]
+    slices = sliced(pts, curve, "score", descending=True)
+    totals = slices.groupBy(*curve).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    return running_sums(slices, curve, "score", ["pos", "neg"], descending=True).join(totals, curve)
 
 
 def roc_auc(scored: DataFrame, keys: list[str] = MODEL_KEYS) -> DataFrame:
@@ -151,7 +126,7 @@ def roc_auc(scored: DataFrame, keys: list[str] = MODEL_KEYS) -> DataFrame:
 
 def average_precision(scored: DataFrame, keys: list[str] = MODEL_KEYS) -> DataFrame:
     """Micro-averaged step-sum average precision per model."""
-    pts = score_points(scored, keys).where(F.col("class_id") == -1)
+    pts = score_points(scored, keys, classes=False)
     precision = F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))
     ap = pts.groupBy(*keys).agg((F.sum(F.col("pos") * precision) / F.first("P")).alias("average_precision"))
     return ap
@@ -161,17 +136,16 @@ def macro_roc(scored: DataFrame, keys: list[str] = MODEL_KEYS, points: int = GRI
     """Mean per-class ROC curve on an even false-positive grid, and its trapezoid area.
 
     Each curve segment emits the grid points it covers (integer arithmetic on counts decides
-    which), so no grid point needs a search over the curve.
+    which), so no grid point needs a search over the curve. A segment may end in the next slice.
     """
     last = points - 1
-    pts = score_points(scored, keys).where((F.col("class_id") >= 0) & (F.col("P") > 0) & (F.col("N") > 0))
-    curve = pts.select(*keys, "class_id", "P", "N", F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp"))
-    origin = pts.select(*keys, "class_id", "P", "N").distinct().select(
-        *keys, "class_id", "P", "N", F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
-    by_fp = (curve.unionByName(origin).groupBy(*keys, "class_id", "P", "N", "fp")
-             .agg(F.min("tp").alias("tmin"), F.max("tp").alias("tmax")))
-    w = Window.partitionBy(*keys, "class_id").orderBy("fp")
-    seg = by_fp.withColumns({"fp_next": F.lead("fp").over(w), "tmin_next": F.lead("tmin").over(w)})
+    curve = [*keys, "class_id", "P", "N"]
+    pts = score_points(scored, keys, pooled=False).where((F.col("P") > 0) & (F.col("N") > 0))
+    none = F.lit(0).cast("long")
+    origin = pts.groupBy(*curve).agg(F.min(SLICE).alias(SLICE)).select(*curve, SLICE, none.alias("fp"), none.alias("tp"))
+    by_fp = (pts.select(*curve, SLICE, F.col("cum_neg").alias("fp"), F.col("cum_pos").alias("tp")).unionByName(origin)
+             .groupBy(*curve, "fp").agg(F.min("tp").alias("tmin"), F.max("tp").alias("tmax"), F.min(SLICE).alias(SLICE)))
+    seg = with_next(by_fp, curve, "fp", ["fp", "tmin"]).withColumnsRenamed({"next_fp": "fp_next", "next_tmin": "tmin_next"})
     j_lo = F.floor((F.col("fp") * last + F.col("N") - 1) / F.col("N")).cast("int")
     j_hi = F.when(F.col("fp_next").isNull(), F.lit(points)).otherwise(
         F.floor((F.col("fp_next") * last + F.col("N") - 1) / F.col("N")).cast("int"))
@@ -211,7 +185,8 @@ def threshold_sweep(scored: DataFrame, k: int, keys: list[str] = MODEL_KEYS) ->
     events = (by_pred.unionByName(by_true).unionByName(slots)
               .groupBy(*keys, "class_id", "msp").agg(F.sum("tp").alias("tp"), F.sum("fp").alias("fp"),
                                                      F.sum("fn").alias("fn")))
-    cum = prefix_sums(events, [*keys, "class_id"], "msp", ["tp", "fp", "fn"])
+    curve = [*keys, "class_id"]
+    cum = running_sums(sliced(events, curve, "msp", descending=True), curve, "msp", ["tp", "fp", "fn"], descending=True)
     in_k = (F.col("class_id") >= 0) & (F.col("class_id") < k)
     f1_c = _ratio(2 * F.col("cum_tp"), 2 * F.col("cum_tp") + F.col("cum_fp") + F.col("cum_fn"))
     at = (cum.groupBy(*keys, "msp").agg(F.sum("cum_tp").alias("tp"), F.sum("cum_fp").alias("fp"),

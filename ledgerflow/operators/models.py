@@ -18,12 +18,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.scores import with_confidence
 from ledgerflow.functions.text import ngram_terms, word_tokens
 from ledgerflow.operators import features as feats
+from ledgerflow.operators.ordering import numbered
 from ledgerflow.operators.text import without_stopwords
 
 MAX_ITER = 1000
@@ -71,11 +72,8 @@ class TextVectorizer:
         terms = per_text.select("rows", F.explode(F.array_distinct(self.terms(F.col(text)))).alias("term"))
         self.n_train = train.count()
         dfs = terms.groupBy("term").agg(F.sum("rows").alias("df"))
-        # The fitted model holds a weight per term and class on one machine, so numbering the terms there is no
-        # tighter bound.
-        number = F.row_number().over(Window.orderBy("term")) - 1
-        self.idf = dfs.select("term", (F.log((1.0 + F.lit(self.n_train)) / (1.0 + F.col("df"))) + 1.0).alias("idf"),
-                              number.alias("index")).checkpoint()
+        idf = dfs.select("term", (F.log((1.0 + F.lit(self.n_train)) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+        self.idf = numbered(idf, "term", "index").checkpoint()
         self.size = max(1, self.idf.count())
         return self
 

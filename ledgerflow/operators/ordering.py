@@ -60,21 +60,21 @@ def numbered(df: DataFrame, order: str, name: str) -> DataFrame:
     return ranked.select(*df.columns, (F.col("cum__one") - 1).alias(name))
 
 
-def quantiles(df: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
-    """Exact quantiles per group of ``keys``, named by ``shares``, interpolated linearly between neighbouring values.
+def value_slices(df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Slices of the distinct values per group of ``keys`` with their counts ``n``; missing values don't count."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("n"))
+    return sliced(counts, keys, value)
 
-    Missing values don't count; groups of nothing else have no row.
-    """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    ranked = running_sums(sliced(counts, keys, value), keys, value, ["_n"])
-    totals = counts.groupBy(*keys).agg(F.sum("_n").alias("_total"))
-    last = F.col("cum__n") - 1                        # ranks from 0; equal values fill those from ``first`` to ``last``
-    first = F.col("cum__n") - F.col("_n")
+
+def quantiles(slices: DataFrame, keys: list[str], value: str, shares: dict[str, float]) -> DataFrame:
+    """Exact quantiles per group of :func:`value_slices`, named by ``shares``, interpolated between neighbouring values."""
+    ranked = running_sums(slices, keys, value, ["n"])
+    totals = slices.groupBy(*keys).agg(F.sum("n").alias("_total"))
+    first, last = F.col("cum_n") - F.col("n"), F.col("cum_n") - 1       # ranks from 0 that equal values fill
     picked = []
     for name, share in shares.items():
         place = F.lit(share) * (F.col("_total") - 1)
         at = lambda rank: F.max(F.when((first <= rank) & (rank <= last), F.col(value)))
         low, high = at(F.floor(place)), at(F.ceil(place))
-        part = F.max(place - F.floor(place))
-        picked.append((low + (high - low) * part).alias(name))
-    return ranked.join(F.broadcast(totals), keys).groupBy(*keys).agg(*picked)
+        picked.append((low + (high - low) * F.max(place - F.floor(place))).alias(name))
+    return ranked.join(totals, keys).groupBy(*keys).agg(*picked)

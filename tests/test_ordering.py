@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.ordering import SLICE, numbered, quantiles, running_sums, sliced, with_next
+from ledgerflow.operators.ordering import SLICE, numbered, quantiles, running_sums, sliced, value_slices, with_next
 
 
 @pytest.fixture(autouse=True)
@@ -49,7 +49,7 @@ def test_quantiles_are_exact(spark):
     rng = np.random.default_rng(9)
     rows = [("hot", float(v)) for v in rng.integers(0, 300, 5001)] + [("one", 4.5), ("two", 1.0), ("two", 2.0), ("none", None), ("two", None)]
     df = spark.createDataFrame(rows, "k string, v double").repartition(5)
-    got = {r["k"]: r[1:] for r in quantiles(df, ["k"], "v", {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.973, "e": 1.0}).collect()}
+    got = {r["k"]: r[1:] for r in quantiles(value_slices(df, ["k"], "v"), ["k"], "v", {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.973, "e": 1.0}).collect()}
     for k in ("hot", "one", "two"):
         assert got.pop(k) == pytest.approx(np.quantile([v for j, v in rows if j == k and v is not None], [0, 0.25, 0.5, 0.973, 1]))
     assert not got

@@ -184,20 +184,24 @@ def apply_ngram_ids(docs: DataFrame, vocabulary: DataFrame, text: str = "descrip
     return out.unionByName(empty)
 
 
+def mean_vectors(df: DataFrame, key: str, vector: str, dim: int) -> DataFrame:
+    """``(key, vector)``: the component-wise mean of the ``dim`` values of each group's vectors.
+
+    The partial aggregate holds whole vectors, so a task sends one row per group, not one per component.
+    """
+    return df.groupBy(key).agg(F.array(*[F.avg(F.col(vector)[i]) for i in range(dim)]).alias(vector))
+
+
 def mean_embedding(docs: DataFrame, vectors: DataFrame, text: str = "description") -> DataFrame:
     """Component-wise mean of the vectors of a text's known tokens (repeats counted), else zeros.
 
-    ``vectors`` is ``(token, vector array<double>)``. Tokens are joined to their vectors and the
-    mean is a grouped sum per text, so vocabulary size never limits a task.
+    ``vectors`` is ``(token, vector array<double>)``. Tokens are joined to their vectors and averaged per text, so
+    vocabulary size never limits a task.
     """
     dim = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
     distinct_docs = docs.select(text).distinct().where(F.col(text).isNotNull())
     toks = distinct_docs.select(text, F.explode(whitespace_tokens(F.col(text))).alias("token"))
-    hits = toks.join(vectors, "token").select(text, F.posexplode("vector").alias("i", "v"))
-    sums = hits.groupBy(text, "i").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"))
-    means = (sums.groupBy(text).agg(F.sort_array(F.collect_list(F.struct("i", (F.col("s") / F.col("n")).alias("m"))))
-                                    .alias("p"))
-             .select(text, F.col("p.m").alias("vector")))
+    means = mean_vectors(toks.join(vectors, "token"), text, "vector", dim)
     zeros = (distinct_docs.join(means, text, "left_anti")
              .select(text, F.array_repeat(F.lit(0.0), F.lit(dim)).alias("vector")))
     return means.unionByName(zeros)

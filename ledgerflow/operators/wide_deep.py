@@ -25,8 +25,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.text import ngram_terms, standardized_tokens
 from ledgerflow.operators import features as feats
-from ledgerflow.operators.text import apply_ngram_ids, ngram_vocabulary
+from ledgerflow.operators.text import apply_ngram_ids, mean_vectors, ngram_vocabulary
+from ledgerflow.sources.tables import sized_broadcast
 
 Z_COLUMNS = ["started_year", "first_started_year", "log_amount", "is_credit"]
 CYCLICAL_NAMES = [f"{c}_{f}" for c in feats.CYCLICAL for f in ("sin", "cos")]
@@ -110,6 +112,38 @@ class FeatureSpace:
                    meta["sizes"])
 
 
+UNKNOWN = "[UNK]"
+
+
+def assemble_named(training: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The 55 deep inputs per training row, with learned vectors looked up by name: ``tid, split_set, label_id, features``.
+
+    ``vectors`` (``name, vector``) is what a trained model stores: ``text/<term>``, ``type/<type>`` and ``currency/<code>``,
+    each kind with an entry ``[UNK]`` for everything else. Order of the inputs: four z-scores (statistics of the
+    training split), twelve cyclical values, the mean vector of the description's words and three-word runs, the type's and the
+    currency's vector. Missing numbers count as 0, a description without words as zeros.
+
+    A text is looked up once, however many rows have it. The table of vectors is as large as the model's vocabulary.
+    """
+    named = sized_broadcast(vectors.select("name", "vector"))
+    unknown = {kind: next(iter(r["vector"] for r in vectors.where(F.col("name") == f"{kind}/{UNKNOWN}").collect()), [0.0] * dim)
+               for kind, dim in (("text", TEXT_DIM), ("type", TYPE_DIM), ("currency", CURRENCY_DIM))}
+
+    def looked_up(df: DataFrame, kind: str, key: str) -> DataFrame:
+        of = named.select(F.col("name").alias("_name"), F.col("vector").alias(f"{kind}_vector"))
+        known = df.join(of, F.concat(F.lit(f"{kind}/"), key) == F.col("_name"), "left").drop("_name")
+        return known.withColumn(f"{kind}_vector", F.coalesce(f"{kind}_vector", F.array(*map(F.lit, unknown[kind]))))
+
+    terms = (training.select("description").distinct()
+             .select("description", F.explode(ngram_terms(standardized_tokens(F.col("description")), (1, 3))).alias("term")))
+    pooled = mean_vectors(looked_up(terms, "text", "term"), "description", "text_vector", TEXT_DIM)
+    rows = feats.standardize(feats.amount_features(training), Z_COLUMNS).select("*", *feats.cyclical_columns())
+    rows = looked_up(looked_up(rows.join(pooled, "description", "left"), "type", "type"), "currency", "currency")
+    numbers = F.array(*[F.coalesce(c, F.lit(0.0)) for c in [f"{z}_z" for z in Z_COLUMNS] + CYCLICAL_NAMES])
+    return rows.select("tid", "split_set", "label_id", F.concat(
+        numbers, F.coalesce("text_vector", F.array_repeat(F.lit(0.0), TEXT_DIM)), "type_vector", "currency_vector").alias("features"))
+
+
 def assemble(inputs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
     """The 55 deep inputs per row: 16 numbers, pooled text vector and the type and currency vectors.
 
@@ -117,16 +151,12 @@ def assemble(inputs: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
     joined on the ids, and the mean over non-padding ids is computed once per distinct id sequence.
     """
     seqs = inputs.select("ids").distinct()
-    text = seqs.select("ids", F.posexplode("ids").alias("pos", "id")).where(F.col("id") != 0)
+    text = seqs.select("ids", F.explode("ids").alias("id")).where(F.col("id") != 0)
     spark = inputs.sparkSession
     # the n-gram table has at most MAX_TOKENS rows, a bounded broadcast
     table = spark.createDataFrame([(int(i), [float(x) for x in v]) for i, v in enumerate(weights["E_text"])],
                                   "id bigint, v array<double>")
-    pooled = (text.join(F.broadcast(table), "id")
-              .select("ids", "pos", F.posexplode("v").alias("k", "x"))
-              .groupBy("ids", "k").agg(F.avg("x").alias("x"))
-              .groupBy("ids").agg(F.sort_array(F.collect_list(F.struct("k", "x"))).alias("p"))
-              .select("ids", F.col("p.x").alias("text_vec")))
+    pooled = mean_vectors(text.join(F.broadcast(table), "id"), "ids", "v", TEXT_DIM).withColumnRenamed("v", "text_vec")
 
     def lookup(col: str, table: np.ndarray) -> Column:
         rows = F.array(*[F.array(*[F.lit(float(x)) for x in r]) for r in table])
@@ -218,7 +248,16 @@ def softmax(logits):
     return e / e.sum(axis=1, keepdims=True)
 
 
+def row_gradient(ids: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table rows that a batch uses and the gradient of each, from one part per use."""
+    rows, at = np.unique(ids, return_inverse=True)
+    sums = np.zeros((len(rows), parts.shape[1]))
+    np.add.at(sums, at, parts)
+    return rows, sums
+
+
 def loss_and_grads(w, batch, y, rng):
+    """Mean loss and gradients: arrays for the layers, :func:`row_gradient` pairs for the looked-up tables."""
     logits, (x, a1, h1, mask, a2, h2, pr, pc, pw, t, c, x_cross) = forward(w, batch, True, rng)
     p = softmax(logits)
     n = len(y)
@@ -227,9 +266,7 @@ def loss_and_grads(w, batch, y, rng):
     d[np.arange(n), y] -= 1
     d /= n
     g = {"W3": h2.T @ d, "b3": d.sum(0)}
-    g_wide = np.zeros_like(w["W_wide"])
-    np.add.at(g_wide, x_cross, d)
-    g["W_wide"] = g_wide
+    g["W_wide"] = row_gradient(x_cross, d)
     dh2 = d @ w["W3"].T * (a2 > 0)
     g["W2"], g["b2"] = h1.T @ dh2, dh2.sum(0)
     dh1 = dh2 @ w["W2"].T * mask * (a1 > 0)
@@ -237,21 +274,18 @@ def loss_and_grads(w, batch, y, rng):
     dx = dh1 @ w["W1"].T
     n_num = batch[0].shape[1]
     d_pool = dx[:, n_num:n_num + TEXT_DIM]
-    g_text = np.zeros_like(w["E_text"])
-    if len(pr):
-        np.add.at(g_text, pc, d_pool[pr] * pw[:, None])
-    g["E_text"] = g_text
-    g_type = np.zeros_like(w["E_type"])
-    np.add.at(g_type, t, dx[:, n_num + TEXT_DIM:n_num + TEXT_DIM + TYPE_DIM])
-    g["E_type"] = g_type
-    g_cur = np.zeros_like(w["E_cur"])
-    np.add.at(g_cur, c, dx[:, n_num + TEXT_DIM + TYPE_DIM:])
-    g["E_cur"] = g_cur
+    g["E_text"] = row_gradient(pc, d_pool[pr] * pw[:, None])
+    g["E_type"] = row_gradient(t, dx[:, n_num + TEXT_DIM:n_num + TEXT_DIM + TYPE_DIM])
+    g["E_cur"] = row_gradient(c, dx[:, n_num + TEXT_DIM + TYPE_DIM:])
     return loss, g
 
 
 def adam_epoch(state: dict, pdf: pd.DataFrame, params: Params, seed: int) -> dict:
-    """One pass of shuffled Adam mini-batches over a batch of a worker's rows; returns the new state."""
+    """One pass of shuffled Adam mini-batches over a batch of a worker's rows; returns the new state.
+
+    Of a looked-up table, a step touches only the rows that its mini-batch uses, moments included, so its cost
+    doesn't depend on the size of the vocabulary.
+    """
     w = {k[2:]: v.copy() for k, v in state.items() if k.startswith("w:")}
     m = {k[2:]: v.copy() for k, v in state.items() if k.startswith("m:")}
     v2 = {k[2:]: v.copy() for k, v in state.items() if k.startswith("v:")}
@@ -267,11 +301,10 @@ def adam_epoch(state: dict, pdf: pd.DataFrame, params: Params, seed: int) -> dic
         _, g = loss_and_grads(w, batch, y_all[idx], rng)
         step += 1
         for k in w:
-            m[k] = b1 * m[k] + (1 - b1) * g[k]
-            v2[k] = b2 * v2[k] + (1 - b2) * g[k] ** 2
-            mh = m[k] / (1 - b1 ** step)
-            vh = v2[k] / (1 - b2 ** step)
-            w[k] -= lr * mh / (np.sqrt(vh) + eps)
+            rows, grad = g[k] if isinstance(g[k], tuple) else (slice(None), g[k])
+            m[k][rows] = b1 * m[k][rows] + (1 - b1) * grad
+            v2[k][rows] = b2 * v2[k][rows] + (1 - b2) * grad ** 2
+            w[k][rows] -= lr * (m[k][rows] / (1 - b1 ** step)) / (np.sqrt(v2[k][rows] / (1 - b2 ** step)) + eps)
     out = {f"w:{k}": a for k, a in w.items()}
     out.update({f"m:{k}": a for k, a in m.items()})
     out.update({f"v:{k}": a for k, a in v2.items()})
@@ -323,6 +356,8 @@ def evaluate(rows: DataFrame, weights: dict, by: str = "split_set") -> dict:
 def train(inputs: DataFrame, sizes: dict, params: Params) -> tuple[dict, list[tuple]]:
     """Fit on the 'train' rows with early stopping on 'validation'; return best weights and history.
 
+    Without validation rows the loss on the training rows decides.
+
     History rows are ``(epoch, loss, accuracy, val_loss, val_accuracy, best)``.
     """
     spark = inputs.sparkSession
@@ -361,9 +396,10 @@ def train(inputs: DataFrame, sizes: dict, params: Params) -> tuple[dict, list[tu
         m = evaluate(eval_rows, weights)
         loss, acc, _ = m.get("train", (float("nan"), float("nan"), 0))
         val_loss, val_acc, _ = m.get("validation", (float("nan"), float("nan"), 0))
-        improved = val_loss < best_loss
+        watched = val_loss if "validation" in m else loss
+        improved = watched < best_loss
         if improved:
-            best_loss, best, wait = val_loss, weights, 0
+            best_loss, best, wait = watched, weights, 0
         else:
             wait += 1
         history.append([epoch, float(loss), float(acc), float(val_loss), float(val_acc), improved])

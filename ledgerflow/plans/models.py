@@ -21,7 +21,7 @@ from ledgerflow.plans.evaluation import append_predictions
 from ledgerflow.plans.text_features import stopword_list
 from ledgerflow.session import apply_job_conf, work_dir
 from ledgerflow.sources.sinks import export_csv, snapshot, write_partitions
-from ledgerflow.sources.tables import read_existing
+from ledgerflow.sources.tables import read_existing, read_table
 
 DEFAULT_MONTH = 202603
 
@@ -153,17 +153,15 @@ def train_wide_deep(spark: SparkSession, d: str, root: str | None = None) -> Dat
 
 
 def assemble_features(spark: SparkSession, d: str, model_path: str | None = None) -> DataFrame:
-    """The 55 deep-model inputs per training row, with the learned vectors of a wide-and-deep model.
+    """The 55 deep-model inputs per training row.
 
-    Without ``model_path`` a model is trained first, so the category and n-gram vectors are the
-    learned ones.
+    The learned vectors come from the table ``learned_vectors``, or from a wide-and-deep model stored at ``model_path``.
     """
     apply_job_conf(spark)
+    training = training_data.build_training_set(spark, d)
     if model_path is None:
-        model_path = work_dir(spark, "wide_deep")
-        fit_wide_deep(spark, d, model_path)
+        return wd.assemble_named(training, read_table(spark, d, "learned_vectors"))
     model = wd.WideDeepModel.load(spark, model_path)
-    training = training_data.build_training_set(spark, d)
     return wd.assemble(model.space.inputs(training), model.weights)
 
 

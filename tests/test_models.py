@@ -5,10 +5,13 @@ from __future__ import annotations
 import math
 import tempfile
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import models as mdl
+from ledgerflow.operators import wide_deep as wd
 from ledgerflow.plans import ledgers, models as M, training_data
 from ledgerflow.sources.tables import read_existing
 
@@ -149,7 +152,6 @@ def test_train_and_promote_then_score_month(spark, sf0001, model_root):
 
 
 def test_wide_deep_history_and_inputs(spark, sf0001, model_root):
-    from ledgerflow.operators import wide_deep as wd
     root = f"{model_root}/wide_deep"
     history = M.train_wide_deep(spark, sf0001, root=root).orderBy("epoch").collect()
     assert [r["epoch"] for r in history] == list(range(1, len(history) + 1))
@@ -170,9 +172,6 @@ def test_wide_deep_history_and_inputs(spark, sf0001, model_root):
 
 
 def test_wide_deep_gradients_match_finite_differences():
-    import numpy as np
-    import pandas as pd
-    from ledgerflow.operators import wide_deep as wd
     sizes = {"text": 20, "type": 4, "currency": 2, "cross": 11}
     w = wd.init_weights(sizes, 5, seed=1)
     rng = np.random.default_rng(3)
@@ -188,6 +187,11 @@ def test_wide_deep_gradients_match_finite_differences():
             return np.ones(shape)
 
     _, grads = wd.loss_and_grads(w, batch, y, NoDrop())
+    for name, grad in grads.items():
+        if isinstance(grad, tuple):         # the used rows of a table and their gradients; all others have none
+            rows, parts = grad
+            grads[name] = np.zeros_like(w[name])
+            grads[name][rows] = parts
     eps = 1e-6
     for name in ["W1", "W3", "E_text", "E_type", "W_wide"]:
         idx = tuple(np.argwhere(np.abs(grads[name]) > 0)[0])
@@ -197,3 +201,33 @@ def test_wide_deep_gradients_match_finite_differences():
         lp, _ = wd.loss_and_grads(plus, batch, y, NoDrop())
         lm, _ = wd.loss_and_grads(minus, batch, y, NoDrop())
         assert grads[name][idx] == pytest.approx((lp - lm) / (2 * eps), rel=1e-4, abs=1e-8)
+
+
+def test_assembled_inputs_of_a_row(spark):
+    # made-up rows and vectors whose inputs are worked out by hand
+    vector = lambda first, n: [float(first)] + [0.5] * (n - 1)
+    vectors = spark.createDataFrame(
+        [("text/[UNK]", vector(1, 32)), ("text/rent", vector(3, 32)), ("text/rent for may", vector(8, 32)), ("type/[UNK]", vector(5, 4)),
+         ("type/TRANSFER", vector(6, 4)), ("currency/[UNK]", vector(7, 3)), ("currency/CHF", vector(9, 3))], "name string, vector array<double>")
+    row = lambda tid, split, year, amount, text, kind, currency: (tid, split, 0, kind, year, 4, 1, 0, year, 1, 1, 6, text, amount, currency)
+    rows = spark.createDataFrame(
+        [row(1, "train", 2024, 0.0, "Rent, for MAY", "TRANSFER", "CHF"), row(2, "train", 2026, -1.0, None, None, None),
+         row(3, "test", 2027, None, "?!", "OTHER", "XXX")],
+        "tid bigint, split_set string, label_id bigint, type string, started_year int, started_month int, started_day int, started_weekday int, "
+        "first_started_year int, first_started_month int, first_started_day int, first_started_weekday int, description string, amount double, currency string")
+    got = {r["tid"]: r["features"] for r in wd.assemble_named(rows, vectors).collect()}
+    sunday = [math.sin(12 / 7 * math.pi), math.cos(12 / 7 * math.pi)]
+    dates = [1.0, 0.0] + [0.0, 1.0] * 2 + [0.0, 1.0] * 2 + sunday       # April, the 1st, Monday; January, the 1st, Sunday
+    words = [(3 + 1 + 1 + 8) / 4] + [0.5] * 31                          # rent, for, may, and the run of all three
+    assert got[1] == pytest.approx([-1, -1, -1, 1] + dates + words + vector(6, 4) + vector(9, 3))
+    assert got[2] == pytest.approx([1, 1, 1, -1] + dates + [0] * 32 + vector(5, 4) + vector(7, 3))
+    assert got[3] == pytest.approx([2, 2, 0, 0] + dates + [0] * 32 + vector(5, 4) + vector(7, 3))
+
+
+def test_training_without_validation_rows(spark):
+    # made-up inputs of two classes that the type tells apart
+    rows = [(i, "train", i % 2, [0.1] * 16, [2 + i % 3], i % 2, 0, i % 5) for i in range(40)]
+    inputs = spark.createDataFrame(rows, wd.INPUT_SCHEMA)
+    weights, history = wd.train(inputs, {"text": 6, "type": 2, "currency": 1, "cross": 5}, wd.Params(classes=2, epochs=3, workers=1, learning_rate=0.01))
+    assert len(history) == 3 and sum(h[5] for h in history) == 1 and history[-1][1] < history[0][1]
+    assert all(np.isfinite(w).all() for w in weights.values())

@@ -16,46 +16,84 @@ from ledgerflow.sources.sinks import export_csv, write_partitions
 from ledgerflow.sources.tables import read_existing, read_table
 
 MONEY = "decimal(18,2)"
+WALLET_LEDGER = ("tid bigint, type string, product string, started timestamp_ntz, completed timestamp_ntz, description string, "
+                 "amount decimal(18,2), fee decimal(18,2), currency string, state string, balance decimal(18,2), month int, "
+                 "account string, first_started timestamp_ntz")
 
 
 # ---------------------------------------------------------------- stored ledger
 
+FIRST_SEEN = "description string, first_started timestamp_ntz, n_rows bigint, until int, slot int"
+
+
+def stored_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger stored under ``root``; empty if there is none yet."""
+    path = f"{root}/ledger"
+    if read_existing(spark, path, schema=WALLET_LEDGER) is None:
+        return spark.createDataFrame([], WALLET_LEDGER)
+    return spark.read.schema(WALLET_LEDGER).parquet(path).select(*ledger.WALLET_LEDGER_COLUMNS)
+
+
+def store_first_seen(state: DataFrame, root: str, until: int, slot: int) -> None:
+    """Store the first-seen table over all months up to ``until``, in place of what its slot held.
+
+    There are two slots, so the table before the latest month and the one after it are at hand, whatever the number of months.
+    """
+    write_partitions(state.withColumns({"until": F.lit(until), "slot": F.lit(slot)}), f"{root}/first_seen", ["slot"])
+
+
 def start_ledger(raw: DataFrame, root: str, month: int) -> None:
     """Store the ledger of all months before ``month`` and its first-seen table under ``root``."""
     history = raw.where(F.col("month") < month)
     write_partitions(ledger.wallet_ledger(history), f"{root}/ledger", ["month"])
-    states = ledger.description_first_seen(history).withColumn("old", F.lit(None).cast("timestamp_ntz"))
-    write_partitions(states.withColumn("until", F.lit(month - 1)), f"{root}/first_seen", ["until"])
+    store_first_seen(ledger.description_first_seen(history), root, month - 1, 0)
+
+
+def first_seen_slot(spark: SparkSession, root: str, month: int) -> int | None:
+    """The slot whose first-seen table covers exactly the stored months before ``month``, if one does."""
+    states = read_existing(spark, f"{root}/first_seen", schema=FIRST_SEEN)
+    if states is None:
+        return None
+    covered = {r["slot"]: r["until"] for r in states.where(F.col("until") < month).groupBy("slot").agg(F.max("until").alias("until")).collect()}
+    newest = max(covered, key=covered.get, default=None)
+    between = (F.col("month") > covered.get(newest, 0)) & (F.col("month") < month)
+    return newest if stored_ledger(spark, root).where(between).isEmpty() else None
 
 
 def first_seen_before(spark: SparkSession, root: str, month: int) -> DataFrame:
-    """The stored first-seen table as it was before ``month`` was added."""
-    states = spark.read.parquet(f"{root}/first_seen").where(F.col("until") < month)
-    last = states.agg(F.max("until")).first()[0]
-    return states.where(F.col("until") == F.lit(last)).drop("until", "old")
+    """First sightings and row counts over the stored months before ``month``; from the ledger if no slot has them."""
+    slot = first_seen_slot(spark, root, month)
+    if slot is None:
+        past = stored_ledger(spark, root).where(F.col("month") < month)
+        return past.groupBy("description").agg(F.min("started").alias("first_started"), F.count("*").alias("n_rows"))
+    return spark.read.schema(FIRST_SEEN).parquet(f"{root}/first_seen").where(F.col("slot") == slot).drop("until", "slot")
 
 
 def add_month(raw: DataFrame, root: str, month: int) -> DataFrame:
     """Add a month of raw wallet rows to the ledger stored under ``root``; return its rows, new descriptions marked.
 
-    Past months are read only where the new one holds an earlier sighting of a description; those are corrected.
-    The first-seen table keeps one state per month added, so adding a month again starts from the same state and
-    gives the same tables. Months are added in order.
+    Past months are read only where the new one holds an earlier sighting of a description; those are corrected. Adding the
+    latest month again gives the same tables. An older month can be added again as well; as later months may owe their first
+    sightings to it, add them again after it.
     """
     spark = raw.sparkSession
     rows = raw.where(F.col("month") == month)
+    slot = first_seen_slot(spark, root, month)
     before = first_seen_before(spark, root, month)
-    states = (before.withColumn("old", F.col("first_started"))
+    if slot is None:
+        before = before.checkpoint()
+        store_first_seen(before, root, month - 1, slot := 0)
+    states = (before.withColumn("old", F.col("first_started")).withColumn("known", F.lit(True))
               .unionByName(ledger.description_first_seen(rows), allowMissingColumns=True)
               .groupBy("description").agg(F.min("first_started").alias("first_started"), F.sum("n_rows").alias("n_rows"),
-                                          F.max("old").alias("old")))
-    write_partitions(states.withColumn("until", F.lit(month)), f"{root}/first_seen", ["until"])
-    now = spark.read.parquet(f"{root}/first_seen").where(F.col("until") == month)
+                                          F.max("old").alias("old"), F.max("known").isNull().alias("is_new")))
+    now = states.checkpoint()
+    store_first_seen(now.drop("old", "is_new"), root, month, 1 - slot)
 
     added = ledger.attach_first_seen(ledger.wallet_rows(rows), now).select(*ledger.WALLET_LEDGER_COLUMNS)
     write_partitions(added, f"{root}/ledger", ["month"])
 
-    stored = spark.read.parquet(f"{root}/ledger").select(*ledger.WALLET_LEDGER_COLUMNS)
+    stored = stored_ledger(spark, root)
     earlier = now.where("first_started < old").select(F.col("description").alias("_d"), F.col("first_started").alias("_f"))
     past = stored.where(F.col("month") < month)
     same = F.col("description").eqNullSafe(F.col("_d"))
@@ -65,8 +103,7 @@ def add_month(raw: DataFrame, root: str, month: int) -> DataFrame:
                   .withColumn("first_started", F.coalesce("_f", "first_started")).select(*ledger.WALLET_LEDGER_COLUMNS))
         write_partitions(mended.checkpoint(), f"{root}/ledger", ["month"])
 
-    known = now.select(F.col("description").alias("_d"), F.col("old").isNull().alias("is_new"))
-    return (stored.where(F.col("month") == month).join(known, same, "left")
+    return (stored.where(F.col("month") == month).join(now.select(F.col("description").alias("_d"), "is_new"), same, "left")
             .select("tid", "type", "started", "description", "amount", "currency", "month", "account", "first_started",
                     "is_new"))
 
@@ -76,7 +113,7 @@ def add_ledger_month(spark: SparkSession, d: str, month: int = ledgers.DEFAULT_M
     apply_job_conf(spark)
     root = root or work_dir(spark, "stored_ledger")
     raw = read_table(spark, d, "wallet_rows")
-    if read_existing(spark, f"{root}/first_seen") is None:
+    if read_existing(spark, f"{root}/ledger", schema=WALLET_LEDGER) is None:
         start_ledger(raw, root, month)
     return add_month(raw, root, month)
 

@@ -30,10 +30,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str, m
     return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None if nothing was written there; other read errors are raised."""
+def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; other read errors are raised.
+
+    A table that may be empty needs its ``schema``: a partitioned one without rows has no file to tell it.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        return spark.read.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.operators import ledger, training
 from ledgerflow.plans import closing as C
@@ -37,16 +38,25 @@ def test_stored_ledger_equals_a_new_one(spark, tmp_path):
         "amount decimal(18,2), fee decimal(18,2), currency string, state string, balance decimal(18,2), month int, "
         "account string")
     root = str(tmp_path / "stored")
-    C.start_ledger(raw, root, 202602)
+
+    def check(month):
+        until = raw.where(F.col("month") <= month)
+        assert rows_of_spark(C.stored_ledger(spark, root)) == rows_of_spark(ledger.wallet_ledger(until))
+        assert rows_of_spark(C.first_seen_before(spark, root, month + 1)) == rows_of_spark(ledger.description_first_seen(until))
+        assert len(list((tmp_path / "stored" / "first_seen").glob("slot=*"))) <= 2
+
+    assert all(r["is_new"] for r in C.add_month(raw, root, 202601).collect())       # the first month needs no history
+    check(202601)
     for _ in range(2):      # adding a month again changes nothing
         added = C.add_month(raw, root, 202602).collect()
         assert sorted((r["description"] or "", r["is_new"]) for r in added) == [
             ("", False), ("a", False), ("b", False), ("b", False), ("c", True)]
-        until = raw.where("month <= 202602")
-        stored = spark.read.parquet(f"{root}/ledger").select(*ledger.WALLET_LEDGER_COLUMNS)
-        assert rows_of_spark(stored) == rows_of_spark(ledger.wallet_ledger(until))
-        assert rows_of_spark(C.first_seen_before(spark, root, 202603)) == rows_of_spark(
-            ledger.description_first_seen(until))
+        check(202602)
+    C.add_month(raw, root, 202603)
+    check(202603)
+    for month in (202601, 202602, 202603):      # from an older month on again
+        C.add_month(raw, root, month)
+    check(202603)
 
 
 def test_newest_statements_are_those_landed(spark, sf001):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerflow.functions.hashing import bucket_hash
+from ledgerflow.sources.tables import sized_broadcast
 
 # Calendar features: column -> (period, offset); sin/cos of 2*pi*(x - offset)/period.
 CYCLICAL = {"started_month": (12, 1), "started_day": (31, 1), "started_weekday": (7, 0),
@@ -77,7 +78,7 @@ def category_vocabulary(df: DataFrame, col: str, slots: int) -> DataFrame:
 
 def index_category(df: DataFrame, col: str, slots: int, out: str) -> DataFrame:
     """Integer id per value: a seen value gets its vocabulary id; unseen or NULL hash into the slots."""
-    return apply_vocabulary(df, category_vocabulary(df, col, slots), col, slots, out)
+    return apply_vocabulary(df, sized_broadcast(category_vocabulary(df, col, slots).checkpoint()), col, slots, out)
 
 
 def apply_vocabulary(df: DataFrame, vocab: DataFrame, col: str, slots: int, out: str) -> DataFrame:

@@ -18,6 +18,7 @@ from ledgerflow.functions.codes import (
     translate_code,
 )
 from ledgerflow.functions.hashing import fingerprint, money_text, ts_text
+from ledgerflow.operators.lookup import lookup
 
 MONEY = "decimal(18,2)"
 OPEN_END = "9999-12-31"
@@ -146,18 +147,15 @@ def account_validity_intervals(versions: DataFrame) -> DataFrame:
 
 
 def join_valid_at(df: DataFrame, intervals: DataFrame, key: str, date: str, out: str) -> DataFrame:
-    """Left as-of join: the interval name of ``df[key]`` valid on ``df[date]``.
+    """Left as-of join: ``out`` is the interval name of the account ``df[key]`` valid on ``df[date]``.
 
-    The equality on the IBAN keeps this a hash or sort-merge join (never a nested loop); the
-    range test is a residual filter. Intervals of one IBAN do not overlap, so row counts stay.
+    An account's few intervals travel as one list in order of time, so a row meets one row of accounts, and an account with
+    most of the rows (one's own) is looked up without gathering them. Intervals of one account do not overlap.
     """
-    iv = intervals.select(F.col("iban").alias(f"_{out}_iban"),
-                          F.col("name").alias(out),
-                          F.col("valid_from").alias(f"_{out}_from"),
-                          F.col("valid_to").alias(f"_{out}_to"))
-    cond = ((df[key] == iv[f"_{out}_iban"])
-            & (iv[f"_{out}_from"] <= df[date]) & (df[date] < iv[f"_{out}_to"]))
-    return df.join(iv, cond, "left").drop(f"_{out}_iban", f"_{out}_from", f"_{out}_to")
+    lists = intervals.groupBy(F.col("iban").alias(key)).agg(
+        F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "name"))).alias("_versions"))
+    valid = F.filter("_versions", lambda v: (v["valid_from"] <= F.col(date)) & (F.col(date) < v["valid_to"]))
+    return lookup(df, key, lists, "_versions").withColumn(out, F.try_element_at(valid, F.lit(1))["name"]).drop("_versions")
 
 
 # ---------------------------------------------------------------- giro

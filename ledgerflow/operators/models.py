@@ -207,9 +207,9 @@ def renumbered(scored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
             .select(*scored.columns))
 
 
-def accuracy_and_macro_f1(scored: DataFrame, keys: list[str], true: str = "label_id",
+def accuracy_and_macro_f1(scored: DataFrame, keys: list[str], classes: int, true: str = "label_id",
                           pred: str = "pred_id") -> DataFrame:
-    """Accuracy and macro F1 (over classes seen as true or predicted) per group of ``keys``.
+    """Accuracy and F1 per group of ``keys``; macro F1 is the mean over all ``classes``, seen in the group or not.
 
     A row without a prediction is a miss of its class, not a class of its own.
     """
@@ -221,7 +221,7 @@ def accuracy_and_macro_f1(scored: DataFrame, keys: list[str], true: str = "label
     f1 = F.when(F.col("support") + F.col("predicted") > 0,
                 2 * F.col("tp") / (F.col("support") + F.col("predicted"))).otherwise(0.0)
     return per.groupBy(*keys).agg(
-        (F.sum("tp") / F.sum("support")).alias("accuracy"), F.avg(f1).alias("macro_f1"),
+        (F.sum("tp") / F.sum("support")).alias("accuracy"), (F.sum(f1) / classes).alias("macro_f1"),
         (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"))
 
 

@@ -164,6 +164,31 @@ def allocate_flows(flows: DataFrame, shares: DataFrame | None = None) -> DataFra
     return per_category.unionByName(remainder)
 
 
+def planned_and_paid_costs(costs: DataFrame, budget: float) -> DataFrame:
+    """The yearly flow chart in numbers: ``payer, flow, amount``, a row per flow.
+
+    ``costs`` has ``amount`` (negative), ``planned`` (still to come) and ``shared`` (with a partner). Payer 'all' gets the
+    totals of both kinds. Each of the two payers bears half of what is shared, whole units only: of planned costs half the total,
+    of paid ones half of each. 'own' also bears all other costs and has a ``budget``. A payer's ``remainder`` brings the
+    payer's flows to zero.
+    """
+    half = lambda x: F.ceil(x / 2).cast(MONEY)      # costs are negative, so this cuts toward zero
+    total = lambda amount, *which: F.coalesce(F.sum(F.when(F.expr(" and ".join(which)), amount)), F.lit(0)).cast(MONEY)
+    amount = F.col("amount").cast(MONEY)
+    sums = costs.agg(total(amount, "planned").alias("planned"), total(amount, "not planned").alias("paid"),
+                     half(total(amount, "planned", "shared")).alias("planned_shared"),
+                     total(half(amount), "not planned", "shared").alias("paid_shared"),
+                     total(amount, "planned", "not shared").alias("planned_alone"),
+                     total(amount, "not planned", "not shared").alias("paid_alone"), F.lit(budget).cast(MONEY).alias("budget"))
+    shared, alone = ["planned_shared", "paid_shared"], ["planned_alone", "paid_alone", "budget"]
+    flows = {"all": ["planned", "paid"], "own": shared + alone, "partner": shared}
+    rows = [F.struct(F.lit(payer).alias("payer"), F.lit(flow).alias("flow"), F.col(flow).alias("amount"))
+            for payer, names in flows.items() for flow in names]
+    rows += [F.struct(F.lit(payer).alias("payer"), F.lit("remainder").alias("flow"),
+                      (-sum((F.col(flow) for flow in flows[payer]), F.lit(0))).cast(MONEY).alias("amount")) for payer in ("own", "partner")]
+    return sums.select(F.explode(F.array(*rows)).alias("row")).select("row.*")
+
+
 # ---------------------------------------------------------------- shaping helpers
 
 def conform_columns(df: DataFrame, rename: dict[str, str] | None = None, drop: list[str] | None = None,

@@ -83,8 +83,8 @@ class FeatureSpace:
         """Rows as model inputs (``INPUT_SCHEMA``); missing numbers count as 0."""
         df = feats.amount_features(rows)
         z = [((F.col(c) - F.lit(m)) / F.lit(s)) for c, (m, s) in self.stats.items()]
-        df = feats.apply_vocabulary(df, self.type_vocab, "type", feats.OOV_SLOTS["type"], "type_id")
-        df = feats.apply_vocabulary(df, self.currency_vocab, "currency", feats.OOV_SLOTS["currency"], "currency_id")
+        df = feats.apply_vocabulary(df, sized_broadcast(self.type_vocab), "type", feats.OOV_SLOTS["type"], "type_id")
+        df = feats.apply_vocabulary(df, sized_broadcast(self.currency_vocab), "currency", feats.OOV_SLOTS["currency"], "currency_id")
         df = feats.hashed_description_features(df, cross_bins=self.sizes["cross"] - 1, onehot=False)
         df = df.select("*", *feats.cyclical_columns())
         ids = apply_ngram_ids(rows, self.text_vocab)

@@ -41,13 +41,13 @@ def train_text_classifier(spark: SparkSession, d: str, featurizers=("tfidf", "co
     apply_job_conf(spark)
     root = root or work_dir(spark, "text_models")
     training = training_data.build_training_set(spark, d).persist()
-    reports = []
+    reports, classes = [], training_data.class_count(training)
     for name in featurizers:
         vec = mdl.EmbeddingVectorizer(vectors) if name == "embedding" else mdl.TextVectorizer(name)
         model = mdl.TextClassifier.fit(training, vec)
         model.save(f"{root}/{name}")
         scored = _split_scores(model, training)
-        reports.append(mdl.accuracy_and_macro_f1(scored, ["split_set"])
+        reports.append(mdl.accuracy_and_macro_f1(scored, ["split_set"], classes)
                        .select(F.lit(name).alias("featurizer"), "split_set", "accuracy", "macro_f1"))
     out = reports[0]
     for r in reports[1:]:
@@ -72,7 +72,7 @@ def train_one_vs_rest(spark: SparkSession, d: str, root: str | None = None) -> D
     train = training.where(F.col("split_set") == "train")
     text.chi2_term_scores(train, text.tfidf_weights(train, train, stopwords=stopwords)) \
         .write.mode("overwrite").parquet(f"{root}/term_scores")
-    out = mdl.accuracy_and_macro_f1(_split_scores(model, training), ["split_set"]).select(
+    out = mdl.accuracy_and_macro_f1(_split_scores(model, training), ["split_set"], training_data.class_count(training)).select(
         "split_set", "accuracy", "macro_f1").checkpoint()
     training.unpersist()
     return out
@@ -116,7 +116,7 @@ def compare_featurizers(spark: SparkSession, d: str, vectors: DataFrame,
                         F.col("label_id").alias("true_id"), "pred_id", "probas", "msp"))
         part = part.checkpoint()
         scored = part if scored is None else scored.unionByName(part)
-    report = mdl.accuracy_and_macro_f1(scored, ["run_id"], true="true_id")
+    report = mdl.accuracy_and_macro_f1(scored, ["run_id"], training_data.class_count(training), true="true_id")
     micro = ev.roc_auc(scored).where(F.col("class_id") == -1).select("run_id", F.col("auc").alias("micro_auc"))
     macro = ev.macro_roc(scored).select("run_id", "macro_auc")
     out = (report.join(micro, "run_id", "left").join(macro, "run_id", "left")
@@ -190,7 +190,7 @@ def train_and_promote(spark: SparkSession, d: str, root: str | None = None, vers
     candidate = mdl.TextClassifier.fit(snap, mdl.TextVectorizer("tfidf"))
     path = f"{root}/versions/{version}"
     candidate.save(path)
-    k = snap.agg(F.max("label_id")).first()[0] + 1
+    k = training_data.class_count(snap)
     test = snap.where(F.col("split_set") == "test").select("tid", "description", F.col("label_id").alias("true_id"))
     scored = (mdl.TextClassifier.load(spark, path).score(test)
               .withColumn("run_id", F.lit(version)).withColumn("model_role", F.lit("candidate")))

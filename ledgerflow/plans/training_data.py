@@ -141,16 +141,22 @@ def check_label_set(report: DataFrame) -> None:
         raise LabelSetError("label set problems: " + ", ".join(f"{r['label']!r}: {r['problem']}" for r in problems))
 
 
-def validate_label_set(spark: SparkSession, d: str, fail: bool = False) -> DataFrame:
-    """Per-label check of the training labels against the category names.
+def class_count(training: DataFrame) -> int:
+    """Number of classes: label ids run from 0 without gaps."""
+    return (training.agg(F.max("label_id")).first()[0] or 0) + 1
 
-    With ``fail=True`` the run stops with :class:`LabelSetError` when a problem is found.
-    """
+
+def training_label_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per-label comparison of the training labels with the category names; problems are only named."""
     eligible = training.filter_eligible(union_reviewed_months(spark, d))
     labels = eligible.select(labeling.merge_labels_col(F.col("i1_true_label")).alias("label"))
-    report = label_set_report(labels, read_table(spark, d, "label_names"))
-    if fail:
-        check_label_set(report)
+    return label_set_report(labels, read_table(spark, d, "label_names"))
+
+
+def validate_label_set(spark: SparkSession, d: str) -> DataFrame:
+    """The label report of sound training data; any problem stops the run with :class:`LabelSetError`."""
+    report = training_label_report(spark, d)
+    check_label_set(report)
     return report
 
 

@@ -63,8 +63,9 @@ def test_predictions_follow_label_names_when_ids_change(spark):
 
 def test_rows_without_a_prediction_are_misses_of_their_class(spark):
     rows = spark.createDataFrame([("a", 0, 0), ("a", 1, 1), ("a", 1, None)], "run string, label_id bigint, pred_id bigint")
-    got = mdl.accuracy_and_macro_f1(rows, ["run"]).first()
+    got = mdl.accuracy_and_macro_f1(rows, ["run"], 2).first()
     assert got["accuracy"] == pytest.approx(2 / 3) and got["macro_f1"] == pytest.approx((1 + 2 / 3) / 2)
+    assert mdl.accuracy_and_macro_f1(rows.limit(2), ["run"], 13).first()["macro_f1"] == pytest.approx(2 / 13)
 
 
 def test_only_a_missing_table_counts_as_absent(spark, tmp_path):

@@ -25,7 +25,7 @@ CASES = [
     (T.missing_profile, T.MISSING_PROFILE_SQL),
     (T.cardinality_profile, T.CARDINALITY_PROFILE_SQL),
     (T.snapshot_training_set, T.SNAPSHOT_TRAINING_SET_SQL),
-    (T.validate_label_set, T.VALIDATE_LABEL_SET_SQL),
+    (T.training_label_report, T.VALIDATE_LABEL_SET_SQL),
 ]
 
 
@@ -63,4 +63,4 @@ def test_snapshot_replaces_only_its_run(spark, sf001, tmp_path):
 
 def test_label_check_fails_on_problems(spark, sf001):
     with pytest.raises(T.LabelSetError):
-        T.validate_label_set(spark, sf001, fail=True)
+        T.validate_label_set(spark, sf001)

@@ -18,7 +18,8 @@ from ledgerflow.sources.tables import read_table
 ORDER = 5               # bytes of the longest context
 DISCOUNT = 0.3          # taken from each count for the escape to shorter contexts
 FOLDS, HELD_FOLD = 5, 1
-BLOCK_BYTES = 24 << 20  # text whose strings one task gathers and scores
+BLOCK_BYTES = 12 << 20  # text whose strings one task gathers and scores
+SLOT_KEYS = 4 << 20     # keys that one task looks up
 CHUNK_BYTES = 1 << 20   # text whose strings are in memory at once
 MERGE_FAN = 32          # tables of counts merged by one group
 START, END = 0xFE, 0xFF # bytes that UTF-8 doesn't have: before a text and after it
@@ -50,6 +51,35 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as planes of bytes, lowest first; differences of sorted keys and small counts then compress well."""
+    return np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Keys in ascending order, as differences."""
+    return packed(np.diff(keys, prepend=0))
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(data))
+
+
+def pieces(groups: np.ndarray) -> list[np.ndarray]:
+    """The places of each group's members, in their order."""
+    by_group = np.argsort(groups, kind="stable")
+    return np.split(by_group, np.flatnonzero(np.diff(groups[by_group])) + 1) if len(groups) else []
+
+
+def slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
+    """Spreads the keys of a part evenly over slots."""
+    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(slots)
+
+
 def word_keys(words) -> np.ndarray:
     return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64).view(np.int64)
 
@@ -138,13 +168,14 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
 
     Documents fall into blocks of about ``BLOCK_BYTES``. Each block gathers its distinct strings and words; their
     counts merge in a tree, part by part, into one model that no task holds whole; each block then gets back
-    the values of just its own strings and words.
+    the values of just its own strings and words. A part that is asked for many keys answers from several tasks, each
+    with a share of the keys, so every value of the model is sent once, however many blocks there are.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"),
                         (fold_of(F.col("doc_id"), FOLDS) == HELD_FOLD).alias("held_out"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES) or 1
-    parts = min(4096, 16 + blocks)
+    parts = min(1 << 16, 16 + blocks)       # a part is one of the 65,536 pairs of bytes at least
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
     binary = {"keys": pa.binary(), "counts": pa.binary()}
 
@@ -154,19 +185,16 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         found = gathered([t.lower() for t in byte_strings(rows["text"])], learnt, order)
         for kind, (keys, counts) in found.items():
             part = part_of(kind, keys, parts)
-            by_part = np.argsort(part, kind="stable")
-            for own in np.split(by_part, np.flatnonzero(np.diff(part[by_part])) + 1):
-                if len(own):
-                    out.append((key[0].as_py(), kind, int(part[own[0]]), keys[own].tobytes(), counts[own].tobytes()))
+            out += [(key[0].as_py(), kind, int(part[own[0]]), packed_keys(keys[own]), packed(counts[own])) for own in pieces(part)]
         return table(out, {"block": pa.int32(), "kind": pa.int32(), "part": pa.int32(), **binary})
 
     asked = stored(texts.groupBy("block").applyInArrow(
         gather, "block int, kind int, part int, keys binary, counts binary"), "ppm-strings")
 
     def merge(key, rows):
-        keys, counts = (np.concatenate([np.frombuffer(x, np.int64) for x in rows[c].to_pylist()]) for c in binary)
-        keys, counts = summed(keys, counts)
-        return table([(*(k.as_py() for k in key), keys.tobytes(), counts.tobytes())],
+        read = {"keys": unpacked_keys, "counts": unpacked}
+        keys, counts = summed(*(np.concatenate([read[c](x) for x in rows[c].to_pylist()]) for c in binary))
+        return table([(*(k.as_py() for k in key), packed_keys(keys), packed(counts))],
                      {"kind": pa.int32(), "part": pa.int32(), "team": pa.int32(), **binary})
 
     merged, teams = asked.withColumnRenamed("block", "team"), blocks
@@ -183,7 +211,7 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         types = {"what": pa.int32(), "n": pa.int64()}
         for batch in batches:
             for kind, keys, counts in zip(*(batch[c].to_pylist() for c in ("kind", "keys", "counts"))):
-                keys, counts = np.frombuffer(keys, np.int64), np.frombuffer(counts, np.int64)
+                keys, counts = unpacked_keys(keys), unpacked(counts)
                 if kind == STRINGS:
                     triples = np.unique(keys[counts > 0] & mask(2))
                     pair, n = summed(triples & mask(1), np.ones(len(triples), np.int64))
@@ -201,34 +229,49 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
     ends = texts.where(~F.col("held_out")).count()
     n_tokens, n_kinds = sums.get(-1, 0) + ends, sums.get(-2, 0) + (ends > 0)
 
+    wanted = asked.groupBy("kind", "part").agg(F.sum(F.octet_length("keys") / 8).alias("n"))
+    # One number for each part that is asked for much.
+    busy = {(r["kind"], r["part"]): math.ceil(r["n"] / SLOT_KEYS) for r in wanted.where(F.col("n") > SLOT_KEYS).collect()}
+    slot = {"kind": pa.int32(), "part": pa.int32(), "slot": pa.int32()}
+
+    def slots(kind, part, keys):
+        """The places of the keys that each slot of a part looks up."""
+        return [(int(slot_of(keys[own[:1]], busy.get((kind, part), 1))[0]), own) for own in pieces(slot_of(keys, busy.get((kind, part), 1)))]
+
     def valued(batches):
         for batch in batches:
             for kind, part, keys, counts in zip(*(batch[c].to_pylist() for c in ("kind", "part", "keys", "counts"))):
-                counts = np.frombuffer(counts, np.int64)
-                values = code_lengths(np.frombuffer(keys, np.int64), counts, pairs, order) if kind == STRINGS else counts
-                yield record_batch([(kind, part, keys, values.astype(float).tobytes())],
-                                   {"kind": pa.int32(), "part": pa.int32(), "known": pa.binary(), "values": pa.binary()})
+                keys, counts = unpacked_keys(keys), unpacked(counts)
+                values = code_lengths(keys, counts, pairs, order) if kind == STRINGS else counts.astype(float)
+                for number, own in slots(kind, part, keys):
+                    yield record_batch([(kind, part, number, packed_keys(keys[own]), values[own].tobytes())],
+                                       slot | {"known": pa.binary(), "values": pa.binary()})
 
-    values = (model.select("kind", "part", "keys", "counts")
-              .mapInArrow(valued, "kind int, part int, known binary, values binary")
-              .withColumn("team", F.explode(F.sequence(F.lit(0), F.lit((blocks - 1) // MERGE_FAN)))))
+    def split(batches):
+        for batch in batches:
+            for block, kind, part, packed_ in zip(*(batch[c].to_pylist() for c in ("block", "kind", "part", "keys"))):
+                keys = unpacked_keys(packed_)
+                yield record_batch([(kind, part, number, block, packed_keys(keys[own])) for number, own in slots(kind, part, keys)],
+                                   slot | {"block": pa.int32(), "keys": pa.binary()})
 
     def answer(key, known, rows):
-        keys, found = (np.frombuffer(known[c][0].as_py(), t) for c, t in (("known", np.int64), ("values", float)))
+        keys, found = unpacked_keys(known["known"][0].as_py()), np.frombuffer(known["values"][0].as_py(), float)
         kind = key[0].as_py()
         out = []
         for block, own in zip(rows["block"].to_pylist(), rows["keys"].to_pylist()):
-            value = found[np.searchsorted(keys, np.frombuffer(own, np.int64))]
+            value = found[np.searchsorted(keys, unpacked_keys(own))]
             out.append((block, kind, own, value.astype(np.float32 if kind == STRINGS else float).tobytes()))
         return table(out, {"at": pa.int32(), "sort": pa.int32(), "known": pa.binary(), "values": pa.binary()})
 
-    answers = values.groupBy("kind", "part", "team").cogroup(
-        asked.select("kind", "part", "block", "keys", F.floor(F.col("block") / MERGE_FAN).cast("int").alias("team"))
-        .groupBy("kind", "part", "team")).applyInArrow(answer, "at int, sort int, known binary, values binary")
+    place = "kind int, part int, slot int"
+    values = model.select("kind", "part", "keys", "counts").mapInArrow(valued, f"{place}, known binary, values binary")
+    questions = asked.select("block", "kind", "part", "keys").mapInArrow(split, f"{place}, block int, keys binary")
+    answers = (values.groupBy("kind", "part", "slot").cogroup(questions.groupBy("kind", "part", "slot"))
+               .applyInArrow(answer, "at int, sort int, known binary, values binary"))
 
     def look_up(known, kind):
         own = [i for i, x in enumerate(known["sort"].to_pylist()) if x == kind]
-        keys = [np.frombuffer(known["known"][i].as_py(), np.int64) for i in own]
+        keys = [unpacked_keys(known["known"][i].as_py()) for i in own]
         value = [np.frombuffer(known["values"][i].as_py(), np.float32 if kind == STRINGS else float) for i in own]
         keys, value = (np.concatenate(x) if x else np.zeros(0) for x in (keys, value))
         by_key = np.argsort(keys)
@@ -240,15 +283,14 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         out = []
         ids, held = rows["doc_id"].to_pylist(), rows["held_out"].to_pylist()
         own = [t.lower() for t in byte_strings(rows["text"])]
-        number: dict[bytes, float] = {}
         for part in portions(list(range(len(own))), [len(t) for t in own], CHUNK_BYTES):
             keys, starts = strings([own[i] for i in part], order)
             distinct = pa.array(keys).dictionary_encode()
             value = logs[np.searchsorted(string_keys, distinct.dictionary.to_numpy())].astype(float)
             scores = np.add.reduceat(value[distinct.indices.to_numpy()], starts)
             split = [own[i].split() for i in part]
-            new = list(set().union(*split) - number.keys())
-            number |= zip(new, counts[np.searchsorted(words, word_keys(new))].tolist())
+            here = list(set().union(*split))
+            number = dict(zip(here, counts[np.searchsorted(words, word_keys(here))].tolist()))
             for i, tokens, total in zip(part, split, scores.tolist()):
                 count = np.array([*map(number.__getitem__, tokens), ends], float)
                 out.append((ids[i], held[i], len(count), int((count > 0).sum()), n_tokens,

@@ -1,6 +1,8 @@
 """Scores, tokens, languages and packing of small texts built here."""
 
+import math
 import os
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,6 +11,7 @@ import pytest
 from ledgerflow.llm import byte_bpe, ppm
 from ledgerflow.llm.language_id import PieceModel, identify_languages, piece_counts, pieces, vocabulary_path
 from ledgerflow.llm.packing import bucket_widths, pack
+from ledgerflow.llm.ppm import DISCOUNT, END, ORDER, START
 
 DOCS = "doc_id bigint, text string, lang string, score string"
 
@@ -29,6 +32,54 @@ def test_chances_after_any_context_add_up_to_one():
         assert (10 ** logs[np.isin(every, asked)]).sum() == pytest.approx(1)
 
 
+def plain_model(texts, order):
+    """log10 probability of a text by recursion over ever shorter contexts, from the counts of ``texts``."""
+    counts = [Counter() for _ in range(order + 1)]
+    padded = lambda text: [START] * order + list(text) + [END]
+    for text in texts:
+        symbols = padded(text)
+        counts[order].update(tuple(symbols[i - order:i + 1]) for i in range(order, len(symbols)))
+    for size in range(order - 1, -1, -1):       # a shorter context counts a byte once for each longer one that has seen it
+        counts[size].update(string[1:] for string in counts[size + 1])
+
+    def chance(context, byte, seen):
+        size = len(context)
+        here = {s[-1]: n for s, n in counts[size].items() if s[:-1] == context and s[-1] not in seen}
+        total = sum(here.values())
+        if byte in here:
+            return (here[byte] - DISCOUNT) / total
+        away = DISCOUNT * len(here) / total if here else 1.0
+        seen = seen | here.keys()
+        return away * (chance(context[1:], byte, seen) if size else 1 / (256 - len(seen)))
+
+    def score(text):
+        symbols = padded(text)
+        return sum(math.log10(chance(tuple(symbols[i - order:i]), symbols[i], frozenset())) for i in range(order, len(symbols)))
+
+    return score
+
+
+def test_scores_equal_a_plain_recursive_model(spark, monkeypatch):
+    rng = np.random.default_rng(12)
+    rows = [(i, " ".join(rng.choice(["Tea", "tee", "é", "time", "to", "x"], rng.integers(0, 9))), None, "x") for i in range(70)]
+    rows += [(700, "same id", None, "x"), (700, "same id", None, "x"), (None, "TEA time", None, "x"), (900, "y" * 40, None, "x")]
+    learnt = [t for i, t, *_ in rows if i is None or zlib.crc32(str(i).encode()) % 5 != 1]
+    assert 0 < len(learnt) < len(rows)
+    score = plain_model([t.lower().encode() for t in learnt], ORDER)
+    words = Counter(w for t in learnt for w in [*t.lower().split(), None])      # None: the end of a text
+    rest = words.total() + 0.5 * (len(words) + 1)
+    for block_bytes, slot_keys in ((1 << 20, 1 << 20), (15, 7)):                 # one block, then over 64 with parts answered in slots
+        monkeypatch.setattr(ppm, "BLOCK_BYTES", block_bytes)
+        monkeypatch.setattr(ppm, "SLOT_KEYS", slot_keys)
+        out = {(r["doc_id"], r["n_tokens"]): r for r in ppm.score_texts(spark.createDataFrame(rows, DOCS)).collect()}
+        for i, text, *_ in rows:
+            tokens = [*text.lower().split(), None]
+            got = out[i, len(tokens)]
+            assert got["score"] == pytest.approx(score(text.lower().encode()), rel=1e-5)
+            assert got["base_score"] == pytest.approx(sum(math.log10((words[w] + 0.5) / rest) for w in tokens))
+            assert (got["n_known"], got["train_tokens"]) == (sum(words[w] > 0 for w in tokens), words.total())
+
+
 def test_known_text_scores_higher(spark):
     line = "the quick brown fox jumps over the lazy dog "
     rows = [(i, line * 3, None, "x") for i in range(40)] + [(100, "zq xv jjk wpf", None, "x"), (101, None, None, "x")]

@@ -20,7 +20,7 @@ DISCOUNT = 0.3          # taken from each count for the escape to shorter contex
 FOLDS, HELD_FOLD = 5, 1
 BLOCK_BYTES = 12 << 20  # text whose strings one task gathers and scores
 SLOT_KEYS = 4 << 20     # keys that one task looks up
-CHUNK_BYTES = 1 << 20   # text whose strings are in memory at once
+CHUNK_BYTES = 2 << 20   # text whose strings are in memory at once
 MERGE_FAN = 32          # tables of counts merged by one group
 START, END = 0xFE, 0xFF # bytes that UTF-8 doesn't have: before a text and after it
 STRINGS, WORDS = 0, 1   # kinds of counted keys
@@ -75,6 +75,14 @@ def pieces(groups: np.ndarray) -> list[np.ndarray]:
     return np.split(by_group, np.flatnonzero(np.diff(groups[by_group])) + 1) if len(groups) else []
 
 
+def places(keys: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Where ``asked`` stand among sorted ``keys``; looked up in order, as neighbours share most steps."""
+    order = np.argsort(asked)
+    found = np.empty(len(asked), np.int64)
+    found[order] = np.searchsorted(keys, asked[order])
+    return found
+
+
 def slot_of(keys: np.ndarray, slots: int) -> np.ndarray:
     """Spreads the keys of a part evenly over slots."""
     return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(slots)
@@ -286,11 +294,11 @@ def score_texts(docs: DataFrame, order: int = ORDER) -> DataFrame:
         for part in portions(list(range(len(own))), [len(t) for t in own], CHUNK_BYTES):
             keys, starts = strings([own[i] for i in part], order)
             distinct = pa.array(keys).dictionary_encode()
-            value = logs[np.searchsorted(string_keys, distinct.dictionary.to_numpy())].astype(float)
+            value = logs[places(string_keys, distinct.dictionary.to_numpy())].astype(float)
             scores = np.add.reduceat(value[distinct.indices.to_numpy()], starts)
             split = [own[i].split() for i in part]
             here = list(set().union(*split))
-            number = dict(zip(here, counts[np.searchsorted(words, word_keys(here))].tolist()))
+            number = dict(zip(here, counts[places(words, word_keys(here))].tolist()))
             for i, tokens, total in zip(part, split, scores.tolist()):
                 count = np.array([*map(number.__getitem__, tokens), ends], float)
                 out.append((ids[i], held[i], len(count), int((count > 0).sum()), n_tokens,

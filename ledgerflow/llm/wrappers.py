@@ -1,15 +1,13 @@
-"""Main text of web pages, by what all pages of the same host have in common."""
+"""Main text of web pages, by a wrapper that all pages of the same host share."""
 
 from __future__ import annotations
 
 import hashlib
 import html
 import re
-from ast import literal_eval
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
-from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +17,11 @@ from ledgerflow.llm.common import record_batch, stored, table
 from ledgerflow.sources.tables import read_table
 
 LEAST_PAGES = 3         # pages that show a text before it can count as constant
-LONGEST_REPEAT = 12     # tokens of a repeated group
 
+# No tag reaches past the next "<" outside quotes, so unfinished ones cost no long search.
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)
-      | <(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)> | <(/?)([a-z][^\s/>]*)([^>]*)> | <[!?/][^>]*>
+      | <(/?)([a-z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)> | <(/?)([a-z][^\s/<>]*)([^<>]*)> | <[!?/][^<>]*>
       | ([^<]+|<)""", re.S | re.I | re.X)
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -39,13 +37,32 @@ SIDE_WORDS = frozenset("""ad ads advert advertisement advertising banner breadcr
     complementary contentinfo cookie cookies disclaimer footer masthead menu modal nav navbar navigation newsletter
     notice notices popup promo promoted related respond search share sharing sidebar social sponsor sponsored
     subscribe toolbar widget""".split())
+# Words that only say where or how such a part is shown.
+PLAIN_WORDS = frozenset("""area bar block bottom box button buttons container group inline inner left links list outer
+    panel right section top widget wrap wrapper""".split())
 # Elements that are side matter even if they hold most of the text, as beside a very short article.
 ALWAYS_SIDE = frozenset("nav footer menu dialog button select".split())
 # Elements that hold the article whatever their labels say, and labels that tell what a container has beside it.
 WHOLE = frozenset("html body main article".split())
 LAYOUT = re.compile(r"(?:.*[^a-z])?(?:has|with|without|no)[^a-z]")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 dt th caption figcaption summary".split())
 
-Node = tuple            # ("tag", name), ("text", characters), ("?", nodes) or ("+", nodes)
+
+class Container(NamedTuple):
+    """An element that holds others. ``slot`` names its place in the wrapper: the same for all containers with equal steps
+    from the root, on any page."""
+
+    parent: int
+    name: str
+    step: str
+    slot: int
+    side: bool
+
+
+class Block(NamedTuple):
+    container: int
+    heading: bool
+    text: str
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str]]:
@@ -58,181 +75,96 @@ def tokens(page: str) -> Iterator[tuple[str, str, str]]:
             yield "close" if match[2] or match[5] else "open", name.lower(), match[4] or match[7] or ""
 
 
-def step(name: str, attributes: str) -> str:
+def step(name: str, attributes: str, in_article: bool) -> str:
     """A container as part of a path: its element, and the words of its labels that point to side matter.
 
-    Other labels are left out, as many differ from page to page.
+    Other labels are left out, as many differ from page to page. Within an article, a label counts only if it says nothing
+    else: a section "social-history" is part of the article, a box "social-links" is not.
     """
     if not attributes or name in WHOLE:
         return name
-    labels = " ".join(a or b or c for a, b, c in LABEL.findall(attributes)).lower().split()
-    words = {word for label in labels if not LAYOUT.match(label) for word in re.split(r"[^a-z]+", label)}
-    return ".".join([name, *sorted(words & SIDE_WORDS)])
+    words: set[str] = set()
+    for values in LABEL.findall(attributes):
+        labels = [label for label in "".join(values).lower().split() if not LAYOUT.match(label)]
+        own = {word for label in labels for word in re.split(r"[^a-z]+", label) if word}
+        if not in_article or own <= SIDE_WORDS | PLAIN_WORDS:
+            words |= own & SIDE_WORDS
+    return ".".join([name, *sorted(words)])
+
+
+def key(*parts: str | int) -> int:
+    """A 64-bit hash of a place in the wrapper, or of a text in it."""
+    digest = hashlib.blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "big", signed=True)
 
 
-@lru_cache(1 << 14)
-def side_steps(path: str) -> tuple[int, ...]:
-    """Which containers of a path look like side matter. A header within an article belongs to it."""
-    steps = path.split("/")
-    return tuple(i for i, x in enumerate(steps) if ("." in x or x in SIDE_ELEMENTS)
-                 and not (x.partition(".")[0] == "header" and "article" in steps[:i]))
+def parse(page: str) -> tuple[list[Container], list[Block]]:
+    """The containers of a page in the order they open, the page itself first, and its blocks of text.
 
+    References are decoded, white space becomes single spaces. An end tag closes the elements left open inside its own; one
+    that nothing opened has no effect. A header within an article belongs to it.
+    """
+    containers, found, held = [Container(-1, "", "", 0, False)], [], []
+    path, depth, articles, heading = [0], defaultdict(int), 0, False
 
-def blocks(page: str) -> Iterator[tuple[str, tuple[int, ...], str]]:
-    """``(path, containers, text)`` of each block, in page order: references decoded, white space as single spaces.
+    def finish() -> None:
+        if held and (text := " ".join(html.unescape("".join(held)).split())):
+            found.append(Block(path[-1], heading, text))
+        held.clear()
 
-    ``containers`` numbers those of the path within the page, as several can have one path. An end tag closes the
-    elements left open inside its own; one that nothing opened has no effect.
-    """
-    path: list[str] = []
-    names: list[str] = []
-    numbers: list[int] = []
-    held: list[str] = []
-    opened = 0
     for kind, name, text in tokens(page):
         if kind == "text":
             held.append(text)
-            continue
-        if name in INLINE:
-            continue
-        if held:
-            if found := " ".join(html.unescape("".join(held)).split()):
-                yield "/".join(path), tuple(numbers), found
-            held = []
-        if name in CONTAINERS:
-            if kind == "open":
-                path.append(step(name, text))
-                names.append(name)
-                numbers.append(opened)
-                opened += 1
-            elif name in names:
-                at = len(names) - 1 - names[::-1].index(name)
-                del names[at:], path[at:], numbers[at:]
-    if found := " ".join(html.unescape("".join(held)).split()):
-        yield "/".join(path), tuple(numbers), found
-
-
-def shape(node: Node) -> Node:
-    """A node without its amount of text; nodes of one shape align."""
-    kind, content = node
-    return (kind, 0) if kind == "text" else (kind, content if kind == "tag" else tuple(map(shape, content)))
-
-
-def merged(a: Node, b: Node) -> Node:
-    """Two nodes of one shape as one."""
-    kind, content = a
-    if kind == "text":
-        return kind, content + b[1]
-    return a if kind == "tag" else (kind, tuple(map(merged, content, b[1])))
-
-
-def folded(nodes: list[Node]) -> list[Node]:
-    """``nodes`` with neighbouring repeats of a group as one repeated group, short groups first."""
-    for size in range(1, LONGEST_REPEAT + 1):
-        shapes, out, at = [shape(n) for n in nodes], [], 0
-        while at < len(nodes):
-            group, own, end = nodes[at:at + size], shapes[at:at + size], at + size
-            while len(own) == size and shapes[end:end + size] == own:
-                group = list(map(merged, group, nodes[end:end + size]))
-                end += size
-            if end > at + size:
-                out.append(("+", tuple(group)))
-                at = end
-            else:
-                out.append(nodes[at])
-                at += 1
-        nodes = out
-    return nodes
-
-
-def aligned(wrapper: list[Node], page: list[Node]) -> list[Node]:
-    """The wrapper that also accepts ``page``.
-
-    Equal shapes match, and their texts become one slot. Where the two differ, a group that repeats its
-    neighbour joins it; any other becomes optional.
+        elif name not in INLINE:
+            finish()
+            if name in HEADINGS:
+                heading = kind == "open"
+            elif name in CONTAINERS and kind == "open":
+                own = step(name, text, articles > 0)
+                side = "." in own or name in SIDE_ELEMENTS and not (name == "header" and depth["article"])
+                containers.append(Container(path[-1], name, own, key(containers[path[-1]].slot, own), side))
+                path.append(len(containers) - 1)
+                depth[name] += 1
+                articles += name in ("article", "main")
+                heading = False
+            elif name in CONTAINERS and depth[name]:
+                while True:
+                    closed = containers[path.pop()].name
+                    depth[closed] -= 1
+                    articles -= closed in ("article", "main")
+                    if closed == name:
+                        break
+                heading = False
+    finish()
+    return containers, found
+
+
+def amounts(containers: list[Container], blocks: list[Block]) -> list[int]:
+    """Characters of text in each container, those in inner ones included."""
+    sums = [0] * len(containers)
+    for block in blocks:
+        sums[block.container] += len(block.text)
+    for i in range(len(containers) - 1, 0, -1):
+        sums[containers[i].parent] += sums[i]
+    return sums
+
+
+def article_blocks(containers: list[Container], blocks: list[Block], content: frozenset[int] = frozenset()) -> list[Block]:
+    """The blocks that are not side matter.
+
+    A container that looks like side matter is none if it holds most of the page's text, or if it is the largest in a
+    slot of ``content``; elements for navigation, footers and controls always are.
     """
-    out: list[Node] = []
-
-    def add(group: list[Node]) -> None:
-        if not group:
-            return
-        last = out[-1] if out else None
-        plain = group[0][1] if len(group) == 1 and group[0][0] in "+?" else tuple(group)
-        if last and last[0] in "+?" and tuple(map(shape, last[1])) == tuple(map(shape, plain)):
-            out[-1] = (last[0], tuple(map(merged, last[1], plain)))
-        else:
-            out.append(("?", tuple(plain)))
-
-    matcher = SequenceMatcher(None, [shape(n) for n in wrapper], [shape(n) for n in page], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            out += map(merged, wrapper[a:b], page[c:d])
-        else:
-            add(wrapper[a:b])
-            add(page[c:d])
-    return out
-
-
-def page_wrapper(page: str) -> list[Node]:
-    """The tags and text slots of one page, repeats folded."""
-    nodes, before = [], []
-    for path, _, text in blocks(page):
-        steps = path.split("/")
-        same = next((i for i, (x, y) in enumerate(zip(before, steps)) if x != y), min(len(before), len(steps)))
-        nodes += [("tag", "/" + x) for x in reversed(before[same:])] + [("tag", x) for x in steps[same:]]
-        nodes.append(("text", len(text)))
-        before = steps
-    return folded(nodes + [("tag", "/" + x) for x in reversed(before)])
-
-
-def joined(wrappers: list[list[Node]]) -> list[Node]:
-    """One wrapper that covers all ``wrappers``, aligned in pairs, then pairs of pairs."""
-    while len(wrappers) > 1:
-        wrappers = [folded(aligned(*pair)) if len(pair) > 1 else pair[0]
-                    for pair in (wrappers[i:i + 2] for i in range(0, len(wrappers), 2))]
-    return wrappers[0] if wrappers else []
-
-
-def infer_wrapper(pages: list[str]) -> list[Node]:
-    """A union-free regular expression over tags and text slots that covers all ``pages``."""
-    return joined([page_wrapper(page) for page in pages])
-
-
-def expression(nodes: list[Node] | tuple) -> str:
-    """A wrapper in the notation of regular expressions."""
-    return "".join("#text" if kind == "text" else f"<{x}>" if kind == "tag" else f"({expression(x)}){kind}"
-                   for kind, x in nodes)
-
-
-def key(*parts: str) -> int:
-    """A 64-bit hash of a container path, or of a path and a text in it."""
-    digest = hashlib.blake2b("\0".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
-    return int.from_bytes(digest, "big", signed=True)
-
-
-def side_containers(found: list[tuple[str, tuple[int, ...], str]]) -> tuple[Counter, dict[str, int]]:
-    """Containers that look like side matter: characters of text in each by its number, and the largest of each path."""
-    amounts, largest = Counter(), {}
-    for path, containers, text in found:
-        for i in side_steps(path):
-            amounts[containers[i]] += len(text)
-            side = "/".join(path.split("/")[:i + 1])
-            largest[side] = max(largest.get(side, containers[i]), containers[i], key=amounts.__getitem__)
-    return amounts, largest
-
-
-def article_blocks(found: list[tuple[str, tuple[int, ...], str]], content: frozenset[int] = frozenset()) -> list[tuple[str, str]]:
-    """``(path, text)`` of each of a page's blocks that is not side matter.
-
-    A container that looks like side matter is none if it holds most of the page's text, or if it is the largest of
-    a path whose key is in ``content``; elements for navigation, footers and controls always are.
-    """
-    amounts, largest = side_containers(found)
-    half = sum(len(text) for _, _, text in found) / 2
-    inside = {number for path, number in largest.items()
-              if path.rpartition("/")[2].partition(".")[0] not in ALWAYS_SIDE
-              and (amounts[number] > half or content and key(path) in content)}
-    return [(path, text) for path, containers, text in found if all(containers[i] in inside for i in side_steps(path))]
+    sums = amounts(containers, blocks)
+    largest: dict[int, int] = {}
+    for i, x in enumerate(containers):
+        if x.slot in content and (x.slot not in largest or sums[i] > sums[largest[x.slot]]):
+            largest[x.slot] = i
+    kept = [True] * len(containers)
+    for i, x in enumerate(containers[1:], 1):
+        own = x.name not in ALWAYS_SIDE and (2 * sums[i] > sums[0] or largest.get(x.slot) == i)
+        kept[i] = kept[x.parent] and (not x.side or own)
+    return [block for block in blocks if kept[block.container]]
 
 
 def main_text(page: str, content: frozenset[int], constant: frozenset[int]) -> str:
@@ -240,67 +172,92 @@ def main_text(page: str, content: frozenset[int], constant: frozenset[int]) -> s
 
     A page that consists mostly of constant texts is a copy of others, and keeps them.
     """
-    kept = article_blocks(list(blocks(page)), content)
-    own = [text for path, text in kept if key(path, text) not in constant] if constant else []
-    whole = [text for _, text in kept]
-    return " ".join(own if 2 * sum(map(len, own)) >= sum(map(len, whole)) else whole)
+    containers, blocks = parse(page)
+    kept = article_blocks(containers, blocks, content)
+    own = [b for b in kept if b.heading or key(containers[b.container].slot, b.text) not in constant] if constant else kept
+    size = lambda some: sum(len(b.text) for b in some)
+    return " ".join(b.text for b in (own if 2 * size(own) >= size(kept) else kept))
 
 
 def host_slots(pages: DataFrame) -> DataFrame:
-    """``host, content, constant`` from all pages of each host that has any; pages of equal content count once.
+    """The wrappers of all hosts: a row per ``host, slot`` with ``parent, step, pages, times, blocks, held, total``, and a row per
+    ``text`` that several pages show in a slot.
 
-    ``content`` holds the keys of containers that look like side matter but hold most of the text of the host's
-    pages that have them; ``constant`` those of texts that more than half of the pages with text in the same
-    container path repeat. Sums over pages need no alignment, so Spark adds them up in parts.
+    Pages align where their containers have equal steps from the root on. Where they differ, a slot that only some pages have
+    is optional, one that a page has several ``times`` is repeated, and texts become text slots unless most pages repeat
+    them. Each page adds to the sums of its own slots, so Spark aligns the pages of a host in parts, and a host with most
+    of the pages is no more work for any one task. Pages of equal content count once.
     """
-    types = {"host": pa.string(), "page": pa.int64(), "slot": pa.int64(), "text": pa.int64(), "held": pa.int64(),
-             "total": pa.int64()}
+    types = {"host": pa.string(), "page": pa.int64(), "slot": pa.int64(), "text": pa.int64(), "parent": pa.int64(), "step": pa.string(),
+             "times": pa.int64(), "blocks": pa.int64(), "held": pa.int64(), "total": pa.int64()}
 
     def seen(batches):
         for batch in batches:
             out = []
             for host, page in zip(*(column.to_pylist() for column in batch.columns)):
-                found, own = list(blocks(page)), key(page)
-                (amounts, largest), total = side_containers(found), sum(len(text) for _, _, text in found)
-                kept = set(article_blocks(found))
-                out += [(host, own, key(path), None, amounts[largest[path]] if path in largest else 0, total)
-                        for path in largest.keys() | {path for path, _ in kept}]
-                out += [(host, own, key(path), key(path, text), 0, 0) for path, text in kept]
+                containers, blocks = parse(page)
+                sums, own = amounts(containers, blocks), key(page)
+                times, largest, texts = defaultdict(int), defaultdict(int), defaultdict(int)
+                for i, x in enumerate(containers):
+                    times[x.slot] = max(times[x.slot], 1) if i == 0 else times[x.slot] + 1
+                    largest[x.slot] = max(largest[x.slot], sums[i])
+                for block in blocks:
+                    texts[containers[block.container].slot] += 1
+                first = {x.slot: x for x in reversed(containers)}
+                out += [(host, own, slot, None, containers[x.parent].slot if x.parent >= 0 else None, x.step, times[slot], texts[slot],
+                         largest[slot] if x.side else 0, sums[0]) for slot, x in first.items()]
+                shown = {(containers[b.container].slot, b.text) for b in article_blocks(containers, blocks) if not b.heading}
+                out += [(host, own, slot, key(slot, text), None, None, 0, 0, 0, 0) for slot, text in shown]
             yield record_batch(out, types)
 
-    counts = (pages.select(host_of().alias("host"), "html").where("html <> ''")
-              .mapInArrow(seen, "host string, page bigint, slot bigint, text bigint, held bigint, total bigint").distinct()
-              .groupBy("host", "slot", "text")
-              .agg(F.count("*").alias("pages"), F.sum("held").alias("held"), F.sum("total").alias("total")))
-    counts = stored(counts.where(F.col("text").isNull() | (F.col("pages") >= LEAST_PAGES)), "slots")
-    slots = counts.where("text is null")
-    texts = counts.where("text is not null").select("host", "slot", "text", F.col("pages").alias("shown"))
-    constant = (texts.join(slots, ["host", "slot"]).where("2 * shown > pages")
-                .select("host", F.lit(None).cast("bigint").alias("content"), texts["text"].alias("constant")))
-    content = slots.where("2 * held > total").select("host", F.col("slot").alias("content"),
-                                                     F.lit(None).cast("bigint").alias("constant"))
+    names = "host string, page bigint, slot bigint, text bigint, parent bigint, step string, times bigint, blocks bigint, held bigint, total bigint"
+    counts = (pages.select(host_of().alias("host"), "html").where("html <> ''").mapInArrow(seen, names)
+              .dropDuplicates(["host", "page", "slot", "text"]).groupBy("host", "slot", "text")
+              .agg(F.count("*").alias("pages"), F.max("parent").alias("parent"), F.max("step").alias("step"), F.max("times").alias("times"),
+                   F.max("blocks").alias("blocks"), F.sum("held").alias("held"), F.sum("total").alias("total")))
+    return stored(counts.where(F.col("text").isNull() | (F.col("pages") >= LEAST_PAGES)), "slots")
+
+
+def article_slots(wrappers: DataFrame) -> DataFrame:
+    """``host, content, constant``: what the wrapper of each host says about its pages' text, for hosts where it says any.
+
+    ``content`` has the slots that look like side matter but hold most of the text of the pages that have them;
+    ``constant`` the texts that more than half of the pages with their slot repeat.
+    """
+    slots = wrappers.where("text is null")
+    texts = wrappers.where("text is not null").select("host", "slot", "text", F.col("pages").alias("shown"))
+    constant = (texts.join(slots.select("host", "slot", "pages"), ["host", "slot"]).where("2 * shown > pages")
+                .select("host", F.lit(None).cast("bigint").alias("content"), F.col("text").alias("constant")))
+    content = slots.where("2 * held > total").select("host", F.col("slot").alias("content"), F.lit(None).cast("bigint").alias("constant"))
     return (constant.union(content).groupBy("host")
             .agg(F.collect_list("content").alias("content"), F.collect_list("constant").alias("constant")))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper``: for every host, the expression that covers all its pages.
+    """``host, wrapper``: each host's wrapper in the notation of regular expressions, to look at.
 
-    Pages of one structure have one wrapper, so only distinct ones are moved and aligned.
+    ``(...)?`` is optional, ``(...)+`` repeated, ``#text`` a text slot. Slots of one parent are in no special order.
     """
-    def partial(batches):
-        for batch in batches:
-            found = {(host, repr(list(map(shape, page_wrapper(page)))))
-                     for host, page in zip(*(column.to_pylist() for column in batch.columns))}
-            yield record_batch(list(found), {"host": pa.string(), "nodes": pa.string()})
-
-    def inferred(host, rows):
-        wrapper = joined([literal_eval(nodes) for nodes in sorted(rows["nodes"].to_pylist())])
-        return table([(host[0].as_py(), expression(wrapper))], {"host": pa.string(), "wrapper": pa.string()})
-
-    return (pages.select(host_of().alias("host"), "html").where("html is not null")
-            .mapInArrow(partial, "host string, nodes string").distinct()
-            .groupBy("host").applyInArrow(inferred, "host string, wrapper string"))
+    def expression(host, rows):
+        slots = {r["slot"]: r for r in rows.to_pylist()}
+        inner = defaultdict(str)
+        depth = lambda slot: 0 if slots[slot]["parent"] is None else depths[slots[slot]["parent"]] + 1
+        depths, rest = {}, list(slots)
+        while rest:                                     # parents before children
+            ready = [s for s in rest if slots[s]["parent"] is None or slots[s]["parent"] in depths]
+            depths |= {s: depth(s) for s in ready}
+            rest = [s for s in rest if s not in depths] if ready else []
+        for slot in sorted(depths, key=lambda s: (-depths[s], slots[s]["step"], s)):
+            r = slots[slot]
+            text = "(#text)+" if r["blocks"] > 1 else "#text" if r["blocks"] else ""
+            if r["parent"] is None:
+                return table([(host[0].as_py(), text + inner[slot])], {"host": pa.string(), "wrapper": pa.string()})
+            own = f"<{r['step']}>{text}{inner[slot]}</{r['step']}>"
+            own = f"({own})+" if r["times"] > 1 else own
+            inner[r["parent"]] += f"({own})?" if r["pages"] < slots[r["parent"]]["pages"] else own
+
+    return (host_slots(pages).where("text is null").select("host", "slot", "parent", "step", "pages", "times", "blocks")
+            .groupBy("host").applyInArrow(expression, "host string, wrapper string"))
 
 
 def host_of():
@@ -314,7 +271,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     The whole page is read. A null or empty page has an empty text; pages without a host count as one host.
     What the hosts' pages have in common is stored first, so that Spark joins it by its true size.
     """
-    slots = stored(host_slots(pages), "host_slots")
+    slots = stored(article_slots(host_slots(pages)), "host_slots")
     rows = (pages.select("page_id", "url", "html", host_of().alias("host")).join(slots, "host", "left")
             .select("page_id", "url", "html", "content", "constant"))
     types = {"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_chars": pa.int64()}

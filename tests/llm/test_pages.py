@@ -1,9 +1,12 @@
 """Archives and text extraction of small pages built here."""
 
 import gzip
+import time
+
+import pytest
 
 from ledgerflow.llm import warc
-from ledgerflow.llm.wrappers import expression, extract_text, host_wrappers, infer_wrapper
+from ledgerflow.llm.wrappers import extract_text, host_wrappers, main_text
 
 PAGES = "page_id bigint, url string, html string, text string"
 
@@ -100,6 +103,25 @@ def test_host_wrapper_covers_every_structure(spark):
     assert "<ul>" in host_wrappers(spark.createDataFrame(rows, PAGES)).first()["wrapper"]
 
 
-def test_wrapper_has_repeats_and_options():
-    found = expression(infer_wrapper(["<ul><p>a<p>b</ul>", "<ul><p>a<p>b<p>c</ul><form>x</form>"]))
-    assert "(#text)+" in found and ")?" in found
+def test_wrapper_has_repeats_and_options(spark):
+    rows = [(1, "http://a/", "<ul><p>a<p>b</ul>", "x"), (2, "http://a/", "<ul><p>a<p>b<p>c</ul><ul>d</ul><form>x</form>", "x")]
+    found = host_wrappers(spark.createDataFrame(rows, PAGES)).first()["wrapper"]
+    assert found == "(<form>#text</form>)?(<ul>(#text)+</ul>)+"
+
+
+def test_headings_and_labelled_sections_stay(spark):
+    story = lambda n: (f"<h2>Summary</h2><p>{'short ' * n}</p><section class='search results'><h3>Method</h3><p>{'long ' * n}</section>"
+                       f"<div class='social-history'>{n} years</div><div class='social links'>Follow us</div><p>All rights reserved.")
+    want = lambda n: f"Summary {'short ' * n}Method {'long ' * n}{n} years"
+    rows = [(n, "http://a.b/", f"<nav>Home</nav><article>{story(n)}</article>", "x") for n in range(1, 7)]
+    rows.append((7, "http://alone/", f"<nav>Home</nav><article>{story(7)}</article>", "x"))
+    out = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert out == {n: want(n) for n in range(1, 7)} | {7: want(7) + " All rights reserved."}
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div class=ad>a", '<a "', "<a '\"", "<!", "</", "<ul><li>x", "<a<", "&amp", "</div>", "<h1>", "<table><tr>"])
+def test_broken_pages_finish_soon(part):
+    # Made-up damage: a megabyte of the same unfinished markup.
+    began = time.thread_time()
+    main_text(part * (1_000_000 // len(part)), frozenset([1]), frozenset([1]))
+    assert time.thread_time() - began < 10

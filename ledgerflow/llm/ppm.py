@@ -7,7 +7,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ DISCOUNT = 0.3          # taken from each count for the escape to shorter contex
 FOLDS, HELD_FOLD = 5, 1
 BLOCK_BYTES = 12 << 20  # text whose strings one task gathers and scores
 SLOT_KEYS = 4 << 20     # keys that one task looks up
-CHUNK_BYTES = 2 << 20   # text whose strings are in memory at once
+CHUNK_BYTES = 1 << 20   # text whose strings are in memory at once
 MERGE_FAN = 32          # tables of counts merged by one group
 START, END = 0xFE, 0xFF # bytes that UTF-8 doesn't have: before a text and after it
 STRINGS, WORDS = 0, 1   # kinds of counted keys
@@ -99,8 +98,9 @@ def gathered(texts: list[bytes], learnt: list[bool], order: int) -> dict[int, tu
         own = [t for t, x in zip(texts, learnt) if x == train]
         words: Counter = Counter()
         for part in portions(own, [len(t) for t in own], CHUNK_BYTES):
-            seen = pc.value_counts(pa.array(strings(part, order)[0]))
-            found[STRINGS].append((seen.field(0).to_numpy(), seen.field(1).to_numpy() * train))
+            keys = np.sort(strings(part, order)[0])
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+            found[STRINGS].append((keys[first], np.diff(first, append=len(keys)) * train))
             for text in part:
                 words.update(text.split())
         found[WORDS].append((word_keys(words), np.fromiter(words.values(), np.int64, len(words)) * train))

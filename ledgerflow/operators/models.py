@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
 from pyspark.ml.classification import (
     LogisticRegression,
     LogisticRegressionModel,
@@ -26,6 +27,7 @@ from ledgerflow.functions.text import ngram_terms, word_tokens
 from ledgerflow.operators import features as feats
 from ledgerflow.operators.ordering import numbered
 from ledgerflow.operators.text import without_stopwords
+from ledgerflow.sources.tables import read_existing
 
 MAX_ITER = 1000
 TOL = 1e-4                    # convergence tolerance of the fitted logistic models
@@ -77,19 +79,21 @@ class TextVectorizer:
         self.size = max(1, self.idf.count())
         return self
 
-    def transform(self, docs: DataFrame, text: str = "description") -> DataFrame:
-        """``(text, features)`` for every distinct non-NULL text; unseen terms are ignored."""
-        distinct_docs = docs.select(text).distinct().where(F.col(text).isNotNull())
+    def weights(self, distinct_docs: DataFrame, text: str) -> DataFrame:
+        """``(text, index, w)``: the weight of each known term of each text; unseen terms are ignored."""
         counts = (distinct_docs.select(text, F.explode(self.terms(F.col(text))).alias("term"))
                   .groupBy(text, "term").agg(F.count(F.lit(1)).alias("c")))
         known = counts.join(self.idf, "term")
         if self.kind == "counts":
-            weighted = known.select(text, "index", F.col("c").cast("double").alias("w"))
-        else:
-            raw = known.select(text, "index", ((1.0 + F.log("c")) * F.col("idf")).alias("w"))
-            norms = raw.groupBy(text).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("n"))
-            weighted = raw.join(norms, text).select(text, "index", (F.col("w") / F.col("n")).alias("w"))
-        vecs = to_sparse_vectors(weighted, text, F.col("index"), F.col("w"), self.size)
+            return known.select(text, "index", F.col("c").cast("double").alias("w"))
+        raw = known.select(text, "index", ((1.0 + F.log("c")) * F.col("idf")).alias("w"))
+        norms = raw.groupBy(text).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("n"))
+        return raw.join(norms, text).select(text, "index", (F.col("w") / F.col("n")).alias("w"))
+
+    def transform(self, docs: DataFrame, text: str = "description") -> DataFrame:
+        """``(text, features)`` for every distinct non-NULL text, to train on."""
+        distinct_docs = docs.select(text).distinct().where(F.col(text).isNotNull())
+        vecs = to_sparse_vectors(self.weights(distinct_docs, text), text, F.col("index"), F.col("w"), self.size)
         empty = (distinct_docs.join(vecs, text, "left_anti")
                  .select(text, _sparse(F.lit(self.size), F.array().cast("array<int>"),
                                        F.array().cast("array<double>")).alias("features")))
@@ -142,8 +146,8 @@ def load_vectorizer(spark: SparkSession, path: str):
 class TextClassifier:
     """Vectoriser, multinomial logistic model and label dictionary, saved together by path."""
 
-    def __init__(self, vectorizer, model, labels: DataFrame):
-        self.vectorizer, self.model, self.labels = vectorizer, model, labels
+    def __init__(self, vectorizer, model, labels: DataFrame, coefficients: DataFrame | None = None):
+        self.vectorizer, self.model, self.labels, self._coefficients = vectorizer, model, labels, coefficients
 
     @classmethod
     def fit(cls, training: DataFrame, vectorizer, max_iter: int = MAX_ITER, one_vs_rest: bool = False,
@@ -165,11 +169,35 @@ class TextClassifier:
         labels = train.select("label_id", "label").distinct()
         return cls(vectorizer, model, labels)
 
+    @property
+    def coefficients(self) -> DataFrame:
+        """``(index, c)``: a term's coefficient for each class; index -1 has the intercepts."""
+        if self._coefficients is None:
+            if isinstance(self.model, OneVsRestModel):
+                matrix = np.vstack([m.coefficients.toArray() for m in self.model.models])
+                intercepts = np.array([m.intercept for m in self.model.models])
+            else:
+                matrix, intercepts = self.model.coefficientMatrix.toArray(), self.model.interceptVector.toArray()
+            rows = zip(range(-1, matrix.shape[1]), np.vstack([intercepts, matrix.T]).tolist())
+            self._coefficients = self.labels.sparkSession.createDataFrame(list(rows), "index int, c array<double>")
+        return self._coefficients
+
     def logits(self, docs: DataFrame, text: str = "description") -> DataFrame:
-        """``(text, logits)`` per distinct text: class margins in label-id order."""
-        vecs = self.vectorizer.transform(docs, text)
-        scored = self.model.transform(vecs)
-        return scored.select(text, vector_to_array("rawPrediction").alias("logits"))
+        """``(text, logits)`` per distinct text: class margins in label-id order.
+
+        The terms of a text meet their coefficients in a join, so scoring needs neither vectors nor the model in any task. They
+        are added up in the order of the terms, which makes a text's logits the same in every run.
+        """
+        if isinstance(self.vectorizer, EmbeddingVectorizer):
+            scored = self.model.transform(self.vectorizer.transform(docs, text))
+            return scored.select(text, vector_to_array("rawPrediction").alias("logits"))
+        texts = docs.select(text).distinct().where(F.col(text).isNotNull())
+        weights = self.vectorizer.weights(texts, text).unionByName(texts.select(text, F.lit(-1).alias("index"), F.lit(1.0).alias("w")))
+        terms = weights.join(self.coefficients, "index").groupBy(text).agg(
+            F.sort_array(F.collect_list(F.struct("index", "w", "c"))).alias("terms"))
+        none = F.transform(F.col("terms")[0]["c"], lambda _: F.lit(0.0))
+        add = lambda total, term: F.zip_with(total, term["c"], lambda a, c: a + term["w"] * c)
+        return terms.select(text, F.aggregate("terms", none, add).alias("logits"))
 
     def score(self, docs: DataFrame, text: str = "description") -> DataFrame:
         """Rows of ``docs`` with logits and confidences; each distinct text is scored once, no text as an empty one."""
@@ -186,13 +214,15 @@ class TextClassifier:
         spark.createDataFrame([("ovr" if isinstance(self.model, OneVsRestModel) else "lr",)], "kind string") \
             .coalesce(1).write.mode("overwrite").text(f"{path}/model_kind")
         self.labels.write.mode("overwrite").parquet(f"{path}/labels")
+        if not isinstance(self.vectorizer, EmbeddingVectorizer):
+            self.coefficients.write.mode("overwrite").parquet(f"{path}/coefficients")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TextClassifier":
         vectorizer = load_vectorizer(spark, f"{path}/vectorizer")
         kind = spark.read.text(f"{path}/model_kind").first()[0]
         model = (OneVsRestModel if kind == "ovr" else LogisticRegressionModel).load(f"{path}/model")
-        return cls(vectorizer, model, spark.read.parquet(f"{path}/labels"))
+        return cls(vectorizer, model, spark.read.parquet(f"{path}/labels"), read_existing(spark, f"{path}/coefficients"))
 
 
 def renumbered(scored: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -109,6 +109,16 @@ def test_reloaded_model_scores_equal(spark, sf0001, text_model):
             assert logits == pytest.approx(again[tid], abs=1e-12)
 
 
+def test_logits_are_those_of_the_model(spark, sf0001, text_model):
+    model = mdl.TextClassifier.load(spark, text_model[0])
+    rows = training_data.build_training_set(spark, sf0001)
+    raw = model.model.transform(model.vectorizer.transform(rows)).select("description", "rawPrediction").collect()
+    got = {r["description"]: r["logits"] for r in model.logits(rows).collect()}
+    assert len(got) == len(raw)
+    for r in raw:
+        assert got[r["description"]] == pytest.approx(r["rawPrediction"].toArray().tolist(), abs=1e-9)
+
+
 def test_batch_score_independent_of_partitioning(spark, sf0001, text_model):
     path, _ = text_model
     whole = {(r["tid"], tuple(r["logits"] or ())) for r in M.batch_score(spark, sf0001, model_path=path).collect()}

@@ -1,5 +1,6 @@
 """Near copies and repeated passages against brute force over small texts built here."""
 
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ledgerflow.llm import repeats, simhash
 from ledgerflow.llm.common import components
+from ledgerflow.llm.packing import pack
 from ledgerflow.llm.repeats import remove_repeats
 
 DOCS = "doc_id bigint, text string, kept string, fp string"
@@ -70,6 +72,22 @@ def test_documents_without_an_id_of_their_own_stay_apart(spark):
     assert sorted(r["text"].strip() for r in out) == ["one", "three", "two"]
 
 
+def test_pipeline_returns_the_remaining_text(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "pack", partial(pack, window=100))
+    passage = " ".join(f"passage{i}" for i in range(60))
+    rows = [(i, f"é{i} " * 90 + passage * (i % 2) + f"end{i}", "k", "l", "r") for i in range(8)] + [(None, None, "k", "l", "r"), (9, "", "k", "l", "r")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, KEY string, left string, rest string").withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.cut_repeats(spark, corpus_pipeline.drop_near_copies(spark, docs, ""), "")
+    assert kept.columns == docs.columns
+    want = {r["doc_id"]: r["text"] or "" for r in kept.collect()}
+    assert sum("passage" not in text for text in want.values()) == len(want)
+    got = {i: b"" for i in want}
+    for r in sorted(corpus_pipeline.pack_sequences(spark, kept, "").collect(), key=lambda r: r["piece"]):
+        assert len(r["content"]) == r["length"] <= r["width"]
+        got[r["doc_id"]] += bytes(r["content"])
+    assert {i: text.decode() for i, text in got.items()} == want
+
+
 def cut(texts, least):
     seen = {}
     for text in texts:

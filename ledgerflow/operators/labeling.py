@@ -64,3 +64,25 @@ def join_category_mapping(card: DataFrame, rules: DataFrame) -> DataFrame:
     lookup = sized_broadcast(rules.select(F.col("description").alias("_rule_description"), "category"))
     joined = card.join(lookup, card["Buchungstext"] == lookup["_rule_description"], "left")
     return joined.select("Einkaufsdatum", "Buchungstext", "Betrag", "Belastung", "Gutschrift", "Monat", "category")
+
+
+def propose_category_rules(reviews: DataFrame, rules: DataFrame) -> DataFrame:
+    """What the lookup ``rules`` should say about each description, going by ``reviews`` (``description, category``).
+
+    The category of most reviews is proposed, of equally frequent ones the first. ``status`` tells what that means for the
+    lookup: 'new' (it lacks the description), 'same', 'differs' (some row says otherwise or nothing), or
+    'unreviewed'. Reviews are counted per category first, so a frequent description is a few lines.
+    """
+    votes = (reviews.where("description IS NOT NULL AND category IS NOT NULL")
+             .groupBy("description", "category").agg(F.count("*").alias("n")))
+    best = F.min(F.struct(-F.col("n"), "category"))
+    proposed = votes.groupBy("description").agg(F.sum("n").alias("n_reviewed"), F.max("n").alias("n_agree"), best["category"].alias("category"))
+    known = rules.groupBy("description").agg(F.count("*").alias("n_rules"), F.count("category").alias("_n_named"),
+                                             F.min("category").alias("_least"), F.max("category").alias("_most"))
+    none = F.lit(0).cast("bigint")
+    agrees = (F.col("_n_named") == F.col("n_rules")) & (F.col("_least") == F.col("category")) & (F.col("_most") == F.col("category"))
+    status = (F.when(F.col("n_reviewed").isNull(), "unreviewed").when(F.col("n_rules").isNull(), "new")
+              .when(agrees, "same").otherwise("differs"))
+    return (proposed.join(known, "description", "full_outer")
+            .select("description", "category", F.coalesce("n_reviewed", none).alias("n_reviewed"), F.coalesce("n_agree", none).alias("n_agree"),
+                    F.coalesce("n_rules", none).alias("n_rules"), status.alias("status")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerflow.sources.tables import sized_broadcast
 
@@ -67,14 +68,42 @@ def monthly_trend(monthly: DataFrame, currency: str = "CHF", categories=TREND_CA
     return monthly.where(F.col("currency") == F.lit(currency)).groupBy("month").agg(*aggs)
 
 
+def money_out(unified: DataFrame) -> DataFrame:
+    """Dated rows that spend money; exchanges within the wallet don't."""
+    return unified.where((F.col("amount") < 0) & F.col("date").isNotNull()
+                         & ~((F.col("bank") == F.lit("wallet")) & F.col("type").eqNullSafe(F.lit("EXCHANGE"))))
+
+
 def annual_spend(unified: DataFrame) -> DataFrame:
     """Spending per (year, currency, bank): money out, without wallet exchanges."""
-    rows = unified.where((F.col("amount") < 0) & F.col("date").isNotNull()
-                         & ~((F.col("bank") == F.lit("wallet")) & F.col("type").eqNullSafe(F.lit("EXCHANGE"))))
-    return (rows.groupBy(F.year("date").alias("year"), "currency", "bank")
+    return (money_out(unified).groupBy(F.year("date").alias("year"), "currency", "bank")
             .agg((-F.sum("amount")).cast(MONEY).alias("spend"), F.count(F.lit(1)).alias("n_rows")))
 
 
+def recurring_costs(unified: DataFrame, least_months: int = 3) -> DataFrame:
+    """Payees that got money in at least ``least_months`` months without a gap: a row per such run.
+
+    The payee is the ``description`` of ``unified``; rows without one are left out, but count for the latest month of their
+    bank, up to which a run must last to be ``active``. ``min_month`` and ``max_month`` are the cheapest and dearest month,
+    equal where the price is fixed. Rows are summed per month before runs are looked for, so even a merchant with
+    most of the rows has one line per month there.
+    """
+    rows = money_out(unified)
+    month = F.year("date") * 12 + F.month("date") - 1
+    monthly = (rows.where("description IS NOT NULL").groupBy("bank", F.col("description").alias("payee"), "currency", month.alias("at"))
+               .agg((-F.sum("amount")).cast(MONEY).alias("cost")))
+    place = F.row_number().over(Window.partitionBy("bank", "payee", "currency").orderBy("at"))
+    runs = (monthly.withColumn("run", F.col("at") - place).groupBy("bank", "payee", "currency", "run")
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n_months"), F.sum("cost").cast(MONEY).alias("total"),
+                 F.min("cost").alias("min_month"), F.max("cost").alias("max_month"))
+            .where(F.col("n_months") >= least_months))
+    latest = rows.groupBy("bank").agg(F.max(month).alias("latest"))         # a row per bank
+    written = lambda at: (F.floor(F.col(at) / 12) * 100 + F.col(at) % 12 + 1).cast("int")
+    return (runs.join(F.broadcast(latest), "bank")
+            .select("bank", "payee", "currency", written("first").alias("first_month"), written("last").alias("last_month"), "n_months",
+                    "total", "min_month", "max_month", (F.col("last") == F.col("latest")).alias("active")))
+
+
 def distinct_descriptions(ledger: DataFrame) -> DataFrame:
     """Distinct non-NULL descriptions with their row counts."""
     return (ledger.where(F.col("description").isNotNull())

@@ -162,15 +162,20 @@ def close_month(spark: SparkSession, d: str, month: int | None = None, root: str
 
 # ---------------------------------------------------------------- year
 
-def year_close(spark: SparkSession, d: str, year: int = 2025) -> DataFrame:
-    """A year's spending per category from the flow sheets and the giro account, with average and largest month."""
-    apply_job_conf(spark)
-    flows = union_flow_months(read_table(spark, d, "sheet_rows"), read_table(spark, d, "sheet_index"), since=year * 100)
+def categorised_rows(spark: SparkSession, d: str, since: int) -> DataFrame:
+    """Rows of the flow sheets and the giro account from the year ``since`` on: ``source, date, category, amount``."""
+    flows = union_flow_months(read_table(spark, d, "sheet_rows"), read_table(spark, d, "sheet_index"), since=since * 100)
     giro = ledger.giro_rows(read_table(spark, d, "giro_rows"))
-    rows = (flows.select(F.lit("flow").alias("source"), F.col("month_date").alias("date"),
+    return (flows.select(F.lit("flow").alias("source"), F.col("month_date").alias("date"),
                          F.col("new_label").alias("category"), "amount")
             .unionByName(giro.select(F.lit("giro").alias("source"), "date", "category", "amount"))
-            .where(F.year("date") == year).withColumn("month", F.month("date")))
+            .where(F.year("date") >= since))
+
+
+def year_close(spark: SparkSession, d: str, year: int = 2025) -> DataFrame:
+    """A year's spending per category from the flow sheets and the giro account, with average and largest month."""
+    apply_job_conf(spark)
+    rows = categorised_rows(spark, d, year).where(F.year("date") == year).withColumn("month", F.month("date"))
     n_months = rows.agg(F.count_distinct("month")).first()[0]
     part = lambda source: F.sum(F.when(F.col("source") == source, -F.col("amount")).otherwise(0)).cast(MONEY)
     monthly = (rows.where("amount < 0").groupBy("category", "month")
@@ -182,13 +187,16 @@ def year_close(spark: SparkSession, d: str, year: int = 2025) -> DataFrame:
         F.max(F.col("flow") + F.col("giro")).cast(MONEY).alias("max_month"), F.count("*").alias("n_months"))
 
 
-YEAR_CLOSE_SQL = f"""
-WITH r AS (
+CATEGORISED_ROWS_SQL = f"""
   SELECT 'flow' AS source, make_date(s.month // 100, s.month % 100, 1) AS date, x.new_label AS category,
     CAST(x.amount AS DECIMAL(18,2)) AS amount
   FROM sheet_rows x JOIN (SELECT DISTINCT table_name, month FROM ({training_data.SCAN_REVIEW_SHEETS_SQL})
                           WHERE layout = 'flow') s ON x.sheet_name = s.table_name
-  UNION ALL SELECT 'giro', date, category, amount FROM ({ledgers.GIRO_LEDGER_SQL})),
+  UNION ALL SELECT 'giro', date, category, amount FROM ({ledgers.GIRO_LEDGER_SQL})
+"""
+
+YEAR_CLOSE_SQL = f"""
+WITH r AS ({CATEGORISED_ROWS_SQL}),
 y AS (SELECT *, month(date) AS month FROM r WHERE year(date) = 2025),
 m AS (SELECT category, month, sum(-amount) AS total, coalesce(sum(-amount) FILTER (source = 'flow'), 0) AS flow,
         coalesce(sum(-amount) FILTER (source = 'giro'), 0) AS giro FROM y WHERE amount < 0 GROUP BY ALL)
@@ -199,6 +207,43 @@ FROM m, (SELECT count(DISTINCT month) AS n FROM y) n GROUP BY category, n.n
 """
 
 
+def budget_check(spark: SparkSession, d: str, year: int = 2025) -> DataFrame:
+    """Monthly spending per category in the year after ``year``, held against the average and largest month of ``year``.
+
+    Every category of either year has a row in every month that has any data yet, so a month without spending shows as 0.
+    Status: 'new' without a budget, 'over' above the largest month, 'high' above the average, else 'ok'. A category's
+    twelve sums travel in one row, so categories and months are never joined.
+    """
+    apply_job_conf(spark)
+    rows = (categorised_rows(spark, d, year).where(F.year("date") <= year + 1)
+            .withColumn("month", F.year("date") * 100 + F.month("date")))
+    months = sorted(r["month"] for r in rows.select("month").distinct().collect())      # 24 at most
+    closed, new = ([m for m in months if m // 100 == y] for y in (year, year + 1))
+    of_closed = F.when(F.col("month") < (year + 1) * 100, F.col("total"))
+    sums = (rows.where("amount < 0").groupBy("category", "month").agg((-F.sum("amount")).cast(MONEY).alias("total"))
+            .groupBy("category").agg(
+                F.round(F.try_divide(F.sum(of_closed), F.lit(len(closed))), 2).cast(MONEY).alias("avg_month"),
+                F.max(of_closed).alias("max_month"), F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("spent")))
+    status = (F.when(F.col("max_month").isNull(), "new").when(F.col("spend") > F.col("max_month"), "over")
+              .when(F.col("spend") > F.col("avg_month"), "high").otherwise("ok"))
+    return (sums.withColumn("month", F.explode(F.array(*map(F.lit, new)).cast("array<int>")))
+            .withColumn("spend", F.coalesce(F.try_element_at("spent", "month"), F.lit(0)).cast(MONEY))
+            .select("month", "category", "spend", "avg_month", "max_month", status.alias("status")))
+
+
+BUDGET_CHECK_SQL = f"""
+WITH r AS (SELECT year(date) * 100 + month(date) AS month, category, amount FROM ({CATEGORISED_ROWS_SQL})),
+c AS (SELECT DISTINCT category FROM r WHERE amount < 0 AND month BETWEEN 202501 AND 202612),
+m AS (SELECT DISTINCT month FROM r WHERE month BETWEEN 202601 AND 202612),
+s AS (SELECT m.month, c.category,
+        coalesce((SELECT -sum(amount) FROM r WHERE r.month = m.month AND r.category IS NOT DISTINCT FROM c.category AND amount < 0), 0) AS spend
+      FROM m, c)
+SELECT s.month, s.category, s.spend, y.avg_month, y.max_month,
+  CASE WHEN y.max_month IS NULL THEN 'new' WHEN s.spend > y.max_month THEN 'over' WHEN s.spend > y.avg_month THEN 'high' ELSE 'ok' END AS status
+FROM s LEFT JOIN ({YEAR_CLOSE_SQL}) y ON s.category IS NOT DISTINCT FROM y.category
+"""
+
+
 # ---------------------------------------------------------------- views
 
 LEDGER_VIEWS = {"wallet": "wallet_ledger", "card": "card_ledger", "giro": "giro_ledger", "flows": "union_flow_months",

@@ -128,6 +128,16 @@ def annual_spend(spark: SparkSession, d: str) -> DataFrame:
     return reports.annual_spend(unified_ledger(spark, d))
 
 
+def recurring_costs(spark: SparkSession, d: str, least_months: int = 3) -> DataFrame:
+    """What is paid every month, such as rent and subscriptions, with the time it ran and its price range.
+
+    A giro payment is known by the account it went to, as its text changes from month to month.
+    """
+    giro = ledger.giro_rows(read_table(spark, d, "giro_rows")).withColumn("description", F.coalesce("related_iban", "description"))
+    unified = ledger.unified_ledger(ledger.wallet_rows(_wallet_raw(spark, d)), giro, card_ledger(spark, d))
+    return reports.recurring_costs(unified, least_months)
+
+
 def distinct_descriptions(spark: SparkSession, d: str, month: int = DEFAULT_MONTH) -> DataFrame:
     """A month's distinct descriptions, each to be scored once."""
     return reports.distinct_descriptions(ledger.wallet_rows(_wallet_raw(spark, d).where(F.col("month") == month)))
@@ -318,6 +328,21 @@ WHERE amount < 0 AND date IS NOT NULL AND NOT (bank = 'wallet' AND type IS NOT D
 GROUP BY ALL
 """
 
+RECURRING_COSTS_SQL = f"""
+WITH s AS (
+  SELECT bank, date, description AS payee, currency, amount FROM ({UNIFIED_LEDGER_SQL})
+  WHERE bank = 'card' OR bank = 'wallet' AND type IS DISTINCT FROM 'EXCHANGE'
+  UNION ALL SELECT 'giro', date, coalesce(related_iban, description), 'CHF', amount FROM ({GIRO_LEDGER_SQL})),
+m AS (SELECT bank, payee, currency, date_trunc('month', date) AS month, -sum(amount) AS cost
+      FROM s WHERE amount < 0 AND date IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, month - to_months(CAST(row_number() OVER (PARTITION BY bank, payee, currency ORDER BY month) AS INTEGER)) AS run
+      FROM m WHERE payee IS NOT NULL)
+SELECT bank, payee, currency, year(min(month)) * 100 + month(min(month)) AS first_month,
+  year(max(month)) * 100 + month(max(month)) AS last_month, count(*) AS n_months, sum(cost) AS total,
+  min(cost) AS min_month, max(cost) AS max_month, max(month) = (SELECT max(month) FROM m WHERE m.bank = r.bank) AS active
+FROM r GROUP BY bank, payee, currency, run HAVING count(*) >= 3
+"""
+
 DISTINCT_DESCRIPTIONS_SQL = f"""
 WITH n AS ({WALLET_NORMALIZED_SQL})
 SELECT description, count(*) AS n_rows FROM n WHERE month = 202603 AND description IS NOT NULL GROUP BY description

@@ -66,6 +66,12 @@ def merge_labels(spark: SparkSession, d: str) -> DataFrame:
                        labeling.merge_labels_col(F.col("i1_true_label")).alias("label"))
 
 
+def propose_category_rules(spark: SparkSession, d: str) -> DataFrame:
+    """A category per description by its reviews, and where the hand-kept lookup lacks it or differs."""
+    reviews = union_reviewed_months(spark, d).select("description", F.col("i1_true_label").alias("category"))
+    return labeling.propose_category_rules(reviews, read_table(spark, d, "category_rules"))
+
+
 def split_by_id(spark: SparkSession, d: str) -> DataFrame:
     """Stable train/validation/test split of every reviewed row from its id."""
     rows = union_reviewed_months(spark, d)
@@ -225,6 +231,19 @@ SELECT tid, i1_true_label,
 FROM ({UNION_REVIEWED_MONTHS_SQL})
 """
 
+PROPOSE_CATEGORY_RULES_SQL = f"""
+WITH v AS (SELECT description, i1_true_label AS category, count(*) AS n FROM ({UNION_REVIEWED_MONTHS_SQL})
+           WHERE description IS NOT NULL AND i1_true_label IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, sum(n) OVER (PARTITION BY description) AS n_reviewed,
+        row_number() OVER (PARTITION BY description ORDER BY n DESC, category) AS place FROM v),
+d AS (SELECT description FROM v UNION SELECT description FROM category_rules)
+SELECT d.description, b.category, coalesce(b.n_reviewed, 0) AS n_reviewed, coalesce(b.n, 0) AS n_agree, count(r.description) AS n_rules,
+  CASE WHEN b.n IS NULL THEN 'unreviewed' WHEN count(r.description) = 0 THEN 'new'
+       WHEN bool_and(coalesce(r.category = b.category, false)) THEN 'same' ELSE 'differs' END AS status
+FROM d LEFT JOIN b ON b.description = d.description AND b.place = 1 LEFT JOIN category_rules r ON r.description = d.description
+GROUP BY d.description, b.category, b.n_reviewed, b.n
+"""
+
 SPLIT_BY_ID_SQL = f"""
 SELECT tid, month, CASE WHEN tid IS NULL THEN 'unknown' WHEN abs(tid % 10) <= 7 THEN 'train'
                         WHEN abs(tid % 10) = 8 THEN 'validation' ELSE 'test' END AS split_set

@@ -15,6 +15,7 @@ from oracle import assert_same, rows_of_spark
 CASES = [
     (C.add_ledger_month, C.ADD_LEDGER_MONTH_SQL),
     (C.year_close, C.YEAR_CLOSE_SQL),
+    (C.budget_check, C.BUDGET_CHECK_SQL),
     (C.publish_ledger_views, C.PUBLISH_LEDGER_VIEWS_SQL),
     (C.review_accuracy, C.REVIEW_ACCURACY_SQL),
 ]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from ledgerflow.operators import reports
 from ledgerflow.plans import ledgers as L
 from oracle import assert_same
 
 CASES = [
     (L.wallet_ledger, L.WALLET_LEDGER_SQL),
+    (L.recurring_costs, L.RECURRING_COSTS_SQL),
     (L.description_first_seen, L.DESCRIPTION_FIRST_SEEN_SQL),
     (L.ledger_month_slice, L.LEDGER_MONTH_SLICE_SQL),
     (L.label_by_rules, L.LABEL_BY_RULES_SQL),
@@ -53,3 +58,17 @@ def test_conform_columns_and_head_tail(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 0, 0), ("b", 5, 0), ("c", 0, 0), ("d", 7, 0)]
     ends = reports.head_tail(df, ["k"], n=1).collect()
     assert {(r["end"], r["k"]) for r in ends} == {("head", 1), ("tail", 4)}
+
+
+def test_recurring_costs_break_at_gaps(spark):
+    # made-up payments: rent over the turn of the year with a rise, a gap, and a payee seen too rarely
+    row = lambda day, text, amount, bank="giro", kind=None: (bank, dt.date.fromisoformat(day), text, Decimal(amount), "CHF", kind)
+    rows = [row("2025-11-30", "Rent", -100), row("2025-12-01", "Rent", -100), row("2026-01-31", "Rent", -70), row("2026-01-31", "Rent", -50),
+            row("2026-03-01", "Rent", -120), row("2026-03-02", None, -1), row("2026-01-01", "rent", -9), row("2026-02-01", "Rent", 100),
+            *[row(f"2026-0{m}-01", "To EUR", -5, "wallet", "EXCHANGE") for m in (1, 2, 3)],
+            *[row(f"2026-0{m}-01", "Music", -5, "card") for m in (1, 2, 3)]]
+    unified = spark.createDataFrame(rows, "bank string, date date, description string, amount decimal(18,2), currency string, type string")
+    found = {r["payee"]: tuple(r)[3:] for r in reports.recurring_costs(unified).collect()}
+    assert found == {"Rent": (202511, 202601, 3, Decimal(320), Decimal(100), Decimal(120), False),
+                     "Music": (202601, 202603, 3, Decimal(15), Decimal(5), Decimal(5), True)}
+    assert reports.recurring_costs(unified, least_months=1).where("payee = 'Rent'").count() == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import labeling
 from ledgerflow.operators.training import split_by_id_col
 from ledgerflow.plans import training_data as T
 from oracle import assert_same
@@ -12,6 +13,7 @@ from oracle import assert_same
 CASES = [
     (T.scan_review_sheets, T.SCAN_REVIEW_SHEETS_SQL),
     (T.union_reviewed_months, T.UNION_REVIEWED_MONTHS_SQL),
+    (T.propose_category_rules, T.PROPOSE_CATEGORY_RULES_SQL),
     (T.union_flow_months, T.UNION_FLOW_MONTHS_SQL),
     (T.training_set, T.TRAINING_SET_SQL),
     (T.merge_labels, T.MERGE_LABELS_SQL),
@@ -64,3 +66,14 @@ def test_snapshot_replaces_only_its_run(spark, sf001, tmp_path):
 def test_label_check_fails_on_problems(spark, sf001):
     with pytest.raises(T.LabelSetError):
         T.validate_label_set(spark, sf001)
+
+
+def test_proposed_rules_tell_what_the_lookup_lacks(spark):
+    # made-up reviews and lookup rows
+    reviews = spark.createDataFrame([("a", "x"), ("a", "y"), ("b", "x"), ("c", "x"), ("d", "x"), ("D", "x"), (None, "x"), ("e", None)],
+                                    "description string, category string")
+    rules = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "x"), ("b", None), ("c", "y"), ("d", "x"), ("d", "y"), ("e", "x")],
+                                  "description string, category string")
+    found = {r["description"]: tuple(r)[1:] for r in labeling.propose_category_rules(reviews, rules).collect()}
+    assert found == {"a": ("x", 2, 1, 2, "same"), "b": ("x", 1, 1, 2, "differs"), "c": ("x", 1, 1, 1, "differs"),
+                     "d": ("x", 1, 1, 2, "differs"), "D": ("x", 1, 1, 0, "new"), "e": (None, 0, 0, 1, "unreviewed")}

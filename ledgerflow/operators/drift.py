@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 BASE, CURRENT = "base", "current"
 JS_BINS = 10
@@ -64,6 +65,13 @@ def total_variation_drift(sides: DataFrame, threshold: float = 0.1) -> DataFrame
     return d.select("feature", F.col("tv").alias("distance"), (F.col("tv") > F.lit(threshold)).alias("alert"))
 
 
+def divergence_term() -> Column:
+    """What a bin with the shares ``p`` and ``q`` adds to the Jensen-Shannon divergence."""
+    m = (F.col("p") + F.col("q")) / 2
+    return (F.when(F.col("p") > 0, F.col("p") * F.log2(F.col("p") / m)).otherwise(0.0)
+            + F.when(F.col("q") > 0, F.col("q") * F.log2(F.col("q") / m)).otherwise(0.0)) / 2
+
+
 def numeric_drift(sides: DataFrame, threshold: float = 0.3, bins: int = JS_BINS, keys: tuple[str, ...] = ("feature",),
                   n: str | None = None) -> DataFrame:
     """Jensen-Shannon divergence (log base 2) over equal-width bins of the pooled range.
@@ -82,11 +90,8 @@ def numeric_drift(sides: DataFrame, threshold: float = 0.3, bins: int = JS_BINS,
     per_bin = shares.groupBy(*keys, "bin").agg(
         F.sum(F.when(F.col("side") == BASE, F.col("share")).otherwise(0.0)).alias("p"),
         F.sum(F.when(F.col("side") == CURRENT, F.col("share")).otherwise(0.0)).alias("q"))
-    m = (F.col("p") + F.col("q")) / 2
-    term = (F.when(F.col("p") > 0, F.col("p") * F.log2(F.col("p") / m)).otherwise(0.0)
-            + F.when(F.col("q") > 0, F.col("q") * F.log2(F.col("q") / m)).otherwise(0.0)) / 2
     both = totals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_sides")).where("n_sides = 2").drop("n_sides")
-    js = per_bin.groupBy(*keys).agg(F.sum(term).alias("divergence")).join(both, list(keys))
+    js = per_bin.groupBy(*keys).agg(F.sum(divergence_term()).alias("divergence")).join(both, list(keys))
     return js.select(*keys, "divergence", (F.col("divergence") > F.lit(threshold)).alias("alert"))
 
 
@@ -101,6 +106,58 @@ def mean_shift_drift(sides: DataFrame, threshold: float = 0.1) -> DataFrame:
     return means.select("feature", "base_mean", "current_mean", F.coalesce(alert, F.lit(False)).alias("alert"))
 
 
+# ---------------------------------------------------------------- every month against its past
+
+def drift_from_past(rows: DataFrame, categories: dict[str, Column], number: Column, threshold: float = 0.3, bins: int = JS_BINS) -> DataFrame:
+    """How far each month lies from the training rows of all months before it, for all months at once.
+
+    ``rows`` has ``month`` and ``is_base`` (a row that later months are compared with). ``categories`` are compared by their
+    largest gap in shares, the whole ``number`` by its divergence over ``bins`` of the range that both sides span. Returns
+    ``month, n_rows``, a column per category, ``number`` and ``drifted`` for the months with something before them.
+
+    Rows are counted once per value and month. A value's line then stands for the months until its next one, in which only
+    the totals change; no month reads the rows of its past again.
+    """
+    features = {**{name: c.cast("string") for name, c in categories.items()}, "number": number.cast("string")}
+    counts = (rows.select("month", "is_base", *[c.alias(name) for name, c in features.items()])
+              .unpivot(["month", "is_base"], list(features), "feature", "value").groupBy("feature", "value", "month")
+              .agg(F.count("*").alias("n"), F.count_if("is_base").alias("n_base")).checkpoint())
+    months = F.array(*[F.lit(r["month"]) for r in counts.select("month").distinct().orderBy("month").collect()]).cast("array<int>")
+
+    known = lambda n: F.sum(F.when(F.col("value").isNotNull(), F.col(n)).otherwise(0))
+    past = Window.partitionBy("feature").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    totals = (counts.groupBy("feature", "month").agg(F.sum("n").alias("n_rows"), known("n").alias("current_total"),
+                                                     F.sum("n_base").alias("any_base"), known("n_base").alias("known_base"))
+              .select("feature", "month", "n_rows", "current_total", F.sum("any_base").over(past).alias("n_past"),
+                      F.sum("known_base").over(past).alias("base_total")).where("n_past > 0"))     # a line per feature and month
+
+    own = Window.partitionBy("feature", "value").orderBy("month")
+    lines = counts.where("value IS NOT NULL").select(
+        "feature", "value", "n", "n_base", F.array_position(months, F.col("month")).alias("first"),
+        F.coalesce(F.sum("n_base").over(own.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lead("month").over(own).alias("next"))
+    until = F.coalesce(F.array_position(months, F.col("next")) - 1, F.size(months))
+    is_first = F.col("at") == F.col("first")
+    share = lambda n, total: F.coalesce(F.try_divide(n, F.col(total)), F.lit(0.0))
+    shares = (lines.withColumn("at", F.explode(F.sequence(F.col("first"), until.cast("bigint"))))
+              .withColumn("month", F.element_at(months, F.col("at").cast("int"))).join(F.broadcast(totals), ["feature", "month"])
+              .select("feature", "month", "value",
+                      share(F.when(is_first, F.col("before")).otherwise(F.col("before") + F.col("n_base")), "base_total").alias("p"),
+                      share(F.when(is_first, F.col("n")).otherwise(0), "current_total").alias("q")))
+
+    gaps = shares.where("feature <> 'number'").groupBy("feature", "month").agg(F.max(F.abs(F.col("p") - F.col("q"))).alias("distance"))
+    numbers = shares.where("feature = 'number' AND p + q > 0").select("month", F.col("value").cast("bigint").alias("value"), "p", "q")
+    span = numbers.groupBy("month").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    place = F.expr(f"CASE WHEN hi > lo THEN least((value - lo) * {bins} div (hi - lo), {bins - 1}) ELSE 0 END")
+    binned = numbers.join(F.broadcast(span), "month").groupBy("month", place.alias("bin")).agg(F.sum("p").alias("p"), F.sum("q").alias("q"))
+    spread = binned.groupBy("month").agg(F.sum(divergence_term()).alias("distance")).withColumn("feature", F.lit("number"))
+
+    distances = totals.join(gaps.unionByName(spread), ["feature", "month"], "left")
+    wide = distances.groupBy("month").agg(F.max("n_rows").alias("n_rows"), *[
+        F.coalesce(F.max(F.when(F.col("feature") == name, F.col("distance"))), F.lit(0.0)).alias(name) for name in features])
+    return wide.withColumn("drifted", F.greatest(*features) > threshold + 1e-9)       # what rounding adds is no drift
+
+
 # ---------------------------------------------------------------- monitor reports
 
 REPORT_SCHEMA = ("struct<featureAnomalies: array<struct<featureDisplayName: string, deviation: double, "

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import labeling, ledger, reports, training
+from ledgerflow.operators import labeling, ledger, reports, training, transfers
 from ledgerflow.session import apply_job_conf, work_dir
 from ledgerflow.sources.sinks import publish_clustered_ledger as publish
 from ledgerflow.sources.sheets import union_flow_months
@@ -138,6 +138,21 @@ def recurring_costs(spark: SparkSession, d: str, least_months: int = 3) -> DataF
     return reports.recurring_costs(unified, least_months)
 
 
+def own_transfers(spark: SparkSession, d: str, root: str | None = None) -> DataFrame:
+    """Wallet top-ups with the giro or card payments that funded them.
+
+    Spending across banks counts such money twice: when it leaves the bank and when the wallet spends it. Yearly spending
+    without these payments is stored in ``annual_spend`` under ``root``.
+    """
+    root = root or work_dir(spark, "own_transfers")
+    wallet = ledger.wallet_rows(_wallet_raw(spark, d))
+    unified = ledger.unified_ledger(wallet, ledger.giro_rows(read_table(spark, d, "giro_rows")), card_ledger(spark, d))
+    top_ups = transfers.completed_top_ups(wallet)
+    funded = transfers.fund_top_ups(top_ups, unified.where("bank <> 'wallet'")).checkpoint()
+    transfers.without_transfers(reports.annual_spend(unified), funded).write.mode("overwrite").parquet(f"{root}/annual_spend")
+    return transfers.pair_top_ups(top_ups, funded)
+
+
 def distinct_descriptions(spark: SparkSession, d: str, month: int = DEFAULT_MONTH) -> DataFrame:
     """A month's distinct descriptions, each to be scored once."""
     return reports.distinct_descriptions(ledger.wallet_rows(_wallet_raw(spark, d).where(F.col("month") == month)))

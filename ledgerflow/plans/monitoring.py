@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import drift
+from ledgerflow.operators import drift, training
 from ledgerflow.plans import ledgers, training_data
-from ledgerflow.session import apply_job_conf
+from ledgerflow.session import apply_job_conf, work_dir
+from ledgerflow.sources.sinks import write_partitions
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming import events
 
@@ -44,6 +45,29 @@ def mean_shift_drift(spark: SparkSession, d: str, month: int = DEFAULT_MONTH, th
     return drift.mean_shift_drift(_sides(spark, d, MEAN_FEATURES, month), threshold)
 
 
+GATE_STATE = ("n_rows bigint, type_distance double, weekday_distance double, description_distance double, "
+              "amount_divergence double, retrain boolean, month int")
+
+
+def retrain_gate(spark: SparkSession, d: str, month: int | None = None, root: str | None = None) -> DataFrame:
+    """Which reviewed months drifted from the training rows before them, so that models are trained only when it is due.
+
+    The state table under ``root`` has a row per month. With ``month``, the one just approved, only its row is renewed;
+    later months never change it. Returns the whole table.
+    """
+    root = root or work_dir(spark, "retrain_gate")
+    reviewed = training_data.union_reviewed_months(spark, d)
+    if month is not None:
+        reviewed = reviewed.where(F.col("month") <= month)
+    rows = (training.select_features(training.eligible_labelled(reviewed), extra=["month"])
+            .withColumn("is_base", training.split_by_id_col(F.col("tid")) == "train"))
+    categories = {"type_distance": F.col("type"), "weekday_distance": F.col("started_weekday"), "description_distance": F.col("description")}
+    state = (drift.drift_from_past(rows, categories, F.round(F.col("amount") * 100).cast("bigint"))
+             .withColumnsRenamed({"number": "amount_divergence", "drifted": "retrain"}))
+    write_partitions(state if month is None else state.where(F.col("month") == month), f"{root}/months", ["month"])
+    return spark.read.schema(GATE_STATE).parquet(f"{root}/months").select("month", *state.drop("month").columns)
+
+
 def drift_verdict(spark: SparkSession, d: str) -> DataFrame:
     apply_job_conf(spark)
     return drift.drift_verdict(read_table(spark, d, "monitor_reports"))
@@ -113,6 +137,27 @@ m AS (SELECT 'amount' AS feature, avg(amount) FILTER (WHERE side = 'base') AS b,
 SELECT feature, b AS base_mean, c AS current_mean, coalesce(b <> 0 AND abs(c - b) > 0.1 * abs(b), false) AS alert FROM m
 """
 
+RETRAIN_GATE_SQL = f"""
+WITH t AS (SELECT month, type, CAST(isodow(started) AS VARCHAR) AS weekday, lower(description) AS description,
+             CAST(round(amount * 100) AS BIGINT) AS cents, coalesce(abs(tid % 10) <= 7, false) AS base
+           FROM ({training_data.ELIGIBLE_LABELLED_SQL})),
+s AS (SELECT m, t.month = m AS now, t.* FROM (SELECT DISTINCT month AS m FROM t) JOIN t ON t.month = m OR t.month < m AND base),
+v AS (SELECT m, now, unnest(['type', 'weekday', 'description']) AS f, unnest([type, weekday, description]) AS v FROM s),
+c AS (SELECT m, f, v, count(*) FILTER (now) AS a, count(*) FILTER (NOT now) AS b FROM v WHERE v IS NOT NULL GROUP BY ALL),
+g AS (SELECT m, f, abs(coalesce(a / nullif(sum(a) OVER w, 0), 0) - coalesce(b / nullif(sum(b) OVER w, 0), 0)) AS gap
+      FROM c WINDOW w AS (PARTITION BY m, f)),
+r AS (SELECT m, now, cents, min(cents) OVER (PARTITION BY m) AS lo, max(cents) OVER (PARTITION BY m) AS hi FROM s),
+h AS (SELECT m, CASE WHEN hi > lo THEN least((cents - lo) * 10 // (hi - lo), 9) ELSE 0 END AS bin,
+        count(*) FILTER (now) AS a, count(*) FILTER (NOT now) AS b FROM r GROUP BY ALL),
+q AS (SELECT m, a / sum(a) OVER (PARTITION BY m) AS p, b / sum(b) OVER (PARTITION BY m) AS q FROM h),
+j AS (SELECT m, sum((CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) ELSE 0 END + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE 0 END) / 2) AS d
+      FROM q GROUP BY m),
+n AS (SELECT m, count(*) FILTER (now) AS n_rows FROM s GROUP BY m HAVING bool_or(NOT now)),
+d AS (SELECT n.m AS month, n.n_rows, coalesce(max(gap) FILTER (f = 'type'), 0) AS x, coalesce(max(gap) FILTER (f = 'weekday'), 0) AS y,
+        coalesce(max(gap) FILTER (f = 'description'), 0) AS z FROM n LEFT JOIN g ON g.m = n.m GROUP BY n.m, n.n_rows)
+SELECT d.*, j.d, greatest(x, y, z, j.d) > 0.3 + 1e-9 AS retrain FROM d JOIN j ON j.m = d.month
+"""
+
 DRIFT_VERDICT_SQL = """
 WITH j AS (SELECT report_id, try_cast(body AS JSON) AS b FROM monitor_reports),
 fa AS (SELECT report_id, unnest(from_json(b -> 'featureAnomalies', '[{"deviation": "DOUBLE", "threshold": "DOUBLE"}]')) AS e

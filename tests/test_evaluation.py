@@ -29,6 +29,7 @@ CASES = [
     (E.prediction_drift, E.PREDICTION_DRIFT_SQL),
     (E.store_predictions, E.STORE_PREDICTIONS_SQL),
     (E.prediction_lines_roundtrip, E.PREDICTION_LINES_ROUNDTRIP_SQL),
+    (M.retrain_gate, M.RETRAIN_GATE_SQL),
     (M.categorical_drift, M.CATEGORICAL_DRIFT_SQL),
     (M.total_variation_drift, M.TOTAL_VARIATION_DRIFT_SQL),
     (M.numeric_drift, M.NUMERIC_DRIFT_SQL),
@@ -147,3 +148,25 @@ def test_month_markers(spark):
     assert got[4] == (202403, "eu-west", "4", "15G", None)
     assert got[5] == (202403, "default", "4", "15G", None)
     assert got[6] == (202403, "default", "4", "15G", None)
+
+
+def test_drift_from_past_by_hand(spark):
+    # made-up rows: month, whether later months are compared with them, kind, number
+    rows = spark.createDataFrame([(1, True, "a", 0), (1, True, "a", 100), (1, False, "z", 500), (3, True, "a", 10), (3, True, "b", 100),
+                                  (4, False, None, 0)], "month int, is_base boolean, kind string, number bigint")
+    found = {r["month"]: r for r in drift.drift_from_past(rows, {"kind": F.col("kind")}, F.col("number")).collect()}
+    assert sorted(found) == [3, 4]
+    assert (found[3]["n_rows"], found[3]["kind"], found[3]["drifted"]) == (2, 0.5, True)
+    assert found[3]["number"] == pytest.approx(0.5)            # 0 and 10 lie in different bins, as 10 is the edge of the second
+    assert (found[4]["n_rows"], found[4]["kind"]) == (1, 0.75)     # nothing known now: the largest share of the past
+    assert drift.drift_from_past(rows.limit(0), {"kind": F.col("kind")}, F.col("number")).count() == 0
+
+
+def test_retrain_gate_renews_one_month(spark, sf0001, tmp_path):
+    root = str(tmp_path)
+    whole = {r["month"]: r for r in M.retrain_gate(spark, sf0001, root=f"{root}/whole").collect()}
+    first, last = min(whole), max(whole)
+    for month in (last, first, last):
+        state = M.retrain_gate(spark, sf0001, month=month, root=f"{root}/single").collect()
+    assert sorted(r["month"] for r in state) == [first, last]
+    assert all(tuple(r)[2:6] == pytest.approx(tuple(whole[r["month"]])[2:6]) for r in state)

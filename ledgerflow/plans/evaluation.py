@@ -83,12 +83,19 @@ def accuracy_gate(spark: SparkSession, d: str, threshold: float = 0.88) -> DataF
     return ev.accuracy_gate(_test_set(spark, d), threshold)
 
 
+def by_recency(scored: DataFrame) -> DataFrame:
+    """``scored`` with its ``slice``: 'recent' in the latest month of its run, else 'historical'.
+
+    The latest months are one line per run and go to the rows, as a few runs hold all of them.
+    """
+    latest = sized_broadcast(scored.groupBy("run_id").agg(F.max("month").alias("_latest")).checkpoint())
+    return scored.join(latest, "run_id").withColumn(
+        "slice", F.when(F.col("month") == F.col("_latest"), F.lit("recent")).otherwise(F.lit("historical")))
+
+
 def evaluate_recent_and_historical(spark: SparkSession, d: str) -> DataFrame:
     """Champion against candidate on the latest test month and on all earlier ones."""
-    scored = _test_set(spark, d)
-    latest = scored.groupBy("run_id").agg(F.max("month").alias("_latest"))
-    sliced = scored.join(latest, "run_id").withColumn(
-        "slice", F.when(F.col("month") == F.col("_latest"), F.lit("recent")).otherwise(F.lit("historical")))
+    sliced = by_recency(_test_set(spark, d))
     keys = ["run_id", "slice", "model_role"]
     k = _k(spark, d)
     sweep = ev.threshold_sweep(sliced, k, keys=keys)

@@ -170,3 +170,22 @@ def test_retrain_gate_renews_one_month(spark, sf0001, tmp_path):
         state = M.retrain_gate(spark, sf0001, month=month, root=f"{root}/single").collect()
     assert sorted(r["month"] for r in state) == [first, last]
     assert all(tuple(r)[2:6] == pytest.approx(tuple(whole[r["month"]])[2:6]) for r in state)
+
+
+def test_rows_of_a_run_stay_spread_when_cut_by_recency(spark):
+    # made-up scores of one run in two months
+    scored = spark.range(0, 4000, numPartitions=8).select(
+        F.lit("r").alias("run_id"), F.lit("candidate").alias("model_role"), (202601 + F.col("id") % 2).cast("int").alias("month"),
+        (F.col("id") % 3).alias("true_id"), (F.col("id") % 2).alias("pred_id"), (F.col("id") / 4000).alias("msp"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")        # as when tables are too large to tell
+    try:
+        cut = E.by_recency(scored)
+        assert cut.select(F.spark_partition_id()).distinct().count() > 1
+        swept = ev.threshold_sweep(cut, 3, keys=["run_id", "slice", "model_role"])
+        joins = swept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {(r["slice"], r["month"]): r["count"] for r in cut.groupBy("slice", "month").count().collect()} == {
+        ("recent", 202602): 2000, ("historical", 202601): 2000}
+    assert "BroadcastHashJoin [run_id" in joins

@@ -34,6 +34,7 @@ Z_COLUMNS = ["started_year", "first_started_year", "log_amount", "is_credit"]
 CYCLICAL_NAMES = [f"{c}_{f}" for c in feats.CYCLICAL for f in ("sin", "cos")]
 TEXT_DIM, TYPE_DIM, CURRENCY_DIM = 32, 4, 3
 HIDDEN = (64, 32)
+LAYERS = ["W1", "b1", "W2", "b2", "W3", "b3"]
 DROPOUT = 0.2
 MAX_TOKENS = 5000
 INPUT_SCHEMA = ("tid bigint, split_set string, label_id bigint, num array<double>, ids array<bigint>, "
@@ -202,33 +203,36 @@ def unpack(blob: bytes) -> dict[str, np.ndarray]:
 
 
 def _batch_arrays(pdf: pd.DataFrame) -> tuple:
-    num = np.stack(pdf["num"].to_numpy()).astype(np.float64)
-    ids = pdf["ids"].to_numpy()
-    return num, ids, pdf["type_id"].to_numpy(np.int64), pdf["currency_id"].to_numpy(np.int64), \
-        pdf["cross_bin"].to_numpy(np.int64)
-
-
-def _pool(w, ids):
-    """Mean n-gram vector per row over non-padding ids, and the (row, id, weight) triples used."""
-    rows, cols, wts = [], [], []
-    pooled = np.zeros((len(ids), TEXT_DIM))
-    for r, seq in enumerate(ids):
-        seq = np.asarray(seq, dtype=np.int64)
-        seq = seq[seq != 0]
-        if len(seq):
-            pooled[r] = w["E_text"][seq].mean(axis=0)
-            rows.append(np.full(len(seq), r))
-            cols.append(seq)
-            wts.append(np.full(len(seq), 1.0 / len(seq)))
-    if rows:
-        return pooled, np.concatenate(rows), np.concatenate(cols), np.concatenate(wts)
-    return pooled, np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    """Inputs as arrays: numbers, the non-padding n-gram ids of all rows in one array, how many each row has, and the other ids."""
+    lengths = pdf["ids"].str.len().to_numpy(np.int64)
+    ids = np.concatenate([*pdf["ids"]]).astype(np.int64)
+    real = ids != 0
+    counts = np.bincount(np.repeat(np.arange(len(pdf)), lengths)[real], minlength=len(pdf))
+    return np.stack(pdf["num"].to_numpy()).astype(np.float64), ids[real], counts, pdf["type_id"].to_numpy(np.int64), \
+        pdf["currency_id"].to_numpy(np.int64), pdf["cross_bin"].to_numpy(np.int64)
+
+
+def mini_batches(arrays: tuple, size: int):
+    """Consecutive mini-batches of :func:`_batch_arrays`, each with the place of its first row."""
+    num, ids, counts, *others = arrays
+    ends = np.concatenate([[0], np.cumsum(counts)])
+    for start in range(0, len(num), size):
+        to = min(start + size, len(num))
+        yield start, (num[start:to], ids[ends[start]:ends[to]], counts[start:to], *[a[start:to] for a in others])
+
+
+def _pool(w, ids, counts):
+    """Mean n-gram vector per row; zeros for a row without ids."""
+    pooled = np.zeros((len(counts), TEXT_DIM))
+    if len(ids):
+        some = counts > 0
+        pooled[some] = np.add.reduceat(w["E_text"][ids], (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
+    return pooled
 
 
 def forward(w, batch, train: bool = False, rng=None):
-    num, ids, t, c, x_cross = batch
-    pooled, pr, pc, pw = _pool(w, ids)
-    x = np.concatenate([num, pooled, w["E_type"][t], w["E_cur"][c]], axis=1)
+    num, ids, counts, t, c, x_cross = batch
+    x = np.concatenate([num, _pool(w, ids, counts), w["E_type"][t], w["E_cur"][c]], axis=1)
     a1 = x @ w["W1"] + w["b1"]
     h1 = np.maximum(a1, 0)
     mask = None
@@ -238,8 +242,7 @@ def forward(w, batch, train: bool = False, rng=None):
     a2 = h1 @ w["W2"] + w["b2"]
     h2 = np.maximum(a2, 0)
     logits = h2 @ w["W3"] + w["b3"] + w["W_wide"][x_cross]
-    cache = (x, a1, h1, mask, a2, h2, pr, pc, pw, t, c, x_cross)
-    return logits, cache
+    return logits, (x, a1, h1, mask, a2, h2)
 
 
 def softmax(logits):
@@ -250,15 +253,18 @@ def softmax(logits):
 
 def row_gradient(ids: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The table rows that a batch uses and the gradient of each, from one part per use."""
-    rows, at = np.unique(ids, return_inverse=True)
-    sums = np.zeros((len(rows), parts.shape[1]))
-    np.add.at(sums, at, parts)
-    return rows, sums
+    if not len(ids):
+        return ids, parts
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    return ids[first], np.add.reduceat(parts[order], first, axis=0)
 
 
 def loss_and_grads(w, batch, y, rng):
     """Mean loss and gradients: arrays for the layers, :func:`row_gradient` pairs for the looked-up tables."""
-    logits, (x, a1, h1, mask, a2, h2, pr, pc, pw, t, c, x_cross) = forward(w, batch, True, rng)
+    num, ids, counts, t, c, x_cross = batch
+    logits, (x, a1, h1, mask, a2, h2) = forward(w, batch, True, rng)
     p = softmax(logits)
     n = len(y)
     loss = -np.log(np.clip(p[np.arange(n), y], 1e-15, None)).mean()
@@ -272,9 +278,9 @@ def loss_and_grads(w, batch, y, rng):
     dh1 = dh2 @ w["W2"].T * mask * (a1 > 0)
     g["W1"], g["b1"] = x.T @ dh1, dh1.sum(0)
     dx = dh1 @ w["W1"].T
-    n_num = batch[0].shape[1]
-    d_pool = dx[:, n_num:n_num + TEXT_DIM]
-    g["E_text"] = row_gradient(pc, d_pool[pr] * pw[:, None])
+    n_num = num.shape[1]
+    d_pool = dx[:, n_num:n_num + TEXT_DIM] / np.maximum(counts, 1)[:, None]
+    g["E_text"] = row_gradient(ids, np.repeat(d_pool, counts, axis=0))
     g["E_type"] = row_gradient(t, dx[:, n_num + TEXT_DIM:n_num + TEXT_DIM + TYPE_DIM])
     g["E_cur"] = row_gradient(c, dx[:, n_num + TEXT_DIM + TYPE_DIM:])
     return loss, g
@@ -284,32 +290,34 @@ def adam_epoch(state: dict, pdf: pd.DataFrame, params: Params, seed: int) -> dic
     """One pass of shuffled Adam mini-batches over a batch of a worker's rows; returns the new state.
 
     Of a looked-up table, a step touches only the rows that its mini-batch uses, moments included, so its cost
-    doesn't depend on the size of the vocabulary.
+    doesn't depend on the size of the vocabulary. The layers lie in one array and are updated together.
     """
-    w = {k[2:]: v.copy() for k, v in state.items() if k.startswith("w:")}
-    m = {k[2:]: v.copy() for k, v in state.items() if k.startswith("m:")}
-    v2 = {k[2:]: v.copy() for k, v in state.items() if k.startswith("v:")}
+    parts = {}                  # of weights and both moments: the layers as one array, the tables, and views of the layers
+    for kind in "wmv":
+        flat = np.concatenate([state[f"{kind}:{k}"].ravel() for k in LAYERS])
+        ends = np.cumsum([state[f"{kind}:{k}"].size for k in LAYERS])
+        views = {k: part.reshape(state[f"{kind}:{k}"].shape) for k, part in zip(LAYERS, np.split(flat, ends[:-1]))}
+        tables = {k[2:]: a.copy() for k, a in state.items() if k.startswith(f"{kind}:") and k[2:] not in views}
+        parts[kind] = (flat, tables, views)
+    (w_flat, w_tables, w_views), (m_flat, m_tables, _), (v_flat, v_tables, _) = (parts[kind] for kind in "wmv")
+    w = w_views | w_tables
     step = float(state["step"])
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(pdf))
+    pdf = pdf.iloc[rng.permutation(len(pdf))]
     b1, b2, eps, lr = 0.9, 0.999, 1e-7, params.learning_rate
-    arrays = _batch_arrays(pdf)
     y_all = pdf["label_id"].to_numpy(np.int64)
-    for start in range(0, len(order), params.batch_size):
-        idx = order[start:start + params.batch_size]
-        batch = tuple(a[idx] for a in arrays)
-        _, g = loss_and_grads(w, batch, y_all[idx], rng)
+    for start, batch in mini_batches(_batch_arrays(pdf), params.batch_size):
+        _, g = loss_and_grads(w, batch, y_all[start:start + params.batch_size], rng)
         step += 1
-        for k in w:
-            rows, grad = g[k] if isinstance(g[k], tuple) else (slice(None), g[k])
-            m[k][rows] = b1 * m[k][rows] + (1 - b1) * grad
-            v2[k][rows] = b2 * v2[k][rows] + (1 - b2) * grad ** 2
-            w[k][rows] -= lr * (m[k][rows] / (1 - b1 ** step)) / (np.sqrt(v2[k][rows] / (1 - b2 ** step)) + eps)
-    out = {f"w:{k}": a for k, a in w.items()}
-    out.update({f"m:{k}": a for k, a in m.items()})
-    out.update({f"v:{k}": a for k, a in v2.items()})
-    out["step"] = np.array(step)
-    return out
+        updates = [(w_flat, m_flat, v_flat, slice(None), np.concatenate([g[k].ravel() for k in LAYERS]))]
+        updates += [(w_tables[k], m_tables[k], v_tables[k], *g[k]) for k in w_tables]
+        for weights, m, v, rows, grad in updates:
+            m_new = b1 * m[rows] + (1 - b1) * grad
+            v_new = b2 * v[rows] + (1 - b2) * grad ** 2
+            m[rows], v[rows] = m_new, v_new
+            weights[rows] -= lr / (1 - b1 ** step) * m_new / (np.sqrt(v_new / (1 - b2 ** step)) + eps)
+    return {f"{kind}:{k}": a for kind, (_, tables, views) in parts.items() for k, a in (views | tables).items()} | {
+        "step": np.array(step)}
 
 
 def predict_logits(w: dict, pdf: pd.DataFrame) -> np.ndarray:

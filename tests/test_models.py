@@ -242,3 +242,15 @@ def test_training_without_validation_rows(spark):
     weights, history = wd.train(inputs, {"text": 6, "type": 2, "currency": 1, "cross": 5}, wd.Params(classes=2, epochs=3, workers=1, learning_rate=0.01))
     assert len(history) == 3 and sum(h[5] for h in history) == 1 and history[-1][1] < history[0][1]
     assert all(np.isfinite(w).all() for w in weights.values())
+
+
+def test_mini_batches_hold_the_ids_of_their_rows():
+    # made-up inputs: rows without n-grams, with padding only and with repeats
+    ids = [[], [2, 3, 0], [0], [4, 4, 1], [5], [], [1]]
+    pdf = pd.DataFrame({"num": [np.full(16, float(i)) for i in range(7)], "ids": ids, "type_id": 0, "currency_id": 0, "cross_bin": range(7)})
+    w = wd.init_weights({"text": 6, "type": 1, "currency": 1, "cross": 7}, 3, seed=1)
+    parts = list(wd.mini_batches(wd._batch_arrays(pdf), 3))
+    assert [start for start, _ in parts] == [0, 3, 6]
+    assert np.concatenate([wd.forward(w, batch)[0] for _, batch in parts]) == pytest.approx(wd.predict_logits(w, pdf))
+    means = [w["E_text"][[i for i in row if i]].mean(axis=0) if any(row) else np.zeros(wd.TEXT_DIM) for row in ids]
+    assert np.concatenate([wd._pool(w, batch[1], batch[2]) for _, batch in parts]) == pytest.approx(np.array(means))

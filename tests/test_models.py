@@ -8,9 +8,12 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import models as mdl
+from ledgerflow.operators import feed_forward, models as mdl
 from ledgerflow.operators import wide_deep as wd
 from ledgerflow.plans import ledgers, models as M, training_data
 from ledgerflow.sources.tables import read_existing
@@ -90,6 +93,58 @@ def test_network_report_has_only_the_three_splits(spark, odd, tmp_path):
     assert sorted(r["split_set"] for r in report) == ["test", "train", "validation"]
 
 
+def network_rows(spark, n):
+    """Made-up rows in one partition whose class follows from their three features."""
+    rng = np.random.default_rng(7)
+    x = rng.random((n, 3))
+    rows = pd.DataFrame({"x": x.tolist(), "label": (x[:, 0] + x[:, 1] > 1) + (x[:, 2] > 0.5).astype(float)})
+    return spark.createDataFrame(rows).coalesce(1).select(array_to_vector("x").alias("features"), "label")
+
+
+def test_network_has_the_weights_that_mllib_finds(spark, tmp_path):
+    rows = network_rows(spark, 512).persist()
+    for steps in (0, 1, 12):
+        clf = MultilayerPerceptronClassifier(layers=[3, 6, 4, 3], maxIter=steps, seed=5, blockSize=128)
+        fitted = mdl.fit_network(clf, rows)
+        assert fitted.weights.toArray() == pytest.approx(clf.fit(rows).weights.toArray(), abs=1e-4)
+        assert fitted.getMaxIter() == steps
+    fitted.save(str(tmp_path / "m"))
+    again = MultilayerPerceptronClassificationModel.load(str(tmp_path / "m"))
+    assert again.weights == fitted.weights
+
+
+def test_network_learns_and_stops_when_it_gains_nothing(spark):
+    rows = network_rows(spark, 700)
+    fitted = mdl.fit_network(MultilayerPerceptronClassifier(layers=[3, 8, 3], maxIter=200, seed=5), rows)
+    right = fitted.transform(rows).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    assert right > 0.95
+    passes = []
+
+    def bowl(w):
+        passes.append(w)
+        return 1.0 + float(w @ w), 2 * w
+
+    assert feed_forward.minimize(bowl, np.array([3.0, -4.0]), 200, 1e-6) == pytest.approx([0, 0], abs=1e-3)
+    assert len(passes) < 10
+
+
+def test_network_rows_are_spread_and_each_counts_once(spark):
+    rows = spark.range(50_000, numPartitions=1).selectExpr("array(float(id % 7), float(1)) as features", "int(id % 3) as label_id")
+    blocks = feed_forward.packed(rows, 5)
+    sizes = blocks.mapPartitions(lambda some: [sum(len(y) // 4 for _, y in some)]).collect()
+    assert sizes == [10_000] * 5
+    loss, gradient = feed_forward.mean_loss(blocks, [2, 3])(np.zeros(9))
+    assert loss == pytest.approx(math.log(3)) and gradient[-3:] == pytest.approx([0, 0, 0], abs=1e-4)
+
+
+def test_network_refuses_features_that_are_no_numbers(spark):
+    rows = network_rows(spark, 20).unionByName(spark.createDataFrame([(Vectors.dense([0.0, math.nan, 1.0]), 0.0)], ["features", "label"]))
+    clf = MultilayerPerceptronClassifier(layers=[3, 3], maxIter=2, seed=5)
+    for fit in (clf.fit, lambda given: mdl.fit_network(clf, given)):
+        with pytest.raises(Exception, match="NaN"):
+            fit(rows)
+
+
 def test_text_classifier_report(text_model):
     _, report = text_model
     assert {(r["featurizer"], r["split_set"]) for r in report} == {("tfidf", "train"), ("tfidf", "test")}
